@@ -85,3 +85,38 @@ def rejected_rows(df: DataFrame, time_col: str, arrival_col: str = "produced_at"
     """Only the rows the gate rejects, with their watermark."""
     return (with_gate(df, time_col, arrival_col, delay_seconds)
             .where(~F.col("accepted")).select(*df.columns, "watermark"))
+
+
+# Reference SQL for DuckDB: every row of one table with its gate columns.
+def gated_sql(table: str, time_col: str, delay_seconds: int = 300) -> str:
+    return f"""
+SELECT r.* EXCLUDE (_arr), r.{time_col} AS gate_time,
+       m._m - INTERVAL {delay_seconds} SECOND AS watermark,
+       r.{time_col} IS NOT NULL
+         AND (m._m IS NULL OR r.{time_col} >= m._m - INTERVAL {delay_seconds} SECOND) AS accepted
+FROM (SELECT *, coalesce(produced_at, TIMESTAMPTZ '9999-12-31 23:59:59+00') AS _arr FROM {table}) r
+JOIN (SELECT _arr, max(_mt) OVER (ORDER BY _arr ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _m
+      FROM (SELECT coalesce(produced_at, TIMESTAMPTZ '9999-12-31 23:59:59+00') AS _arr,
+                   max({time_col}) AS _mt
+            FROM {table} GROUP BY 1)) m USING (_arr)
+"""
+
+
+def on_time_sql(table: str, time_col: str, delay_seconds: int = 300) -> str:
+    """The accepted rows of ``table`` with its own columns, as a parenthesised relation."""
+    return (f"(SELECT * EXCLUDE (gate_time, watermark, accepted) FROM ({gated_sql(table, time_col, delay_seconds)})"
+            f" WHERE accepted)")
+
+
+def late_sql(table: str, time_col: str, delay_seconds: int = 300) -> str:
+    """The rejected rows of ``table`` with its own columns, as a parenthesised relation."""
+    return (f"(SELECT * EXCLUDE (gate_time, watermark, accepted) FROM ({gated_sql(table, time_col, delay_seconds)})"
+            f" WHERE NOT accepted)")
+
+
+_GATED_TABLES = [("order_placed", "event_time"), ("shipment_created", "event_time"),
+                 ("delivery_update", "scanned_at"), ("seller_activity", "event_time")]
+
+WATERMARK_GATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, event_id, produced_at, gate_time, watermark, accepted "
+    f"FROM ({gated_sql(t, c)})" for t, c in _GATED_TABLES)

@@ -49,15 +49,16 @@ def recompute_sla(orders: DataFrame, deliveries: DataFrame, size_seconds: int =
 
 
 # Reference SQL for DuckDB over the same tables.
-RECOMPUTE_SLA_SQL = """
+def recompute_sla_sql(orders: str = "order_placed", deliveries: str = "delivery_update") -> str:
+    return f"""
 WITH o AS (
   SELECT make_timestamp(epoch_us(event_time) - (epoch_us(event_time) % 300000000)) AS window_start,
          seller_id, product_category, state_code, order_id, sla_deadline_at
-  FROM order_placed
+  FROM {orders}
   WHERE event_time IS NOT NULL
     AND NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)
 ), f AS (
-  SELECT order_id, scanned_at FROM delivery_update
+  SELECT order_id, scanned_at FROM {deliveries}
   WHERE is_final AND status = 'delivered' AND order_id IS NOT NULL
 ), g AS (
   SELECT window_start, seller_id, product_category, state_code, count(*) AS orders_placed_count,
@@ -73,3 +74,6 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, seller_id,
          AS sla_compliance_pct
 FROM g
 """
+
+
+RECOMPUTE_SLA_SQL = recompute_sla_sql()

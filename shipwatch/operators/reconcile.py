@@ -139,3 +139,44 @@ def late_event_attribution(stream: DataFrame, batch: DataFrame, late_orders: Dat
     return merged.where(F.col("abs_delta") > 0).select(
         keys[0], shift_seconds(keys[0], window_seconds).alias("window_end"), *keys[1:],
         "streaming_value", "batch_value", "abs_delta", "late_event_ids")
+
+
+# Reference SQL for DuckDB: the diff of two relations with unique SLA keys.
+def reconcile_sql(stream: str, batch: str, prior: str | None = None) -> str:
+    keys = ["window_start", "seller_id", "product_category", "state_code"]
+    on = " AND ".join(f"s.{k} IS NOT DISTINCT FROM b.{k}" for k in keys)
+    key_cols = ", ".join(f"coalesce(s.{k}, b.{k}) AS {k}" for k in keys)
+    prior_join = ""
+    prior_flag = "false"
+    if prior is not None:
+        prior_on = " AND ".join(f"d.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
+        prior_join = f"LEFT JOIN (SELECT DISTINCT {', '.join(keys)}, true AS _p FROM {prior}) p ON {prior_on}"
+        prior_flag = "coalesce(p._p, false)"
+    return f"""
+WITH d AS (
+  SELECT {key_cols}, coalesce(s.within_sla_count, 0)::BIGINT AS streaming_value,
+         coalesce(b.within_sla_count, 0)::BIGINT AS batch_value
+  FROM {stream} s FULL OUTER JOIN {batch} b ON {on}
+)
+SELECT d.window_start, d.window_start + INTERVAL 5 MINUTE AS window_end, d.seller_id, d.product_category,
+       d.state_code, streaming_value, batch_value, abs(streaming_value - batch_value) AS abs_delta,
+       []::VARCHAR[] AS late_event_ids,
+       CASE WHEN abs(streaming_value - batch_value) > 0 THEN 'diverged'
+            WHEN {prior_flag} THEN 'converged' ELSE 'within_tolerance' END AS status
+FROM d {prior_join}
+"""
+
+
+def check_summary_sql(verdicts: str) -> str:
+    return f"""
+SELECT count(*) FILTER (WHERE abs_delta > 0) = 0 AS passed, count(*) AS windows_checked,
+       count(*) FILTER (WHERE status = 'diverged') AS diverged_windows,
+       coalesce(max(abs_delta), 0) AS max_abs_delta, 0::BIGINT AS tolerance, 'ERROR' AS severity
+FROM {verdicts}
+"""
+
+
+DIVERGED_KEYS_SQL = """
+SELECT DISTINCT window_start, seller_id, product_category, state_code FROM audit_history
+WHERE checked_at = (SELECT max(checked_at) FROM audit_history) AND status = 'diverged'
+"""

@@ -140,18 +140,23 @@ def delivery_zone_status(deliveries: DataFrame, size_seconds: int = 300) -> Data
 
 
 # Reference SQL for DuckDB over the same tables (each registered as a view
-# under its table name).  Tests run these next to the Spark operators.
-_FLOOR = "make_timestamp(epoch_us({c}) - (epoch_us({c}) % {us}))"
+# under its table name).  The builders take the input relations so the same
+# text also describes the views over on-time or deduplicated rows.
+def _floor_sql(col: str, seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp(epoch_us({col}) - (epoch_us({col}) % {us}))"
 
-FULFILLMENT_SLA_SQL = f"""
+
+def fulfillment_sla_sql(orders: str = "order_placed", deliveries: str = "delivery_update") -> str:
+    return f"""
 WITH o AS (
-  SELECT {_FLOOR.format(c='event_time', us=300_000_000)} AS window_start, seller_id, product_category,
+  SELECT {_floor_sql('event_time', 300)} AS window_start, seller_id, product_category,
          state_code, order_id, sla_deadline_at
-  FROM order_placed
+  FROM {orders}
   WHERE event_time IS NOT NULL
     AND NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)
 ), f AS (
-  SELECT order_id, scanned_at AS delivered_at FROM delivery_update
+  SELECT order_id, scanned_at AS delivered_at FROM {deliveries}
   WHERE is_final AND status = 'delivered' AND order_id IS NOT NULL
 ), g AS (
   SELECT window_start, seller_id, product_category, state_code,
@@ -169,10 +174,11 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, seller_id,
 FROM g
 """
 
-SELLER_HEALTH_SQL = f"""
-SELECT {_FLOOR.format(c='event_time', us=3_600_000_000)} AS window_start,
-       {_FLOOR.format(c='event_time', us=3_600_000_000)} + INTERVAL 1 HOUR AS window_end,
-       seller_id, state_code,
+
+def seller_health_sql(activity: str = "seller_activity") -> str:
+    ws = _floor_sql("event_time", 3600)
+    return f"""
+SELECT {ws} AS window_start, {ws} + INTERVAL 1 HOUR AS window_end, seller_id, state_code,
        count(*) AS activity_event_count,
        count(*) FILTER (WHERE activity_type = 'listing_created') AS listings_created_count,
        count(*) FILTER (WHERE activity_type = 'response_sent') AS responses_sent_count,
@@ -181,45 +187,51 @@ SELECT {_FLOOR.format(c='event_time', us=3_600_000_000)} AS window_start,
        count(*) FILTER (WHERE activity_type = 'response_sent')::DOUBLE
          / nullif(count(*) FILTER (WHERE activity_type IN ('listing_created', 'listing_updated')), 0)
          AS response_rate
-FROM seller_activity WHERE event_time IS NOT NULL
+FROM {activity} WHERE event_time IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
 
-SELLER_HEALTH_ALERTS_SQL = f"""
-WITH h AS ({SELLER_HEALTH_SQL})
+
+def seller_health_alerts_sql(activity: str = "seller_activity") -> str:
+    return f"""
+WITH h AS ({seller_health_sql(activity)})
 SELECT c.window_end AS alert_window_end, c.seller_id, c.state_code,
        c.avg_review_score AS current_score, p.avg_review_score AS previous_score
 FROM h c JOIN h p ON c.seller_id = p.seller_id AND p.window_start = c.window_start - INTERVAL 1 HOUR
 WHERE c.avg_review_score < 3.5 AND p.avg_review_score < 3.5
 """
 
-LATE_SHIPMENT_ALERTS_SQL = f"""
+
+def late_shipment_alerts_sql(orders: str = "order_placed", shipments: str = "shipment_created") -> str:
+    ws = _floor_sql("order_placed_at", 900)
+    return f"""
 WITH j AS (
   SELECT o.order_id, o.seller_id, o.state_code, o.product_category, o.event_time AS order_placed_at,
          s.actual_pickup_at AS pickup_at, s.shipment_id, s.order_id IS NOT NULL AS matched
-  FROM order_placed o LEFT JOIN shipment_created s ON o.order_id = s.order_id
+  FROM {orders} o LEFT JOIN {shipments} s ON o.order_id = s.order_id
   WHERE o.event_time IS NOT NULL
 ), a AS (
   SELECT *, CASE WHEN NOT matched THEN 'no_shipment_created'
                  WHEN pickup_at > order_placed_at + INTERVAL 48 HOUR THEN 'late_pickup' END AS alert_status
   FROM j
 ), w AS (SELECT unnest([0, 1, 2, 3]) AS k)
-SELECT {_FLOOR.format(c='order_placed_at', us=900_000_000)} - k * INTERVAL 15 MINUTE AS window_start,
-       {_FLOOR.format(c='order_placed_at', us=900_000_000)} - k * INTERVAL 15 MINUTE + INTERVAL 1 HOUR
-         AS window_end,
+SELECT {ws} - k * INTERVAL 15 MINUTE AS window_start,
+       {ws} - k * INTERVAL 15 MINUTE + INTERVAL 1 HOUR AS window_end,
        order_id, seller_id, state_code, product_category, order_placed_at, pickup_at, shipment_id,
        alert_status
 FROM a, w WHERE alert_status IS NOT NULL
 """
 
-DELIVERY_ZONE_STATUS_SQL = f"""
+
+def delivery_zone_status_sql(deliveries: str = "delivery_update") -> str:
+    return f"""
 WITH g AS (
-  SELECT {_FLOOR.format(c='scanned_at', us=300_000_000)} AS window_start, delivery_zone,
+  SELECT {_floor_sql('scanned_at', 300)} AS window_start, delivery_zone,
          count(*) AS deliveries_finalized_count,
          count(*) FILTER (WHERE status = 'delivered') AS delivered_count,
          count(*) FILTER (WHERE status = 'failed_attempt') AS failed_attempt_count,
          count(*) FILTER (WHERE status = 'returned') AS returned_count
-  FROM delivery_update WHERE is_final AND scanned_at IS NOT NULL
+  FROM {deliveries} WHERE is_final AND scanned_at IS NOT NULL
   GROUP BY 1, 2
 )
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, delivery_zone,
@@ -228,3 +240,10 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, delivery_zo
          AS delivery_success_pct
 FROM g
 """
+
+
+FULFILLMENT_SLA_SQL = fulfillment_sla_sql()
+SELLER_HEALTH_SQL = seller_health_sql()
+SELLER_HEALTH_ALERTS_SQL = seller_health_alerts_sql()
+LATE_SHIPMENT_ALERTS_SQL = late_shipment_alerts_sql()
+DELIVERY_ZONE_STATUS_SQL = delivery_zone_status_sql()

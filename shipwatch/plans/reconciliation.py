@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from ..functions import shift_seconds
 from ..operators import chained, faults, reconcile, recompute, settled
+from ..operators.gate import late_sql as _late_sql
 from ..operators.gate import rejected_rows
+from ..operators.reconcile import check_summary_sql, reconcile_sql
+from ..operators.recompute import recompute_sla_sql
+from ..operators.settled import settled_fulfillment_sla_sql
 from ..schemas import SLA_KEY, SLA_SINK_COLUMNS
 from ..session import new_work_dir
 from ..sources.audit import AuditTrail
 from ..sources.versioned import VersionedTable
 from ..tables import read_event_tables, read_table
-from .sinks import latest_sla, seeded_sla_table, sink_rows
+from .sinks import latest_sla, latest_sla_sql, seeded_sla_table, sink_rows
 
 
 def _batch(spark, folder) -> DataFrame:
@@ -123,3 +127,76 @@ def fault_drill_reconciliation(spark: SparkSession, folder: str, seed: int = 42,
     deliveries = t["delivery_update"]
     live = settled.settled_fulfillment_sla(faulted, deliveries)
     return reconcile.check_summary(reconcile.reconcile(live, recompute.recompute_sla(faulted, deliveries)))
+
+
+# Reference SQL for DuckDB over the same tables.
+
+_BATCH = f"({recompute_sla_sql()})"
+RECONCILE_SLA_WINDOWS_SQL = reconcile_sql(latest_sla_sql(), _BATCH)
+RECONCILIATION_CHECK_SQL = check_summary_sql(f"({RECONCILE_SLA_WINDOWS_SQL})")
+RECONCILE_WITH_AUDIT_HISTORY_SQL = reconcile_sql(latest_sla_sql(), _BATCH, f"""(
+  SELECT window_start, seller_id, product_category, state_code FROM audit_history
+  WHERE status = 'diverged' AND checked_at = (SELECT max(checked_at) FROM audit_history))""")
+CLOSED_WINDOW_RECONCILIATION_SQL = f"""
+SELECT * FROM ({RECONCILE_SLA_WINDOWS_SQL})
+WHERE window_end <= (SELECT max(event_time) - INTERVAL 5 MINUTE FROM order_placed)
+"""
+APPEND_RECONCILIATION_AUDIT_SQL = f"""
+SELECT TIMESTAMPTZ '2024-02-27 12:00:00+00' AS checked_at, * FROM ({RECONCILE_SLA_WINDOWS_SQL})
+"""
+SHARED_WINDOWS_SQL = f"""
+SELECT window_start, seller_id, product_category, state_code FROM {latest_sla_sql()}
+INTERSECT
+SELECT window_start, seller_id, product_category, state_code FROM {_BATCH}
+"""
+_FAULTED_ORDERS = """(
+  SELECT * EXCLUDE (_sel, _delay) REPLACE (
+    CASE WHEN _sel THEN event_time - to_seconds(1 + _delay % 300) ELSE event_time END AS event_time,
+    CASE WHEN _sel THEN true ELSE is_injected_fault END AS is_injected_fault,
+    CASE WHEN _sel THEN 'late_arrival' ELSE fault_type END AS fault_type)
+  FROM (SELECT *, coalesce(('0x' || substr(md5('42:late_arrival:' || event_id), 1, 8))::BIGINT
+                           / 4294967296.0 < 0.10, false) AS _sel,
+               ('0x' || substr(md5('42:late_delay:' || event_id), 1, 8))::BIGINT AS _delay
+        FROM order_placed))"""
+def _fault_drill_sql() -> str:
+    live = settled_fulfillment_sla_sql(300, "faulted_orders")
+    batch = recompute_sla_sql("faulted_orders")
+    diff = reconcile_sql(f"({live})", f"({batch})")
+    return f"WITH faulted_orders AS {_FAULTED_ORDERS}\n" + check_summary_sql(f"({diff})")
+
+
+FAULT_DRILL_RECONCILIATION_SQL = _fault_drill_sql()
+
+
+def _late_attribution_sql() -> str:
+    live = settled_fulfillment_sla_sql()
+    diff = reconcile_sql(f"({live})", _BATCH)
+    late_orders = _late_sql("order_placed", "event_time")
+    late_deliveries = _late_sql("delivery_update", "scanned_at")
+    eligible = ("NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)"
+                " AND event_time IS NOT NULL")
+    ws = "make_timestamp(epoch_us(event_time) - (epoch_us(event_time) % 300000000))"
+    return f"""
+WITH d AS ({diff}),
+ids AS (
+  SELECT {ws} AS window_start, seller_id, product_category, state_code, event_id
+  FROM {late_orders} WHERE {eligible}
+  UNION
+  SELECT k.window_start, k.seller_id, k.product_category, k.state_code, f.event_id
+  FROM (SELECT DISTINCT {ws} AS window_start, seller_id, product_category, state_code, order_id
+        FROM order_placed WHERE {eligible}) k
+  JOIN (SELECT order_id, event_id FROM {late_deliveries}
+        WHERE is_final AND status = 'delivered' AND order_id IS NOT NULL) f USING (order_id)
+)
+SELECT d.window_start, d.window_end, d.seller_id, d.product_category, d.state_code, d.streaming_value,
+       d.batch_value, d.abs_delta,
+       coalesce((SELECT list(i.event_id ORDER BY i.event_id) FROM ids i
+                 WHERE i.window_start = d.window_start AND i.seller_id IS NOT DISTINCT FROM d.seller_id
+                   AND i.product_category IS NOT DISTINCT FROM d.product_category
+                   AND i.state_code IS NOT DISTINCT FROM d.state_code AND i.event_id IS NOT NULL),
+                []::VARCHAR[]) AS late_event_ids
+FROM d WHERE d.abs_delta > 0
+"""
+
+
+LATE_EVENT_ATTRIBUTION_SQL = _late_attribution_sql()

@@ -163,3 +163,60 @@ def latest_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
 def diverged_window_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys the most recent stored check found diverged."""
     return reconcile.diverged_keys(read_table(spark, folder, "audit_history"))
+
+
+# Reference SQL for DuckDB over the same tables.
+_SLA_VALUES = "orders_placed_count, within_sla_count, breached_sla_count, sla_compliance_pct"
+_SLA_COLS = "window_start, window_end, seller_id, product_category, state_code, " + _SLA_VALUES
+
+
+def latest_sla_sql(log: str = "sla_sink_log") -> str:
+    return f"""
+(SELECT {_SLA_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY window_start, seller_id, product_category, state_code
+    ORDER BY window_end DESC, inserted_at DESC, orders_placed_count DESC, within_sla_count DESC,
+             breached_sla_count DESC, sla_compliance_pct DESC) AS _rn
+  FROM {log}) WHERE _rn = 1)
+"""
+
+
+READ_LATEST_SLA_SQL = f"SELECT * FROM {latest_sla_sql()}"
+
+LOOKUP_SLA_WINDOWS_SQL = f"""
+WITH busiest AS (
+  SELECT seller_id FROM sla_sink_log GROUP BY seller_id ORDER BY count(*) DESC, seller_id ASC LIMIT 1)
+SELECT * FROM {latest_sla_sql()}
+WHERE window_start >= TIMESTAMPTZ '2024-02-20 00:00:00+00' AND seller_id = (SELECT seller_id FROM busiest)
+"""
+
+FIRST_SLA_WINDOWS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY window_start, seller_id NULLS FIRST, product_category NULLS FIRST,
+                                    state_code NULLS FIRST))::INTEGER AS position, *
+FROM (SELECT * FROM {latest_sla_sql()}
+      ORDER BY window_start, seller_id NULLS FIRST, product_category NULLS FIRST, state_code NULLS FIRST
+      LIMIT 20)
+"""
+
+TABLE_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, max({c}) AS newest FROM {t}"
+    for t, c in [("order_placed", "produced_at"), ("shipment_created", "produced_at"),
+                 ("delivery_update", "produced_at"), ("seller_activity", "produced_at"),
+                 ("topic_messages", "broker_time"), ("sla_sink_log", "inserted_at"),
+                 ("audit_history", "checked_at")])
+
+AUDIT_VERDICT_COUNTS_SQL = """
+SELECT 'all' AS scope, status, count(*) AS rows FROM audit_history GROUP BY status
+UNION ALL
+SELECT 'latest' AS scope, status, count(*) AS rows FROM audit_history
+WHERE checked_at = (SELECT max(checked_at) FROM audit_history) GROUP BY status
+"""
+
+LATEST_AUDIT_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY window_start NULLS FIRST, seller_id NULLS FIRST,
+                                   product_category NULLS FIRST, state_code NULLS FIRST, status NULLS FIRST,
+                                   streaming_value NULLS FIRST, batch_value NULLS FIRST) AS position, *
+FROM (SELECT DISTINCT checked_at, window_start, window_end, seller_id, product_category, state_code,
+                      streaming_value, batch_value, abs_delta, late_event_ids, status
+      FROM audit_history WHERE checked_at = (SELECT max(checked_at) FROM audit_history))
+"""

@@ -36,3 +36,12 @@ def spark():
     session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd data set")
+    return path
