@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dedup, recompute, reports, views
-from ..schemas import SLA_KEY
+from ..schemas import ORDER_PLACED, SHIPMENT_CREATED, SLA_KEY
 from ..session import new_work_dir
 from ..sources.versioned import VersionedTable
 from ..tables import read_table
@@ -101,3 +101,113 @@ def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of orders held by the top tenth of sellers."""
     return reports.seller_concentration(read_table(spark, folder, "order_placed"))
 
+
+
+# Reference SQL for DuckDB over the same tables.
+def _then_rest(schema, skip) -> str:
+    """Remaining columns in table order, ascending with nulls first, as final tie-breakers."""
+    return ", ".join(f"{f.name} ASC NULLS FIRST" for f in schema.fields if f.name not in skip)
+
+
+_ORDER_TIES = _then_rest(ORDER_PLACED, {"order_id", "produced_at"})
+_FIRST_ORDER = f"""(SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY produced_at, {_ORDER_TIES}) AS _rn
+  FROM order_placed WHERE order_id IS NOT NULL) WHERE _rn = 1)"""
+
+UNSHIPPED_ORDERS_SQL = f"""
+WITH p AS (SELECT max(produced_at) AS as_of FROM order_placed),
+e AS (SELECT * FROM order_placed
+      WHERE order_id IS NOT NULL
+        AND NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)),
+f AS (SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY produced_at, {_ORDER_TIES}) AS _rn FROM e)
+      WHERE _rn = 1)
+SELECT f.order_id, f.seller_id, f.state_code, f.product_category, f.event_time AS order_placed_at,
+       (epoch_us((SELECT as_of FROM p)) - epoch_us(f.event_time)) // 3600000000 AS hours_waiting
+FROM f
+WHERE (SELECT min(event_time) FROM e WHERE e.order_id = f.order_id) <= (SELECT as_of FROM p) - INTERVAL 2 HOUR
+  AND NOT EXISTS (SELECT 1 FROM shipment_created s
+                  WHERE s.order_id = f.order_id AND s.produced_at <= (SELECT as_of FROM p))
+"""
+
+ORDER_LIFECYCLE_SQL = f"""
+WITH o AS {_FIRST_ORDER},
+s AS (SELECT order_id, count(DISTINCT shipment_id) AS shipment_count, min(actual_pickup_at) AS first_pickup_at
+      FROM shipment_created WHERE order_id IS NOT NULL GROUP BY order_id),
+ff AS (SELECT order_id, scanned_at AS first_final_at, status AS first_final_status FROM (
+         SELECT *, row_number() OVER (PARTITION BY order_id
+                                      ORDER BY scanned_at, (status = 'delivered') DESC NULLS LAST,
+                                               update_id NULLS FIRST) AS _rn
+         FROM delivery_update WHERE is_final AND order_id IS NOT NULL AND scanned_at IS NOT NULL)
+       WHERE _rn = 1),
+fd AS (SELECT order_id, min(scanned_at) AS first_delivered_at FROM delivery_update
+       WHERE is_final AND status = 'delivered' AND order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.seller_id, o.product_category, o.state_code, o.event_time AS placed_at, o.sla_deadline_at,
+       coalesce(s.shipment_count, 0) AS shipment_count, s.first_pickup_at, ff.first_final_at, ff.first_final_status,
+       fd.first_delivered_at,
+       CASE WHEN fd.first_delivered_at <= o.sla_deadline_at THEN 'within'
+            WHEN fd.first_delivered_at > o.sla_deadline_at THEN 'breached' END AS sla_outcome
+FROM o LEFT JOIN s USING (order_id) LEFT JOIN ff USING (order_id) LEFT JOIN fd USING (order_id)
+"""
+
+_SHIP_TIES = _then_rest(SHIPMENT_CREATED, {"shipment_id", "produced_at"})
+CARRIER_SLA_PERFORMANCE_SQL = f"""
+WITH o AS {_FIRST_ORDER},
+s AS (SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY produced_at, {_SHIP_TIES}) AS _rn
+        FROM shipment_created WHERE shipment_id IS NOT NULL) WHERE _rn = 1),
+d AS (SELECT shipment_id, min(scanned_at) AS delivered_at FROM delivery_update
+      WHERE is_final AND status = 'delivered' AND shipment_id IS NOT NULL GROUP BY shipment_id)
+SELECT s.carrier_code, CAST(d.delivered_at AS DATE) AS day, count(*) AS delivered_shipments,
+       count(*) FILTER (WHERE d.delivered_at <= o.sla_deadline_at) AS within_sla,
+       count(*) FILTER (WHERE d.delivered_at > o.sla_deadline_at) AS breached,
+       avg((epoch_us(d.delivered_at) - epoch_us(o.event_time)) / 3600000000.0) AS mean_hours_to_deliver
+FROM s JOIN d USING (shipment_id) JOIN o ON o.order_id = s.order_id
+WHERE d.delivered_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SELLER_CONCENTRATION_SQL = """
+WITH per AS (SELECT seller_id, count(DISTINCT order_id) AS orders FROM order_placed
+             WHERE seller_id IS NOT NULL AND order_id IS NOT NULL GROUP BY seller_id),
+n AS (SELECT count(*) AS sellers, greatest(1, count(*) // 10) AS top_n FROM per),
+ranked AS (SELECT orders, row_number() OVER (ORDER BY orders DESC) AS r FROM per)
+SELECT n.sellers, CASE WHEN n.sellers > 0 THEN n.top_n ELSE 0 END AS top_n,
+       coalesce((SELECT sum(orders) FROM ranked WHERE r <= n.top_n), 0) AS top_orders,
+       coalesce((SELECT sum(orders) FROM per), 0) AS total_orders,
+       (SELECT sum(orders) FROM ranked WHERE r <= n.top_n) / (SELECT sum(orders) FROM per) AS share
+FROM n
+"""
+
+
+def _scorecard_sql() -> str:
+    return f"""
+WITH parts AS (
+  SELECT seller_id, CAST(window_start AS DATE) AS day, orders_placed_count AS orders_placed,
+         within_sla_count AS within_sla, breached_sla_count AS breached, 0 AS review_rows, 0 AS alerts
+  FROM ({views.fulfillment_sla_sql()})
+  UNION ALL
+  SELECT seller_id, CAST(window_start AS DATE), 0, 0, 0, reviews_replied_count, 0 FROM ({views.seller_health_sql()})
+  UNION ALL
+  SELECT seller_id, CAST(alert_window_end - INTERVAL 1 HOUR AS DATE), 0, 0, 0, 0, 1
+  FROM ({views.seller_health_alerts_sql()})
+), scores AS (
+  SELECT seller_id, CAST(event_time AS DATE) AS day, avg(review_score) AS avg_review_score
+  FROM seller_activity WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT p.seller_id, p.day, sum(orders_placed) AS orders_placed, sum(within_sla) AS within_sla,
+       sum(breached) AS breached, sum(review_rows) AS review_rows, any_value(s.avg_review_score) AS avg_review_score,
+       sum(alerts) AS alerts
+FROM parts p LEFT JOIN scores s ON s.seller_id = p.seller_id AND s.day = p.day
+WHERE p.seller_id IS NOT NULL
+GROUP BY p.seller_id, p.day
+"""
+
+
+SELLER_DAILY_SCORECARD_SQL = _scorecard_sql()
+
+_DEDUP = """(SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY produced_at NULLS LAST,
+           coalesce(fault_type IN ('duplicate', 'requeue'), false)) AS _rn FROM {t}) WHERE _rn = 1)"""
+DEDUP_FULFILLMENT_SLA_SQL = views.fulfillment_sla_sql(_DEDUP.format(t="order_placed"),
+                                                      _DEDUP.format(t="delivery_update"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from shipwatch.operators import gate, recompute, settled, views
+from shipwatch.operators import reconcile
+from shipwatch.plans import faults as fault_jobs
 from shipwatch.plans import quality as quality_jobs
 from shipwatch.plans import reconciliation as rec_jobs
 from shipwatch.plans import sinks as sink_jobs
@@ -26,8 +28,7 @@ CASES = [
     (sink_jobs.table_stats, sink_jobs.TABLE_STATS_SQL),
     (sink_jobs.audit_verdict_counts, sink_jobs.AUDIT_VERDICT_COUNTS_SQL),
     (sink_jobs.latest_audit_rows, sink_jobs.LATEST_AUDIT_ROWS_SQL),
-    (sink_jobs.diverged_window_keys, rec_jobs.DIVERGED_KEYS_SQL if hasattr(rec_jobs, "DIVERGED_KEYS_SQL")
-     else __import__("shipwatch.operators.reconcile", fromlist=["x"]).DIVERGED_KEYS_SQL),
+    (sink_jobs.diverged_window_keys, reconcile.DIVERGED_KEYS_SQL),
     (rec_jobs.reconcile_sla_windows, rec_jobs.RECONCILE_SLA_WINDOWS_SQL),
     (rec_jobs.reconciliation_check, rec_jobs.RECONCILIATION_CHECK_SQL),
     (rec_jobs.reconcile_with_audit_history, rec_jobs.RECONCILE_WITH_AUDIT_HISTORY_SQL),
@@ -36,6 +37,31 @@ CASES = [
     (rec_jobs.shared_windows, rec_jobs.SHARED_WINDOWS_SQL),
     (rec_jobs.fault_drill_reconciliation, rec_jobs.FAULT_DRILL_RECONCILIATION_SQL),
     (rec_jobs.late_event_attribution, rec_jobs.LATE_EVENT_ATTRIBUTION_SQL),
+    (quality_jobs.order_contract_violations, quality_jobs.ORDER_CONTRACT_VIOLATIONS_SQL),
+    (quality_jobs.shipment_contract_violations, quality_jobs.SHIPMENT_CONTRACT_VIOLATIONS_SQL),
+    (quality_jobs.delivery_contract_violations, quality_jobs.DELIVERY_CONTRACT_VIOLATIONS_SQL),
+    (quality_jobs.activity_contract_violations, quality_jobs.ACTIVITY_CONTRACT_VIOLATIONS_SQL),
+    (quality_jobs.integrity_violations, quality_jobs.INTEGRITY_VIOLATIONS_SQL),
+    (quality_jobs.sla_invariant_violations, quality_jobs.SLA_INVARIANT_VIOLATIONS_SQL),
+    (quality_jobs.fault_rates, quality_jobs.FAULT_RATES_SQL),
+    (quality_jobs.sla_deadline_check, quality_jobs.SLA_DEADLINE_CHECK_SQL),
+    (quality_jobs.dedup_events, quality_jobs.DEDUP_EVENTS_SQL),
+    (quality_jobs.duplicate_event_report, quality_jobs.DUPLICATE_EVENT_REPORT_SQL),
+    (quality_jobs.lateness_histogram, quality_jobs.LATENESS_HISTOGRAM_SQL),
+    (quality_jobs.ingest_rate_per_minute, quality_jobs.INGEST_RATE_PER_MINUTE_SQL),
+    (quality_jobs.watermark_drop_report, quality_jobs.WATERMARK_DROP_REPORT_SQL),
+    (fault_jobs.inject_late_events, fault_jobs.INJECT_LATE_EVENTS_SQL),
+    (fault_jobs.inject_null_fields, fault_jobs.INJECT_NULL_FIELDS_SQL),
+    (fault_jobs.inject_duplicate_events, fault_jobs.INJECT_DUPLICATE_EVENTS_SQL),
+    (fault_jobs.inject_requeues, fault_jobs.INJECT_REQUEUES_SQL),
+    (fault_jobs.zone_blackout, fault_jobs.ZONE_BLACKOUT_SQL),
+    (fault_jobs.apply_fault_profile, fault_jobs.APPLY_FAULT_PROFILE_SQL),
+    (view_jobs.unshipped_orders, view_jobs.UNSHIPPED_ORDERS_SQL),
+    (view_jobs.order_lifecycle, view_jobs.ORDER_LIFECYCLE_SQL),
+    (view_jobs.carrier_sla_performance, view_jobs.CARRIER_SLA_PERFORMANCE_SQL),
+    (view_jobs.seller_concentration, view_jobs.SELLER_CONCENTRATION_SQL),
+    (view_jobs.seller_daily_scorecard, view_jobs.SELLER_DAILY_SCORECARD_SQL),
+    (view_jobs.dedup_fulfillment_sla, view_jobs.DEDUP_FULFILLMENT_SLA_SQL),
 ]
 
 
