@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import shift_seconds
 from ..operators import chained, faults, reconcile, recompute, settled
 from ..operators.gate import late_sql as _late_sql
+from ..operators.gate import on_time_sql
 from ..operators.gate import rejected_rows
 from ..operators.reconcile import check_summary_sql, reconcile_sql
 from ..operators.recompute import recompute_sla_sql
@@ -19,7 +20,8 @@ from ..session import new_work_dir
 from ..sources.audit import AuditTrail
 from ..sources.versioned import VersionedTable
 from ..tables import read_event_tables, read_table
-from .sinks import latest_sla, latest_sla_sql, seeded_sla_table, sink_rows
+from .sinks import (_SLA_COLS, SYNC_SLA_TO_SINK_SQL, latest_sla, latest_sla_sql, seeded_sla_table,
+                    sink_rows)
 
 
 def _batch(spark, folder) -> DataFrame:
@@ -200,3 +202,39 @@ FROM d WHERE d.abs_delta > 0
 
 
 LATE_EVENT_ATTRIBUTION_SQL = _late_attribution_sql()
+
+
+def _run_reconciliation_sql() -> str:
+    sink_log = f"""(SELECT {_SLA_COLS}, inserted_at FROM sla_sink_log
+  UNION ALL
+  SELECT {_SLA_COLS}, TIMESTAMPTZ '9999-12-31 00:00:00+00' AS inserted_at FROM ({SYNC_SLA_TO_SINK_SQL}))"""
+    diff = reconcile_sql(latest_sla_sql(sink_log), _BATCH)
+    return f"""
+SELECT (SELECT count(*) FROM ({SYNC_SLA_TO_SINK_SQL})) AS synced_rows,
+       (SELECT count(*) FROM {_BATCH}) AS batch_rows,
+       count(*) AS audit_rows, count(*) FILTER (WHERE status = 'diverged') AS diverged_windows,
+       count(*) FILTER (WHERE status = 'diverged') = 0 AS passed
+FROM ({diff})
+"""
+
+
+RUN_RECONCILIATION_SQL = _run_reconciliation_sql()
+
+
+def _chained_sql() -> tuple[str, str]:
+    checks = """(SELECT make_timestamp(d * 86400000000) AS c FROM range(
+      (SELECT epoch_us(min(produced_at)) // 86400000000 + 1 FROM order_placed),
+      (SELECT (greatest((SELECT max(epoch_us(produced_at)) FROM order_placed),
+                        (SELECT max(epoch_us(produced_at)) FROM delivery_update)) + 86400000000 - 1)
+              // 86400000000 + 1)) t(d))"""
+    live_o = f"(SELECT * FROM {on_time_sql('order_placed', 'event_time')} WHERE produced_at <= $c)"
+    live_d = f"(SELECT * FROM {on_time_sql('delivery_update', 'scanned_at')} WHERE produced_at <= $c)"
+    all_o = "(SELECT * FROM order_placed WHERE produced_at <= $c)"
+    all_d = "(SELECT * FROM delivery_update WHERE produced_at <= $c)"
+    per_check = reconcile_sql(f"({settled_fulfillment_sla_sql(300, live_o, live_d)})",
+                              f"({recompute_sla_sql(all_o, all_d)})")
+    return checks, per_check
+
+
+# The check times, and one check's diff with its time as the parameter $c.
+CHAINED_CHECK_TIMES_SQL, CHAINED_CHECK_SQL = _chained_sql()

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ..functions import shift_seconds, zero_filled
 from ..operators import ordering, recompute, reconcile, reports, settled
+from ..operators.recompute import recompute_sla_sql
+from ..operators.settled import (settled_delivery_zones_sql, settled_fulfillment_sla_sql,
+                                 settled_late_shipments_sql, settled_seller_health_sql)
 from ..schemas import (LATE_SHIPMENT_KEY, SELLER_HEALTH_KEY, SLA_KEY, SLA_SINK_COLUMNS, ZONE_KEY)
 from ..session import new_work_dir
 from ..sources.versioned import VersionedTable, latest_rows
@@ -220,3 +223,49 @@ FROM (SELECT DISTINCT checked_at, window_start, window_end, seller_id, product_c
                       streaming_value, batch_value, abs_delta, late_event_ids, status
       FROM audit_history WHERE checked_at = (SELECT max(checked_at) FROM audit_history))
 """
+
+
+def _settled_sla(orders: str = "order_placed", deliveries: str = "delivery_update") -> str:
+    return settled_fulfillment_sla_sql(300, orders, deliveries)
+
+
+def _sink_rows_sql(view: str) -> str:
+    return f"""
+SELECT window_start, window_end, seller_id, product_category, state_code,
+       coalesce(orders_placed_count, 0) AS orders_placed_count, coalesce(within_sla_count, 0) AS within_sla_count,
+       coalesce(breached_sla_count, 0) AS breached_sla_count,
+       coalesce(sla_compliance_pct, 0.0) AS sla_compliance_pct
+FROM ({view})"""
+
+
+SYNC_SLA_TO_SINK_SQL = _sink_rows_sql(_settled_sla())
+
+SYNC_NEW_WINDOWS_SQL = _sink_rows_sql(_settled_sla(
+    "(SELECT * FROM order_placed WHERE produced_at <= TIMESTAMPTZ '2024-02-19 00:00:00+00')",
+    "(SELECT * FROM delivery_update WHERE produced_at <= TIMESTAMPTZ '2024-02-19 00:00:00+00')")) + """
+WHERE window_end > TIMESTAMPTZ '2024-02-12 00:00:00+00'
+  AND window_end <= TIMESTAMPTZ '2024-02-19 00:00:00+00' - INTERVAL 60 SECOND
+"""
+
+
+def _merge_sql() -> str:
+    log = f"""(SELECT {_SLA_COLS}, inserted_at FROM sla_sink_log
+  UNION ALL
+  SELECT {_SLA_COLS}, TIMESTAMPTZ '9999-12-31 00:00:00+00' AS inserted_at FROM ({recompute_sla_sql()}))"""
+    return f"SELECT * FROM {latest_sla_sql(log)}"
+
+
+MERGE_SLA_SINK_SQL = _merge_sql()
+
+
+def _sync_view_sinks_sql() -> str:
+    return f"""
+SELECT 'seller_health' AS sink_name, count(*) AS rows_latest FROM ({settled_seller_health_sql()})
+UNION ALL
+SELECT 'late_shipment_alert', count(*) FROM ({settled_late_shipments_sql()})
+UNION ALL
+SELECT 'delivery_zone_status', count(*) FROM ({settled_delivery_zones_sql()})
+"""
+
+
+SYNC_VIEW_SINKS_SQL = _sync_view_sinks_sql()

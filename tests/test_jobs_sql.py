@@ -84,3 +84,42 @@ def test_settled_views(spark, folder):
     assert_same(settled.settled_late_shipments(t["order_placed"], t["shipment_created"]), folder,
                 settled.SETTLED_LATE_SHIPMENTS_SQL)
     assert_same(settled.settled_delivery_zones(t["delivery_update"]), folder, settled.SETTLED_DELIVERY_ZONES_SQL)
+
+
+SINK_CASES = [
+    (sink_jobs.sync_sla_to_sink, sink_jobs.SYNC_SLA_TO_SINK_SQL),
+    (sink_jobs.sync_new_windows, sink_jobs.SYNC_NEW_WINDOWS_SQL),
+    (sink_jobs.merge_sla_sink, sink_jobs.MERGE_SLA_SINK_SQL),
+    (sink_jobs.sync_view_sinks, sink_jobs.SYNC_VIEW_SINKS_SQL),
+    (rec_jobs.run_reconciliation, rec_jobs.RUN_RECONCILIATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SINK_CASES, ids=[c[0].__name__ for c in SINK_CASES])
+def test_sink_job_matches_sql(spark, folder, job, sql):
+    assert_same(job(spark, folder), folder, sql)
+
+
+def chained_reference_rows(con) -> list:
+    """Brute force: one full diff per check time, statuses chained in Python."""
+    times = [r[0] for r in con.execute(f"SELECT c FROM {rec_jobs.CHAINED_CHECK_TIMES_SQL} ORDER BY c").fetchall()]
+    out, prior = [], set()
+    for c in times:
+        sql = rec_jobs.CHAINED_CHECK_SQL.replace("$c", f"TIMESTAMP '{c.isoformat(sep=' ')}'")
+        now = set()
+        for r in con.execute(sql).fetchall():
+            key = (r[0], r[2], r[3], r[4])
+            status = "diverged" if r[7] > 0 else ("converged" if key in prior else "within_tolerance")
+            if status == "diverged":
+                now.add(key)
+            out.append((c, r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[7], status))
+        prior = now
+    return out
+
+
+def test_chained_reconciliation_matches_brute_force(spark, folder):
+    from .oracle import duck, normalize, spark_rows
+    got = spark_rows(rec_jobs.chained_reconciliation(spark, folder))
+    want = normalize(chained_reference_rows(duck(folder)))
+    assert len(got) == len(want)
+    assert got == want
