@@ -63,14 +63,18 @@ class VersionedTable:
         row = stored.agg(F.max(F.unix_micros(INSERTED_AT)).alias("m")).first()
         return None if row is None else row["m"]
 
-    def write(self, df: DataFrame, write_id: str | None = None) -> int:
+    def write(self, df: DataFrame, write_id: str | None = None, stamp_micros: int | None = None) -> int:
         """Append ``df`` as one write and return the number of rows written.
 
         Rows keep their own ``inserted_at`` when they have one; otherwise the
         write is stamped later than every row already stored.  Passing the
         same ``write_id`` again replaces that write, so retries are safe.
-        An empty ``df`` leaves no data behind.
+        An empty ``df`` leaves no data behind.  ``stamp_micros`` stamps the
+        rows without reading the table first (for callers whose version
+        column already orders the writes, like micro-batch ids).
         """
+        if INSERTED_AT not in df.columns and stamp_micros is not None:
+            df = df.withColumn(INSERTED_AT, F.timestamp_micros(F.lit(int(stamp_micros))))
         if INSERTED_AT not in df.columns:
             last = self.last_insert_micros()
             stamp = int(time.time() * 1_000_000)
