@@ -238,3 +238,61 @@ def _chained_sql() -> tuple[str, str]:
 
 # The check times, and one check's diff with its time as the parameter $c.
 CHAINED_CHECK_TIMES_SQL, CHAINED_CHECK_SQL = _chained_sql()
+
+
+DRILL_FAULT = faults.FaultProfile(late_rate=0.10, max_delay=7200)
+
+
+def fault_recovery_drill(spark: SparkSession, folder: str, profile: faults.FaultProfile = DRILL_FAULT,
+                         on_after_days: int = 7, on_for_days: int = 3,
+                         rebuild_delay_seconds: int = 21600) -> DataFrame:
+    """Switch a fault profile on for a span of arrival time and watch the daily checks.
+
+    Order events produced between ``on`` (``on_after_days`` after the first
+    order) and ``off`` (``on_for_days`` later) get the profile's faults; the
+    rest of the log is untouched.  One row per daily check of the live SLA
+    view against the batch recompute (the chained checks): phase
+    'before', 'fault_on' or 'fault_off', windows checked, diverged windows, windows
+    newly diverged since the previous check, and whether it passed.  Rows
+    dropped by the gate never come back by waiting, so a final 'rebuilt'
+    row reports the check after replaying the faulted log under a wider
+    lateness limit, which is how the views recover.  ``seconds_after_off``
+    tells how long after the fault ended each check ran.
+    """
+    t = read_event_tables(spark, folder)
+    orders, deliveries = t["order_placed"], t["delivery_update"]
+    first = orders.select(F.min("produced_at")).scalar()
+    on = F.timestamp_micros(F.unix_micros(first) + on_after_days * 86400 * 1_000_000)
+    off = F.timestamp_micros(F.unix_micros(on) + on_for_days * 86400 * 1_000_000)
+    active = (F.col("produced_at") >= on) & (F.col("produced_at") < off)
+    faulted = (faults.apply_profile(orders.where(active), "order_placed", profile)
+               .unionByName(orders.where(~F.coalesce(active, F.lit(False)))))
+    checks = chained.chained_reconciliation(faulted, deliveries)
+    per_check = checks.groupBy("checked_at").agg(
+        F.count(F.lit(1)).alias("windows_checked"),
+        F.count_if(F.col("status") == "diverged").alias("diverged_windows"))
+    newly = (checks.where(F.col("status") == "diverged")
+             .withColumn("_prev", shift_seconds("checked_at", -86400))
+             .alias("c")
+             .join(checks.where(F.col("status") == "diverged").alias("p"),
+                   [F.col("c._prev") == F.col("p.checked_at")]
+                   + [F.col(f"c.{k}").eqNullSafe(F.col(f"p.{k}")) for k in SLA_KEY], "left_anti")
+             .groupBy("checked_at").agg(F.count(F.lit(1)).alias("new_diverged_windows")))
+    daily = (per_check.join(newly, "checked_at", "left")
+             .select("checked_at",
+                     F.when(F.col("checked_at") <= on, F.lit("before"))
+                     .when(F.col("checked_at") <= off, F.lit("fault_on")).otherwise(F.lit("fault_off"))
+                     .alias("phase"),
+                     F.col("windows_checked").cast("long"), F.col("diverged_windows").cast("long"),
+                     F.coalesce(F.col("new_diverged_windows"), F.lit(0)).cast("long").alias("new_diverged_windows"),
+                     (F.col("diverged_windows") == 0).alias("passed")))
+    rebuilt_live = settled.settled_fulfillment_sla(faulted, deliveries, rebuild_delay_seconds)
+    rebuilt = reconcile.check_summary(reconcile.reconcile(rebuilt_live, recompute.recompute_sla(faulted, deliveries)))
+    last = checks.select(F.max("checked_at")).scalar()
+    rebuilt_row = rebuilt.select(last.alias("checked_at"), F.lit("rebuilt").alias("phase"), "windows_checked",
+                                 "diverged_windows", F.lit(None).cast("long").alias("new_diverged_windows"),
+                                 "passed")
+    out = daily.unionByName(rebuilt_row)
+    return out.withColumn("seconds_after_off",
+                          (F.unix_micros("checked_at") - F.unix_micros(off)) / F.lit(1_000_000)).withColumn(
+        "seconds_after_off", F.col("seconds_after_off").cast("long"))

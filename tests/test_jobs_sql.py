@@ -123,3 +123,8 @@ def test_chained_reconciliation_matches_brute_force(spark, folder):
     want = normalize(chained_reference_rows(duck(folder)))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_tolerant_rebuild_matches_sql(spark, small):
+    from shipwatch.plans import streams
+    assert_same(streams.rebuild_views_tolerant(spark, small), small, settled.TOLERANT_FULFILLMENT_SLA_SQL)
