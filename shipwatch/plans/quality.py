@@ -38,7 +38,7 @@ def quarantine_violations(spark: SparkSession, folder: str, out_dir: str) -> Non
         bad = quality.contract_violations(df, topic).groupBy("event_id", "produced_at").agg(
             F.sort_array(F.collect_set("rule")).alias("rules"))
         (df.join(bad, ["event_id", "produced_at"], "inner")
-         .write.mode("overwrite").parquet(f"{out_dir}/{topic}"))
+         .write.mode("errorifexists").parquet(f"{out_dir}/{topic}"))
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = new_work_dir(spark, "dedup")
     parts = None
     for name, df in read_event_tables(spark, folder).items():
-        dedup.dedup_events(df).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        dedup.dedup_events(df).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         part = dedup.event_copies(df, name)
         parts = part if parts is None else parts.unionByName(part)
     return parts

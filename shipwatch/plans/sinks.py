@@ -137,7 +137,7 @@ def sync_new_windows(spark: SparkSession, folder: str, cursor=SYNC_CURSOR, as_of
     table.write(rows, write_id="sync")
     written = table.read_latest().select(*SLA_SINK_COLUMNS)
     next_cursor = written.agg(F.coalesce(F.max("window_end"), F.lit(cursor).cast("timestamp")).alias("cursor"))
-    next_cursor.write.mode("overwrite").parquet(f"{root}/cursor")
+    next_cursor.write.mode("errorifexists").parquet(f"{root}/cursor")
     return written
 
 
