@@ -1,11 +1,11 @@
 """Column expressions shared by the operators."""
 
 from .numeric import half_up_percent, safe_ratio, zero_filled
-from .timefn import (hop_starts, iso_seconds, parse_iso_utc, shift_seconds, utc_day,
+from .timefn import (ceil_div, floor_div, hop_starts, iso_seconds, parse_iso_utc, shift_seconds, utc_day,
                      window_floor)
 from .draws import fault_draw, fault_hash
 
 __all__ = [
-    "half_up_percent", "safe_ratio", "zero_filled", "hop_starts", "iso_seconds", "parse_iso_utc",
+    "ceil_div", "floor_div", "half_up_percent", "safe_ratio", "zero_filled", "hop_starts", "iso_seconds", "parse_iso_utc",
     "shift_seconds", "utc_day", "window_floor", "fault_draw", "fault_hash",
 ]

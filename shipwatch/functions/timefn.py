@@ -12,6 +12,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(value, divisor: int) -> Column:
+    """Exact integer floor division of a long column by a positive constant."""
+    v = _col(value)
+    return ((v - F.pmod(v, F.lit(int(divisor)))) / F.lit(int(divisor))).cast("long")
+
+
+def ceil_div(value, divisor: int) -> Column:
+    """Exact integer ceiling division of a long column by a positive constant."""
+    return -floor_div(-_col(value), divisor)
+
+
 def window_floor(ts, size_seconds: int) -> Column:
     """Start of the epoch-aligned window of ``size_seconds`` holding ``ts``.
 
@@ -30,7 +41,7 @@ def shift_seconds(ts, seconds) -> Column:
 
 def utc_day(ts) -> Column:
     """UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / (86400 * MICROS)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), 86400 * MICROS).cast("int"))
 
 
 def hop_starts(ts, size_seconds: int, slide_seconds: int) -> Column:
@@ -46,15 +57,15 @@ def hop_starts(ts, size_seconds: int, slide_seconds: int) -> Column:
 
 def iso_seconds(ts) -> Column:
     """Whole-second ISO-8601 text in UTC ending in ``Z``; fractions are dropped."""
-    secs = F.floor(F.unix_micros(_col(ts)) / MICROS)
-    day = F.floor(secs / 86400)
+    secs = floor_div(F.unix_micros(_col(ts)), MICROS)
+    day = floor_div(secs, 86400)
     sod = secs - day * 86400
 
     def two(x):
         return F.lpad(x.cast("long").cast("string"), 2, "0")
 
     return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.lit("T"),
-                    two(F.floor(sod / 3600)), F.lit(":"), two(F.floor(F.pmod(sod, 3600) / 60)),
+                    two(floor_div(sod, 3600)), F.lit(":"), two(floor_div(F.pmod(sod, 3600), 60)),
                     F.lit(":"), two(F.pmod(sod, 60)), F.lit("Z"))
 
 

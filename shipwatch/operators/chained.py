@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import shift_seconds, window_floor
+from ..functions import ceil_div, floor_div, shift_seconds, window_floor
 from ..schemas import SLA_KEY
 from .filters import eligible_orders
 from .gate import with_gate
@@ -29,16 +29,16 @@ DAY_US = 86400 * 1_000_000
 
 def _check_day(ts_col, first_day) -> F.Column:
     """Index (days since epoch) of the first check at or after ``ts_col``."""
-    return F.greatest(F.ceil(F.unix_micros(ts_col) / DAY_US), first_day)
+    return F.greatest(ceil_div(F.unix_micros(ts_col), DAY_US), first_day)
 
 
 def chained_reconciliation(orders: DataFrame, deliveries: DataFrame, delay_seconds: int = 300,
                            window_seconds: int = 300) -> DataFrame:
     """Verdicts of every daily check: checked_at plus the verdict columns."""
-    first_day = F.floor(F.unix_micros(orders.select(F.min("produced_at")).scalar()) / DAY_US) + 1
+    first_day = floor_div(F.unix_micros(orders.select(F.min("produced_at")).scalar()), DAY_US) + 1
     last_p = F.greatest(orders.select(F.max("produced_at")).scalar(),
                         deliveries.select(F.max("produced_at")).scalar())
-    last_day = F.ceil(F.unix_micros(last_p) / DAY_US)
+    last_day = ceil_div(F.unix_micros(last_p), DAY_US)
 
     o = (with_gate(eligible_orders(orders), "event_time", "produced_at", delay_seconds)
          .where(F.col("event_time").isNotNull() & F.col("produced_at").isNotNull())

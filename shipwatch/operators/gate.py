@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import floor_div
+
 MICROS = 1_000_000
 # Arrival key for rows without an arrival time: after every real instant.
 _LAST_ARRIVAL = 253402300799 * MICROS  # 9999-12-31 23:59:59 UTC
@@ -43,7 +45,7 @@ def earlier_maximum(per_arrival: DataFrame, prior_max_micros: int | None = None)
     ``prior_max_micros`` seeds the maximum with state from earlier input (a
     previous micro-batch).  Returns ``_arr`` and ``_m`` (micros, may be null).
     """
-    buckets = per_arrival.withColumn("_b", F.floor(F.col("_arr") / _BUCKET))
+    buckets = per_arrival.withColumn("_b", floor_div("_arr", _BUCKET))
     per_bucket = buckets.groupBy("_b").agg(F.max("_mt").alias("_bmax"))
     across = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select("_b", F.max("_bmax").over(across).alias("_before"))

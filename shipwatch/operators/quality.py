@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import shift_seconds
+from ..functions import floor_div, shift_seconds
 
 # Allowed values of the enumerated fields.
 FAULT_TYPES = ["null_field", "late_arrival", "duplicate", "requeue"]
@@ -193,7 +193,7 @@ def sla_deadline_check(orders: DataFrame, hours: dict[str, int] = SLA_HOURS) ->
     allowance = F.create_map(*[x for k, v in hours.items() for x in (F.lit(k), F.lit(v))])
     h = F.try_element_at(allowance, F.col("product_category"))
     expected = F.when(h.isNotNull(), shift_seconds("event_time", h * 3600))
-    diff = F.floor((F.unix_micros("sla_deadline_at") - F.unix_micros("expected_deadline")) / 1_000_000)
+    diff = floor_div(F.unix_micros("sla_deadline_at") - F.unix_micros("expected_deadline"), 1_000_000)
     staged = orders.select("event_id", "order_id", "product_category", "fault_type", "sla_deadline_at",
                            expected.alias("expected_deadline"))
     return (staged.where(F.col("sla_deadline_at").isNull() | F.col("expected_deadline").isNull()

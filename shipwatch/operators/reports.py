@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import shift_seconds, utc_day, window_floor
+from ..functions import floor_div, shift_seconds, utc_day, window_floor
 from ..schemas import GATE_TIME
 from .dedup import first_per_key
 from .filters import eligible_orders
@@ -55,7 +55,7 @@ def seller_concentration(orders: DataFrame, fraction_divisor: int = 10) -> DataF
         "orders", "sellers_with",
         F.coalesce(F.sum("sellers_with").over(before), F.lit(0)).alias("above"),
         F.sum("sellers_with").over(everything).alias("sellers"))
-    staged = staged.withColumn("top_n", F.greatest(F.lit(1), F.floor(F.col("sellers") / fraction_divisor)))
+    staged = staged.withColumn("top_n", F.greatest(F.lit(1), floor_div("sellers", fraction_divisor)))
     taken = F.least(F.col("sellers_with"), F.greatest(F.lit(0), F.col("top_n") - F.col("above")))
     summary = staged.agg(
         F.coalesce(F.max("sellers"), F.lit(0)).cast("long").alias("sellers"),
@@ -98,7 +98,7 @@ def lateness_histogram(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         t = F.col(GATE_TIME[name])
-        lag = F.floor((F.unix_micros("produced_at") - F.unix_micros(t)) / MICROS)
+        lag = floor_div(F.unix_micros("produced_at") - F.unix_micros(t), MICROS)
         bucket = F.when(lag.isNull(), F.lit("null"))
         for lo, hi, label in LATENESS_BUCKETS:
             cond = F.lit(True)
@@ -132,7 +132,7 @@ def watermark_drop_report(tables: dict[str, DataFrame], delays=(300, 21600)) ->
         for d in delays:
             late = F.col("_t") < F.col("_m") - d * MICROS
             aggs.append(F.count_if(F.col("_t").isNull() | F.coalesce(late, F.lit(False))).alias(f"dropped_{d}"))
-            aggs.append(F.max(F.when(late, F.floor((F.col("_m") - F.col("_t")) / MICROS))).alias(f"worst_{d}"))
+            aggs.append(F.max(F.when(late, floor_div(F.col("_m") - F.col("_t"), MICROS))).alias(f"worst_{d}"))
         summary = rows.agg(*aggs)
         for d in delays:
             parts.append(summary.select(
@@ -160,7 +160,7 @@ def unshipped_orders(orders: DataFrame, shipments: DataFrame, as_of=None, age_se
     waiting = (earliest.where(F.col("_first_time") <= shift_seconds(as_of, -age_seconds))
                .join(shipped, "order_id", "left_anti")
                .join(first, "order_id"))
-    hours = F.floor((F.unix_micros(as_of) - F.unix_micros("event_time")) / (3600 * MICROS))
+    hours = floor_div(F.unix_micros(as_of) - F.unix_micros("event_time"), 3600 * MICROS)
     return waiting.select("order_id", "seller_id", "state_code", "product_category",
                           F.col("event_time").alias("order_placed_at"), hours.cast("long").alias("hours_waiting"))
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import floor_div
+
 MICROS = 1_000_000
 TOPIC_COL = "_topic"
 _NO_ARRIVAL = 2 ** 62
@@ -24,7 +26,7 @@ _NO_ARRIVAL = 2 ** 62
 
 def arrival_chunk(chunk_seconds: int):
     """Chunk index of a row: ``floor(produced_at / chunk)``; null arrivals last."""
-    return F.coalesce(F.floor(F.unix_micros("produced_at") / (chunk_seconds * MICROS)),
+    return F.coalesce(floor_div(F.unix_micros("produced_at"), chunk_seconds * MICROS),
                       F.lit(_NO_ARRIVAL)).cast("long")
 
 
