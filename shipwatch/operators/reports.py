@@ -278,3 +278,49 @@ def distinct_customers_per_seller(orders: DataFrame, rsd: float = 0.01) -> DataF
     return rows.groupBy("seller_id", utc_day("event_time").alias("day")).agg(
         F.count_distinct("order_id").alias("orders"),
         F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"))
+
+
+def open_sla_breaches(orders: DataFrame, deliveries: DataFrame, as_of=None) -> DataFrame:
+    """Orders past their SLA deadline with no delivered final scan yet, as of ``as_of``.
+
+    The SLA view only counts an order as breached once it is delivered late;
+    an order that is overdue and still undelivered shows nowhere.  This lists
+    them: one row per eligible order (injected null-field rows removed; the
+    first row by arrival stands for the order) whose deadline is before
+    ``as_of`` and which has no final 'delivered' scan produced by then.
+    ``as_of`` defaults to the latest scan arrival (``produced_at``).
+    """
+    if as_of is None:
+        as_of = deliveries.select(F.max("produced_at")).scalar()
+    elif not hasattr(as_of, "alias"):
+        as_of = F.lit(as_of).cast("timestamp")
+    first = first_per_key(eligible_orders(orders), "order_id")
+    delivered = (deliveries.where(F.col("is_final") & (F.col("status") == "delivered")
+                                  & F.col("order_id").isNotNull() & (F.col("produced_at") <= as_of))
+                 .select("order_id").distinct())
+    overdue = first.where(F.col("sla_deadline_at") < as_of).join(delivered, "order_id", "left_anti")
+    hours = floor_div(F.unix_micros(as_of) - F.unix_micros("sla_deadline_at"), 3600 * MICROS)
+    return overdue.select("order_id", "seller_id", "product_category", "state_code", "sla_deadline_at",
+                          hours.alias("hours_overdue"))
+
+
+def low_score_streaks(health: DataFrame, threshold: float = 3.5, step_seconds: int = 3600,
+                      min_windows: int = 2) -> DataFrame:
+    """Runs of consecutive hourly windows with a mean review score below ``threshold``.
+
+    Per seller and state, low windows are numbered in time order; windows of
+    one run share ``start - position * step`` (gaps and islands).  The window
+    partitions hold one row per low hour of one seller and state, a size
+    bounded by the time span.  Runs shorter than ``min_windows`` are left out.
+    """
+    from pyspark.sql import Window
+    low = health.where(F.col("seller_id").isNotNull() & (F.col("avg_review_score") < threshold))
+    order = Window.partitionBy("seller_id", "state_code").orderBy("window_start")
+    island = F.unix_micros("window_start") - F.row_number().over(order) * (step_seconds * MICROS)
+    runs = low.withColumn("_island", island).groupBy("seller_id", "state_code", "_island").agg(
+        F.min("window_start").alias("streak_start"), F.max("window_end").alias("streak_end"),
+        F.count(F.lit(1)).alias("windows"), F.min("avg_review_score").alias("lowest_score"),
+        F.avg("avg_review_score").alias("mean_score"))
+    return runs.where(F.col("windows") >= min_windows).select(
+        "seller_id", "state_code", "streak_start", "streak_end", F.col("windows").cast("long"), "lowest_score",
+        "mean_score")

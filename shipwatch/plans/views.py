@@ -211,3 +211,42 @@ _DEDUP = """(SELECT * EXCLUDE (_rn) FROM (
            coalesce(fault_type IN ('duplicate', 'requeue'), false)) AS _rn FROM {t}) WHERE _rn = 1)"""
 DEDUP_FULFILLMENT_SLA_SQL = views.fulfillment_sla_sql(_DEDUP.format(t="order_placed"),
                                                       _DEDUP.format(t="delivery_update"))
+
+
+def open_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue, still undelivered orders as of the latest scan arrival."""
+    return reports.open_sla_breaches(read_table(spark, folder, "order_placed"),
+                                     read_table(spark, folder, "delivery_update"))
+
+
+def seller_low_score_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of two or more consecutive hours with a mean review score below 3.5, per seller and state."""
+    return reports.low_score_streaks(views.seller_health(read_table(spark, folder, "seller_activity")))
+
+
+OPEN_SLA_BREACHES_SQL = f"""
+WITH a AS (SELECT max(produced_at) AS as_of FROM delivery_update),
+e AS (SELECT * FROM order_placed
+      WHERE order_id IS NOT NULL
+        AND NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)),
+f AS (SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY produced_at, {_ORDER_TIES}) AS _rn FROM e)
+      WHERE _rn = 1)
+SELECT order_id, seller_id, product_category, state_code, sla_deadline_at,
+       (epoch_us((SELECT as_of FROM a)) - epoch_us(sla_deadline_at)) // 3600000000 AS hours_overdue
+FROM f
+WHERE sla_deadline_at < (SELECT as_of FROM a)
+  AND NOT EXISTS (SELECT 1 FROM delivery_update d
+                  WHERE d.order_id = f.order_id AND d.is_final AND d.status = 'delivered'
+                    AND d.produced_at <= (SELECT as_of FROM a))
+"""
+
+SELLER_LOW_SCORE_STREAKS_SQL = f"""
+WITH low AS (SELECT * FROM ({views.SELLER_HEALTH_SQL}) WHERE seller_id IS NOT NULL AND avg_review_score < 3.5),
+i AS (SELECT *, epoch_us(window_start) - row_number() OVER (PARTITION BY seller_id, state_code
+                                                            ORDER BY window_start) * 3600000000 AS island
+      FROM low)
+SELECT seller_id, state_code, min(window_start) AS streak_start, max(window_end) AS streak_end,
+       count(*) AS windows, min(avg_review_score) AS lowest_score, avg(avg_review_score) AS mean_score
+FROM i GROUP BY seller_id, state_code, island HAVING count(*) >= 2
+"""

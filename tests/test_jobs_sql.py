@@ -62,6 +62,8 @@ CASES = [
     (view_jobs.seller_concentration, view_jobs.SELLER_CONCENTRATION_SQL),
     (view_jobs.seller_daily_scorecard, view_jobs.SELLER_DAILY_SCORECARD_SQL),
     (view_jobs.dedup_fulfillment_sla, view_jobs.DEDUP_FULFILLMENT_SLA_SQL),
+    (view_jobs.open_sla_breaches, view_jobs.OPEN_SLA_BREACHES_SQL),
+    (view_jobs.seller_low_score_streaks, view_jobs.SELLER_LOW_SCORE_STREAKS_SQL),
 ]
 
 
