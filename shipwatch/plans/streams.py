@@ -18,7 +18,7 @@ from ..sources.replay import stage_replay
 from ..streaming.live import LIVE_VIEWS, VIEW_COLUMNS, read_view, run_views
 from ..tables import read_event_tables, read_table
 
-REPLAY_CHUNK_SECONDS = 3 * 86400
+REPLAY_CHUNK_SECONDS = 7 * 86400
 
 
 def stage(spark: SparkSession, folder: str, topics, chunk_seconds: int = REPLAY_CHUNK_SECONDS,

@@ -37,7 +37,8 @@ def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int
     chunk of arrival time, so its size is bounded by the time span, not by
     the data.
     """
-    chunked = {name: df.withColumn("_chunk", arrival_chunk(chunk_seconds)) for name, df in tables.items()}
+    chunked = {name: df.withColumn("_chunk", arrival_chunk(chunk_seconds)).persist()
+               for name, df in tables.items()}
     present = None
     for df in chunked.values():
         ids = df.select("_chunk").distinct()
@@ -49,6 +50,8 @@ def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int
         for name, df in chunked.items():
             part = df.where(F.col("_chunk") == k).drop("_chunk")
             part.coalesce(1).write.mode("append").parquet(f"{out_dir}/{name}")
+    for df in chunked.values():
+        df.unpersist()
     return chunks
 
 
