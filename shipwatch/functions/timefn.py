@@ -78,3 +78,39 @@ def parse_iso_utc(text) -> Column:
     t = F.trim(_col(text))
     with_zone = F.when(t.rlike(_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(_ISO_SHAPE), with_zone.try_cast("timestamp"))
+
+
+def normalize_timestamps(df, cols: list[str], strict: bool = True):
+    """Convert text or timestamp columns to UTC timestamps (no offset means UTC).
+
+    With ``strict`` a non-null value that cannot be read fails the job
+    (``raise_error``); otherwise it becomes null.
+    """
+    out = {}
+    for c in cols:
+        if df.schema[c].dataType.typeName() == "string":
+            parsed = parse_iso_utc(c)
+            if strict:
+                parsed = F.when(F.col(c).isNotNull() & parsed.isNull(),
+                                F.raise_error(F.concat(F.lit(f"unreadable timestamp in {c}: "), F.col(c)))
+                                .cast("timestamp")).otherwise(parsed)
+            out[c] = parsed
+        elif df.schema[c].dataType.typeName() in ("timestamp", "timestamp_ntz"):
+            out[c] = F.col(c).cast("timestamp")
+        else:
+            raise TypeError(f"column {c} is neither text nor a timestamp")
+    return df.withColumns(out)
+
+
+def tumble(df, time_col: str, size_seconds: int):
+    """Add ``window_start``/``window_end`` of the tumbling window holding ``time_col`` (null times dropped)."""
+    start = window_floor(time_col, size_seconds)
+    return (df.where(F.col(time_col).isNotNull())
+            .withColumns({"window_start": start, "window_end": shift_seconds(start, size_seconds)}))
+
+
+def hop(df, time_col: str, size_seconds: int, slide_seconds: int):
+    """One row per sliding window holding ``time_col``, with ``window_start``/``window_end``."""
+    start = F.explode(hop_starts(time_col, size_seconds, slide_seconds))
+    out = df.where(F.col(time_col).isNotNull()).withColumn("window_start", start)
+    return out.withColumn("window_end", shift_seconds("window_start", size_seconds))

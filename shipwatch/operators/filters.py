@@ -45,3 +45,33 @@ def shipment_status(matched: Column, placed_at: Column, pickup_at: Column,
     """
     return (F.when(~F.coalesce(matched, F.lit(False)), F.lit("no_shipment_created"))
             .when(pickup_at > shift_seconds(placed_at, limit_seconds), F.lit("late_pickup")))
+
+
+# SLA allowance in hours per product category.
+SLA_HOURS = {
+    "bed_bath_table": 168,
+    "health_beauty": 120,
+    "sports_leisure": 144,
+    "computers_accessories": 96,
+    "furniture_decor": 192,
+}
+
+
+def sla_allowance_hours(category: Column, hours: dict[str, int] | None = None) -> Column:
+    """Hours allowed for a product category (exact text), null for any other."""
+    table = hours or SLA_HOURS
+    allowance = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(allowance, category)
+
+
+def with_sla_deadline(orders: DataFrame, hours: dict[str, int] | None = None,
+                      column: str = "sla_deadline_at") -> DataFrame:
+    """Set the deadline to the order time plus the category's allowance."""
+    h = sla_allowance_hours(F.col("product_category"), hours)
+    return orders.withColumn(column, F.when(h.isNotNull(), shift_seconds("event_time", h * 3600)))
+
+
+def with_final_flag(deliveries: DataFrame) -> DataFrame:
+    """Set ``is_final``: true exactly for 'delivered' and 'returned' scans."""
+    return deliveries.withColumn("is_final", F.coalesce(F.col("status").isin("delivered", "returned"),
+                                                        F.lit(False)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import floor_div, shift_seconds
+from .filters import SLA_HOURS, sla_allowance_hours
 
 # Allowed values of the enumerated fields.
 FAULT_TYPES = ["null_field", "late_arrival", "duplicate", "requeue"]
@@ -21,16 +22,6 @@ DELIVERY_STATUSES = ["in_transit", "out_for_delivery", "delivered", "failed_atte
 FINAL_STATUSES = ["delivered", "returned"]
 ACTIVITY_TYPES = ["listing_created", "listing_updated", "response_sent", "review_replied"]
 
-# SLA allowance in hours per product category.
-SLA_HOURS = {
-    "bed_bath_table": 168,
-    "health_beauty": 120,
-    "sports_leisure": 144,
-    "computers_accessories": 96,
-    "furniture_decor": 192,
-}
-
-
 def _not_in(col: str, allowed: list[str]) -> Column:
     """True when the value is not exactly one of ``allowed``; null breaks the rule."""
     return ~F.coalesce(F.col(col).isin(*allowed), F.lit(False))
@@ -190,8 +181,7 @@ def table_fingerprint(tables: dict[str, DataFrame]) -> DataFrame:
 
 def sla_deadline_check(orders: DataFrame, hours: dict[str, int] = SLA_HOURS) -> DataFrame:
     """Order rows whose deadline is not the order time plus the category's allowance."""
-    allowance = F.create_map(*[x for k, v in hours.items() for x in (F.lit(k), F.lit(v))])
-    h = F.try_element_at(allowance, F.col("product_category"))
+    h = sla_allowance_hours(F.col("product_category"), hours)
     expected = F.when(h.isNotNull(), shift_seconds("event_time", h * 3600))
     diff = floor_div(F.unix_micros("sla_deadline_at") - F.unix_micros("expected_deadline"), 1_000_000)
     staged = orders.select("event_id", "order_id", "product_category", "fault_type", "sla_deadline_at",

@@ -30,6 +30,14 @@ def _side(df: DataFrame, keys, metric, name) -> DataFrame:
     return df.select(*keys, F.col(metric).cast("long").alias(name))
 
 
+def classify_delta(streaming_value, batch_value, tolerance: int = 0, was_diverged=None) -> F.Column:
+    """'diverged' above the tolerance; else 'converged' if it diverged before, else 'within_tolerance'."""
+    delta = F.abs(streaming_value - batch_value)
+    prior = F.coalesce(was_diverged, F.lit(False)) if was_diverged is not None else F.lit(False)
+    return (F.when(delta > tolerance, F.lit("diverged"))
+            .when(prior, F.lit("converged")).otherwise(F.lit("within_tolerance")))
+
+
 def reconcile(stream: DataFrame, batch: DataFrame, keys: list[str] = SLA_KEY, metric: str = METRIC,
               tolerance: int = 0, prior: DataFrame | None = None, window_seconds: int = 300) -> DataFrame:
     """One verdict per key present on either side.
@@ -58,8 +66,7 @@ def reconcile(stream: DataFrame, batch: DataFrame, keys: list[str] = SLA_KEY, me
     sv = F.coalesce(F.col("_s"), F.lit(0)).cast("long")
     bv = F.coalesce(F.col("_b"), F.lit(0)).cast("long")
     delta = F.abs(sv - bv)
-    status = (F.when(delta > tolerance, F.lit("diverged"))
-              .when(F.col("_p"), F.lit("converged")).otherwise(F.lit("within_tolerance")))
+    status = classify_delta(sv, bv, tolerance, F.col("_p"))
     return merged.select(
         *keys[:1], shift_seconds(keys[0], window_seconds).alias("window_end"), *keys[1:],
         sv.alias("streaming_value"), bv.alias("batch_value"), delta.alias("abs_delta"),

@@ -65,11 +65,21 @@ def busiest_seller(sink_log: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("seller_id").asc()).limit(1).select("seller_id")
 
 
+def lookup_windows(latest: DataFrame, since=None, **keys) -> DataFrame:
+    """Rows of a latest-row read from ``since`` on whose key columns equal the given values exactly."""
+    out = latest
+    if since is not None:
+        out = out.where(F.col("window_start") >= F.lit(since))
+    for col, value in keys.items():
+        out = out.where(F.col(col) == (value if hasattr(value, "alias") else F.lit(value)))
+    return out
+
+
 def lookup_sla_windows(spark: SparkSession, folder: str, since=LOOKUP_SINCE) -> DataFrame:
     """Latest SLA rows of the busiest seller from ``since`` on (filter after the latest pick)."""
     log = read_table(spark, folder, "sla_sink_log")
     seller = busiest_seller(log).select(F.max("seller_id")).scalar()
-    return latest_sla(log).where((F.col("window_start") >= F.lit(since)) & (F.col("seller_id") == seller))
+    return lookup_windows(latest_sla(log), since, seller_id=seller)
 
 
 def first_sla_windows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

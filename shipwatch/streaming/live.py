@@ -334,3 +334,13 @@ def read_view(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     table = VersionedTable(spark, f"{root}/{owner}/views/{name}", VIEW_KEYS[name], BATCH)
     latest = table.read_latest()
     return None if latest is None else latest.select(*VIEW_COLUMNS[name])
+
+
+def dedup_stream(stream: DataFrame, time_col: str = "event_time", delay: str = "5 minutes") -> DataFrame:
+    """Opt-in streaming deduplication by ``event_id`` within the lateness limit.
+
+    Off by default everywhere: the views count copies on purpose.  Uses
+    ``dropDuplicatesWithinWatermark``, which keeps the first copy seen and
+    forgets an id once the watermark passes it; it applies to streams only.
+    """
+    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"])
