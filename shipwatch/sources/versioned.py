@@ -110,3 +110,20 @@ class VersionedTable:
         latest = latest_rows(stored, self.keys, [self.version_col, INSERTED_AT],
                              value_cols + [DELETED])
         return latest.where(~F.col(DELETED)).drop(DELETED)
+
+    def compact_to(self, path: str) -> "VersionedTable":
+        """Write the live latest rows (with their versions) as the first write of a new table at ``path``.
+
+        Reads of the new table return the same rows as reads of this one,
+        from one row per key instead of the whole history.  The old table is
+        left as it is.
+        """
+        stored = self._stored()
+        target = VersionedTable(self.spark, path, self.keys, self.version_col)
+        if stored is None:
+            return target
+        values = [c for c in stored.columns if c not in self.keys
+                  and c not in (self.version_col, INSERTED_AT, WRITE_ID, DELETED)]
+        latest = latest_rows(stored, self.keys, [self.version_col, INSERTED_AT], values + [DELETED])
+        target.write(latest.where(~F.col(DELETED)), write_id="compacted")
+        return target

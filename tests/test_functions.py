@@ -64,3 +64,21 @@ def test_raw_log_scan_reads_only_its_columns(spark, small):
     plan = scan_raw_log(spark, small, "delivery_update")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(is_final), EqualTo(is_final,true)]" in plan
     assert "city" not in orders._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versioned_table_latest_retry_and_compaction(spark):
+    from shipwatch.session import new_work_dir
+    from shipwatch.sources.versioned import VersionedTable
+    keys = ["k"]
+    table = VersionedTable(spark, new_work_dir(spark, "vt"), keys, "v")
+    rows = spark.createDataFrame([("a", 1, 10), ("b", 1, 20), (None, 1, 30)], "k string, v long, x long")
+    assert table.write(rows, write_id="w1") == 3
+    table.write(spark.createDataFrame([("a", 2, 11), ("b", 0, 99)], "k string, v long, x long"), write_id="w2")
+    table.write(spark.createDataFrame([("a", 2, 12)], "k string, v long, x long"), write_id="w3")
+    table.write(spark.createDataFrame([("a", 2, 12)], "k string, v long, x long"), write_id="w3")
+    table.delete(spark.createDataFrame([(None, 5, None)], "k string, v long, x long"), write_id="w4")
+    want = [("a", 12), ("b", 20)]
+    assert sorted((r["k"], r["x"]) for r in table.read_latest().collect()) == want
+    assert table.write(spark.createDataFrame([], "k string, v long, x long"), write_id="w5") == 0
+    compacted = table.compact_to(new_work_dir(spark, "vt_compact"))
+    assert sorted((r["k"], r["x"]) for r in compacted.read_latest().collect()) == want
