@@ -11,7 +11,7 @@ from ..sources import messages
 from ..tables import read_event_tables, read_table
 
 
-def ingest_event_topics(spark: SparkSession, folder: str, files: int = 4) -> DataFrame:
+def ingest_event_topics(spark: SparkSession, folder: str, files: int = 2) -> DataFrame:
     """Stream the topic messages from the earliest offset into typed tables plus a quarantine.
 
     The stored messages are staged as ``files`` files in offset order and

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from shipwatch.operators import settled
