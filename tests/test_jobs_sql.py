@@ -102,7 +102,7 @@ def test_sink_job_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def chained_reference_rows(con) -> list:
+def chained_brute_force_rows(con) -> list:
     """Brute force: one full diff per check time, statuses chained in Python."""
     times = [r[0] for r in con.execute(f"SELECT c FROM {rec_jobs.CHAINED_CHECK_TIMES_SQL} ORDER BY c").fetchall()]
     out, prior = [], set()
@@ -122,7 +122,7 @@ def chained_reference_rows(con) -> list:
 def test_chained_reconciliation_matches_brute_force(spark, folder):
     from .oracle import duck, normalize, spark_rows
     got = spark_rows(rec_jobs.chained_reconciliation(spark, folder))
-    want = normalize(chained_reference_rows(duck(folder)))
+    want = normalize(chained_brute_force_rows(duck(folder)))
     assert len(got) == len(want)
     assert got == want
 
