@@ -33,7 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import window_floor
+from ..functions import floor_div, window_floor
 from ..operators import views
 from ..operators.filters import eligible_orders
 from ..operators.gate import with_gate
@@ -94,20 +94,26 @@ class LiveState:
                .agg(F.max(F.unix_micros(GATE_TIME[topic])).alias("m")).first())
         return None if row is None else row["m"]
 
-    def gate_and_log(self, rows: DataFrame, topic: str, batch_id: int) -> DataFrame:
+    def gate_and_log(self, rows: DataFrame, topic: str, batch_id: int, day_of: str | None = None) -> DataFrame:
         """Gate this batch's rows of ``topic``, append them to the raw log and advance the state.
 
         Returns the batch's rows as logged, with ``accepted`` and ``watermark``.
         The batch's greatest gate time is observed during the log write, so
-        advancing the state costs no extra pass.
+        advancing the state costs no extra pass.  With ``day_of`` the log is
+        also partitioned by the UTC day of that column (``_day``), so later
+        lookups of a few windows read only their days.
         """
         time_col = GATE_TIME[topic]
         prior = self.prior_max(topic, batch_id)
         gated = with_gate(rows, time_col, "produced_at", self.delay_seconds, prior).drop("gate_time")
         obs = Observation(f"gate_{topic}_{batch_id}")
         gated = gated.observe(obs, F.max(F.unix_micros(time_col)).alias("newest"))
+        parts = [BATCH]
+        if day_of is not None:
+            gated = gated.withColumn(DAY, _day(day_of))
+            parts = [DAY, BATCH]
         (gated.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.log_path(topic)))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.log_path(topic)))
         newest = obs.get.get("newest")
         best = max([m for m in (prior, newest) if m is not None], default=None)
         self._max_after[topic] = (batch_id, best)
@@ -116,13 +122,33 @@ class LiveState:
             return gated.limit(0)
         return logged.where(F.col(BATCH) == batch_id)
 
-    def on_time_log(self, topic: str, batch_id: int) -> DataFrame | None:
-        """All on-time rows of ``topic`` up to and including ``batch_id``, with the topic's columns."""
+    def on_time_log(self, topic: str, batch_id: int, days: list[int] | None = None) -> DataFrame | None:
+        """All on-time rows of ``topic`` up to and including ``batch_id``, with the topic's columns.
+
+        ``days`` restricts the read to those ``_day`` partitions of a
+        day-partitioned log (partition pruning).
+        """
         logged = self._read(self.log_path(topic))
         if logged is None:
             return None
         cols = [f.name for f in TOPIC_SCHEMAS[topic].fields]
-        return logged.where((F.col(BATCH) <= batch_id) & F.col("accepted")).select(*cols)
+        cond = (F.col(BATCH) <= batch_id) & F.col("accepted")
+        if days is not None:
+            cond = cond & F.col(DAY).isin(*days)
+        return logged.where(cond).select(*cols)
+
+
+DAY = "_day"
+
+
+def _day(col: str):
+    """UTC day number of a timestamp column (days since the epoch)."""
+    return floor_div(F.unix_micros(col), 86400 * MICROS).cast("int")
+
+
+def _days_of(keys: DataFrame, col: str = "window_start") -> list[int]:
+    """Distinct UTC days of a key column; bounded by the days one micro-batch spans."""
+    return [r[0] for r in keys.select(_day(col).alias("d")).where(F.col("d").isNotNull()).distinct().collect()]
 
 
 def _topic_rows(batch: DataFrame, topic: str) -> DataFrame:
@@ -146,13 +172,13 @@ def _write(table: VersionedTable, df: DataFrame, batch_id: int) -> None:
 
 def update_fulfillment_sla(state: LiveState, batch: DataFrame, batch_id: int) -> None:
     """Recompute the SLA rows of every window key touched by this batch's on-time rows."""
-    new_orders = _new_on_time(state.gate_and_log(_topic_rows(batch, "order_placed"), "order_placed", batch_id),
-                              "order_placed")
+    new_orders = _new_on_time(state.gate_and_log(_topic_rows(batch, "order_placed"), "order_placed", batch_id,
+                                                 day_of="event_time"), "order_placed")
     new_scans = _new_on_time(state.gate_and_log(_topic_rows(batch, "delivery_update"), "delivery_update",
                                                 batch_id), "delivery_update")
-    orders = state.on_time_log("order_placed", batch_id)
+    all_orders = state.on_time_log("order_placed", batch_id)
     scans = state.on_time_log("delivery_update", batch_id)
-    if orders is None:
+    if all_orders is None:
         return
     if scans is None:
         scans = new_scans.limit(0)
@@ -162,27 +188,32 @@ def update_fulfillment_sla(state: LiveState, batch: DataFrame, batch_id: int) ->
                    .unionByName(new_scans.where(F.col("is_final") & (F.col("status") == "delivered"))
                                 .select("order_id"))
                    .where(F.col("order_id").isNotNull()).distinct())
-    eligible = eligible_orders(orders).where(F.col("event_time").isNotNull())
+    eligible = eligible_orders(all_orders).where(F.col("event_time").isNotNull())
     touched_keys = (eligible.join(touched_ids, "order_id", "left_semi").select(*key_cols)
                     .unionByName(eligible_orders(new_orders).where(F.col("event_time").isNotNull())
-                                 .select(*key_cols)))
-    affected = _null_safe_semi(eligible.withColumn("window_start", window_floor("event_time", 300)),
-                               touched_keys, SLA_KEY).drop("window_start")
-    rows = views.fulfillment_sla(affected, scans)
-    _write(state.view("fulfillment_sla", SLA_KEY), rows, batch_id)
+                                 .select(*key_cols))).distinct().persist()
+    try:
+        days = _days_of(touched_keys)
+        in_days = eligible_orders(state.on_time_log("order_placed", batch_id, days)).where(
+            F.col("event_time").isNotNull())
+        affected = _null_safe_semi(in_days.withColumn("window_start", window_floor("event_time", 300)),
+                                   touched_keys, SLA_KEY).drop("window_start")
+        _write(state.view("fulfillment_sla", SLA_KEY), views.fulfillment_sla(affected, scans), batch_id)
+    finally:
+        touched_keys.unpersist()
 
 
 def update_seller_health(state: LiveState, batch: DataFrame, batch_id: int) -> None:
     """Recompute touched hourly health rows, then the alerts of the touched seller-hours."""
     new_rows = _new_on_time(state.gate_and_log(_topic_rows(batch, "seller_activity"), "seller_activity",
-                                               batch_id), "seller_activity")
-    log = state.on_time_log("seller_activity", batch_id)
+                                               batch_id, day_of="event_time"), "seller_activity")
+    touched = (new_rows.where(F.col("event_time").isNotNull())
+               .select(window_floor("event_time", 3600).alias("window_start"), "seller_id", "state_code"))
+    log = state.on_time_log("seller_activity", batch_id, _days_of(touched))
     if log is None:
         return
     keyed = log.where(F.col("event_time").isNotNull()).withColumn("window_start",
                                                                    window_floor("event_time", 3600))
-    touched = (new_rows.where(F.col("event_time").isNotNull())
-               .select(window_floor("event_time", 3600).alias("window_start"), "seller_id", "state_code"))
     affected = _null_safe_semi(keyed, touched, SELLER_HEALTH_KEY).drop("window_start")
     health_table = state.view("seller_health", SELLER_HEALTH_KEY)
     _write(health_table, views.seller_health(affected), batch_id)
@@ -248,14 +279,14 @@ def update_late_shipments(state: LiveState, batch: DataFrame, batch_id: int) ->
 def update_delivery_zones(state: LiveState, batch: DataFrame, batch_id: int) -> None:
     """Recompute the zone rows touched by this batch's on-time final scans."""
     new_scans = _new_on_time(state.gate_and_log(_topic_rows(batch, "delivery_update"), "delivery_update",
-                                                batch_id), "delivery_update")
-    log = state.on_time_log("delivery_update", batch_id)
+                                                batch_id, day_of="scanned_at"), "delivery_update")
+    touched = (new_scans.where(F.col("is_final") & F.col("scanned_at").isNotNull())
+               .select(window_floor("scanned_at", 300).alias("window_start"), "delivery_zone"))
+    log = state.on_time_log("delivery_update", batch_id, _days_of(touched))
     if log is None:
         return
     finals = log.where(F.col("is_final") & F.col("scanned_at").isNotNull()).withColumn(
         "window_start", window_floor("scanned_at", 300))
-    touched = (new_scans.where(F.col("is_final") & F.col("scanned_at").isNotNull())
-               .select(window_floor("scanned_at", 300).alias("window_start"), "delivery_zone"))
     affected = _null_safe_semi(finals, touched, ZONE_KEY).drop("window_start")
     _write(state.view("delivery_zone_status", ZONE_KEY), views.delivery_zone_status(affected), batch_id)
 
