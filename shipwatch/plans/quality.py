@@ -13,7 +13,20 @@ from ..tables import read_event_tables, read_table
 
 
 def _violations(spark, folder, topic) -> DataFrame:
-    return quality.contract_violations(read_table(spark, folder, topic), topic)
+    """Rule violations of one topic; the violating rows go to a quarantine table as well."""
+    df = read_table(spark, folder, topic)
+    violations = quality.contract_violations(df, topic)
+    quarantine_rows(df, violations, new_work_dir(spark, f"quarantine_{topic}"))
+    return violations
+
+
+def quarantine_rows(df: DataFrame, violations: DataFrame, out_dir: str) -> None:
+    """Write every row that breaks a rule, once per row, with the sorted list of its rules."""
+    rules = (violations.groupBy("event_id", "produced_at")
+             .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
+    key = [df["event_id"].eqNullSafe(rules["event_id"]), df["produced_at"].eqNullSafe(rules["produced_at"])]
+    (df.join(rules, key, "inner").drop(rules["event_id"]).drop(rules["produced_at"])
+     .write.mode("errorifexists").parquet(out_dir))
 
 
 def order_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,15 +45,6 @@ def activity_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     return _violations(spark, folder, "seller_activity")
 
 
-def quarantine_violations(spark: SparkSession, folder: str, out_dir: str) -> None:
-    """Write every event row that breaks a rule, with its rules, to ``out_dir/<topic>``."""
-    for topic, df in read_event_tables(spark, folder).items():
-        bad = quality.contract_violations(df, topic).groupBy("event_id", "produced_at").agg(
-            F.sort_array(F.collect_set("rule")).alias("rules"))
-        (df.join(bad, ["event_id", "produced_at"], "inner")
-         .write.mode("errorifexists").parquet(f"{out_dir}/{topic}"))
-
-
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     t = read_event_tables(spark, folder)
     return quality.integrity_violations(t["order_placed"], t["shipment_created"], t["delivery_update"])
@@ -82,12 +86,20 @@ def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermark_gate(spark: SparkSession, folder: str, delay_seconds: int = 300) -> DataFrame:
-    """Every event row marked on time or too late under the lateness limit, per topic."""
+    """Every event row marked on time or too late under the lateness limit, per topic.
+
+    The gated rows are written once per topic, split by ``accepted`` (too-late
+    rows keep their watermark, so they can be set aside or replayed); the
+    result is read back from that write.
+    """
+    out_dir = new_work_dir(spark, "gate")
     out = None
     for name in EVENT_TABLES:
         gated = with_gate(read_table(spark, folder, name), GATE_TIME[name], "produced_at", delay_seconds)
-        part = gated.select(F.lit(name).alias("table_name"), "event_id", "produced_at", "gate_time",
-                            "watermark", "accepted")
+        gated.write.mode("errorifexists").partitionBy("accepted").parquet(f"{out_dir}/{name}")
+        part = spark.read.parquet(f"{out_dir}/{name}").select(
+            F.lit(name).alias("table_name"), "event_id", "produced_at", "gate_time", "watermark",
+            F.col("accepted").cast("boolean").alias("accepted"))
         out = part if out is None else out.unionByName(part)
     return out
 
