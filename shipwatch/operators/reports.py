@@ -324,3 +324,29 @@ def low_score_streaks(health: DataFrame, threshold: float = 3.5, step_seconds: i
     return runs.where(F.col("windows") >= min_windows).select(
         "seller_id", "state_code", "streak_start", "streak_end", F.col("windows").cast("long"), "lowest_score",
         "mean_score")
+
+
+def zone_blackout_impact(deliveries: DataFrame, prefix: str = "450", duration_seconds: int = 7200) -> DataFrame:
+    """Delivery-zone windows whose outcome counts change under a zone blackout.
+
+    Compares ``delivery_zone_status`` of the scans as stored with the same
+    view after :func:`faults.blackout_zone`; one row per (window, zone) whose
+    finalized or delivered count differs, with both sides (0 when absent).
+    Written as a union and one aggregation on the key, so zones with null
+    names match and nothing is joined row by row.
+    """
+    from .faults import blackout_zone
+    from .views import delivery_zone_status
+    before = delivery_zone_status(deliveries)
+    after = delivery_zone_status(blackout_zone(deliveries, prefix, duration_seconds))
+    zero = F.lit(0).cast("long")
+    sides = (before.select("window_start", "delivery_zone", F.col("deliveries_finalized_count").alias("fb"),
+                           F.col("delivered_count").alias("db"), zero.alias("fa"), zero.alias("da"))
+             .unionByName(after.select("window_start", "delivery_zone", zero.alias("fb"), zero.alias("db"),
+                                       F.col("deliveries_finalized_count").alias("fa"),
+                                       F.col("delivered_count").alias("da"))))
+    merged = sides.groupBy("window_start", "delivery_zone").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("fb", "db", "fa", "da")])
+    return merged.where((F.col("fb") != F.col("fa")) | (F.col("db") != F.col("da"))).select(
+        "window_start", "delivery_zone", F.col("fb").alias("finalized_before"), F.col("fa").alias("finalized_after"),
+        F.col("db").alias("delivered_before"), F.col("da").alias("delivered_after"))

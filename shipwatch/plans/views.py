@@ -9,6 +9,7 @@ from ..schemas import ORDER_PLACED, SHIPMENT_CREATED, SLA_KEY
 from ..session import new_work_dir
 from ..sources.versioned import VersionedTable
 from ..tables import read_table
+from .faults import ZONE_BLACKOUT_SQL
 
 
 def fulfillment_sla(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +251,27 @@ SELECT seller_id, state_code, min(window_start) AS streak_start, max(window_end)
        count(*) AS windows, min(avg_review_score) AS lowest_score, avg(avg_review_score) AS mean_score
 FROM i GROUP BY seller_id, state_code, island HAVING count(*) >= 2
 """
+
+
+def zone_blackout_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone windows whose outcome counts change when zones starting '450' black out for two hours."""
+    return reports.zone_blackout_impact(read_table(spark, folder, "delivery_update"))
+
+
+def _blackout_impact_sql() -> str:
+    before = views.delivery_zone_status_sql()
+    after = views.delivery_zone_status_sql(f"({ZONE_BLACKOUT_SQL})")
+    return f"""
+WITH b AS ({before}), a AS ({after}),
+j AS (
+  SELECT coalesce(b.window_start, a.window_start) AS window_start,
+         coalesce(b.delivery_zone, a.delivery_zone) AS delivery_zone,
+         coalesce(b.deliveries_finalized_count, 0) AS finalized_before,
+         coalesce(a.deliveries_finalized_count, 0) AS finalized_after,
+         coalesce(b.delivered_count, 0) AS delivered_before, coalesce(a.delivered_count, 0) AS delivered_after
+  FROM b FULL OUTER JOIN a ON b.window_start = a.window_start AND b.delivery_zone IS NOT DISTINCT FROM a.delivery_zone)
+SELECT * FROM j WHERE finalized_before <> finalized_after OR delivered_before <> delivered_after
+"""
+
+
+ZONE_BLACKOUT_IMPACT_SQL = _blackout_impact_sql()
