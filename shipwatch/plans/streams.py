@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import settled
+from ..operators import views
 from ..schemas import EVENT_TABLES
 from ..session import new_work_dir
 from ..sources.replay import stage_replay
@@ -33,13 +33,13 @@ def stage(spark: SparkSession, folder: str, topics, chunk_seconds: int = REPLAY_
 def _empty_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
     t = {k: v.limit(0) for k, v in read_event_tables(spark, folder).items()}
     empty = {
-        "fulfillment_sla": lambda: settled.views.fulfillment_sla(t["order_placed"], t["delivery_update"]),
-        "seller_health": lambda: settled.views.seller_health(t["seller_activity"]),
-        "seller_health_alerts": lambda: settled.views.seller_health_alerts(
-            settled.views.seller_health(t["seller_activity"])),
-        "late_shipment_alert": lambda: settled.views.late_shipment_alerts(t["order_placed"],
+        "fulfillment_sla": lambda: views.fulfillment_sla(t["order_placed"], t["delivery_update"]),
+        "seller_health": lambda: views.seller_health(t["seller_activity"]),
+        "seller_health_alerts": lambda: views.seller_health_alerts(
+            views.seller_health(t["seller_activity"])),
+        "late_shipment_alert": lambda: views.late_shipment_alerts(t["order_placed"],
                                                                           t["shipment_created"]),
-        "delivery_zone_status": lambda: settled.views.delivery_zone_status(t["delivery_update"]),
+        "delivery_zone_status": lambda: views.delivery_zone_status(t["delivery_update"]),
     }[name]()
     return empty.select(*VIEW_COLUMNS[name])
 
