@@ -12,6 +12,7 @@ holds); the read drops a key whose latest row is such a marker.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -85,7 +86,7 @@ class VersionedTable:
         write_id = write_id or f"w{int(time.time() * 1_000_000):020d}"
         if DELETED not in df.columns:
             df = df.withColumn(DELETED, F.lit(False))
-        obs = Observation(f"rows_{write_id}")
+        obs = Observation(f"rows_{write_id}_{uuid.uuid4().hex[:12]}")
         out = df.withColumn(WRITE_ID, F.lit(write_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(WRITE_ID).parquet(self.path))

@@ -28,6 +28,7 @@ batch id, so a restart neither loses nor double counts.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,7 +107,7 @@ class LiveState:
         time_col = GATE_TIME[topic]
         prior = self.prior_max(topic, batch_id)
         gated = with_gate(rows, time_col, "produced_at", self.delay_seconds, prior).drop("gate_time")
-        obs = Observation(f"gate_{topic}_{batch_id}")
+        obs = Observation(f"gate_{topic}_{batch_id}_{uuid.uuid4().hex[:12]}")
         gated = gated.observe(obs, F.max(F.unix_micros(time_col)).alias("newest"))
         parts = [BATCH]
         if day_of is not None:
