@@ -74,3 +74,31 @@ def test_late_fault_rate_and_bounds(spark, medium):
     lo, hi = shift.agg(F.min("d"), F.max("d")).first()
     assert 1_000_000 <= lo and hi <= 300_000_000
     assert moved.where(F.col("fault_type") != "late_arrival").count() == 0
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_reconcile_matches_python_diff(spark, seed):
+    from shipwatch.operators import reconcile
+    rng = random.Random(seed)
+    sellers, cats = ["s1", "s2", None], ["c1", None]
+
+    def side(n):
+        keys = {(T0 + dt.timedelta(minutes=5 * rng.randint(0, 3)), rng.choice(sellers), rng.choice(cats),
+                 rng.choice(["SP", None])) for _ in range(n)}
+        return {k: rng.randint(0, 3) for k in keys}
+
+    stream, batch, prior = side(12), side(12), side(5)
+    schema = "window_start timestamp, seller_id string, product_category string, state_code string, " \
+             "within_sla_count long"
+    def to_df(d):
+        return spark.createDataFrame([(*k, v) for k, v in d.items()], schema)
+    got = {(r["window_start"].replace(tzinfo=dt.timezone.utc), r["seller_id"], r["product_category"],
+            r["state_code"]): (r["streaming_value"], r["batch_value"], r["status"])
+           for r in reconcile.reconcile(to_df(stream), to_df(batch), prior=to_df(prior).drop(
+               "within_sla_count")).collect()}
+    want = {}
+    for k in set(stream) | set(batch):
+        s, b = stream.get(k, 0), batch.get(k, 0)
+        status = "diverged" if s != b else ("converged" if k in prior else "within_tolerance")
+        want[k] = (s, b, status)
+    assert got == want
