@@ -1,9 +1,9 @@
 """Live-view jobs: replay the event tables as streams and keep the views current.
 
-Each job stages the tables it reads as an arrival-ordered replay under a
-fresh folder, runs the live view(s) until the input is drained
-(``availableNow``), and returns the view's result table.  Running the same
-view again with the same folder resumes from its checkpoint.
+Each job replays the tables it reads, chunk by chunk in arrival order, into
+a fresh folder, drains the live view(s) after every chunk (``availableNow``)
+and returns the view's result table.  Running a view again over the same
+folder resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -12,24 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import views
-from ..schemas import EVENT_TABLES
 from ..session import new_work_dir
-from ..sources.replay import stage_replay
-from ..streaming.live import LIVE_VIEWS, VIEW_COLUMNS, read_view, run_views
+from ..streaming.live import LIVE_VIEWS, VIEW_COLUMNS, read_view, replay_views
 from ..tables import read_event_tables, read_table
 
 REPLAY_CHUNK_SECONDS = 7 * 86400
 
 
-def stage(spark: SparkSession, folder: str, topics, chunk_seconds: int = REPLAY_CHUNK_SECONDS,
-          name: str = "live") -> tuple[str, str]:
-    """Stage ``topics`` of ``folder`` as a replay; returns (job root, staged input folder)."""
-    root = new_work_dir(spark, name)
-    staged = f"{root}/input"
-    stage_replay({t: read_table(spark, folder, t) for t in topics}, staged, chunk_seconds)
-    return root, staged
-
-
 def _empty_view(spark: SparkSession, folder: str, name: str) -> DataFrame:
     t = {k: v.limit(0) for k, v in read_event_tables(spark, folder).items()}
     empty = {
@@ -48,8 +37,9 @@ def live_view(spark: SparkSession, folder: str, name: str, delay_seconds: int =
               chunk_seconds: int = REPLAY_CHUNK_SECONDS) -> DataFrame:
     """Replay the view's topics, run it to the end of the input and return its result."""
     owner = "seller_health" if name == "seller_health_alerts" else name
-    root, staged = stage(spark, folder, LIVE_VIEWS[owner][0], chunk_seconds)
-    run_views(spark, staged, root, [owner], delay_seconds)
+    root = new_work_dir(spark, "live")
+    replay_views(spark, {t: read_table(spark, folder, t) for t in LIVE_VIEWS[owner][0]}, root, [owner],
+                 delay_seconds, chunk_seconds)
     out = read_view(spark, root, name)
     return out if out is not None else _empty_view(spark, folder, name)
 
@@ -80,9 +70,9 @@ ALL_VIEWS = ["fulfillment_sla", "seller_health", "seller_health_alerts", "late_s
 
 def run_all_views(spark: SparkSession, folder: str, delay_seconds: int = 300,
                   chunk_seconds: int = REPLAY_CHUNK_SECONDS, name: str = "live") -> str:
-    """Stage all four topics once and run every live view over them; returns the job root."""
-    root, staged = stage(spark, folder, EVENT_TABLES, chunk_seconds, name)
-    run_views(spark, staged, root, list(LIVE_VIEWS), delay_seconds)
+    """Replay all four topics once through every live view; returns the job root."""
+    root = new_work_dir(spark, name)
+    replay_views(spark, read_event_tables(spark, folder), root, list(LIVE_VIEWS), delay_seconds, chunk_seconds)
     return root
 
 

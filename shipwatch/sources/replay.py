@@ -1,14 +1,14 @@
 """Replaying stored event tables as arrival-ordered streams.
 
-A topic's rows arrive in ``produced_at`` order.  To replay a stored table
-through Structured Streaming, its rows are written in consecutive
-``produced_at`` chunks, one file per chunk, chunk after chunk, so the file
-source (oldest file first, ``maxFilesPerTrigger=1``) delivers them in
-arrival order.  Rows with equal ``produced_at`` always share a chunk, and
-rows without ``produced_at`` arrive last, in a chunk of their own.
-
-Chunk size bounds the size of one micro-batch; pick it so that one chunk
-fits comfortably in a task (an hour or less for large logs).
+A topic's rows arrive in ``produced_at`` order.  A replay cuts the stored
+tables into consecutive ``produced_at`` chunks (rows with equal
+``produced_at`` always share a chunk; rows without one arrive last, in a
+chunk of their own).  :func:`stage_chunk` writes one chunk of every table
+into the stream's input folders, in parallel and with as many files as the
+data needs; the caller drains the streaming queries (``availableNow``)
+before staging the next chunk, so arrival order never depends on file
+modification times.  :func:`stage_replay` stages several chunks at once for
+sources that should see them together.
 """
 
 from __future__ import annotations
@@ -30,22 +30,43 @@ def arrival_chunk(chunk_seconds: int):
                       F.lit(_NO_ARRIVAL)).cast("long")
 
 
-def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int = 86400) -> list[int]:
-    """Write each table as arrival-ordered chunk files under ``out_dir/<name>``.
-
-    Returns the chunk indexes in order.  The chunk list has one entry per
-    chunk of arrival time, so its size is bounded by the time span, not by
-    the data.
-    """
-    chunked = {name: df.withColumn("_chunk", arrival_chunk(chunk_seconds)).persist()
-               for name, df in tables.items()}
+def chunk_ids(chunked: dict[str, DataFrame]) -> list[int]:
+    """Sorted chunk indexes present in any table (one per chunk of arrival time, bounded by the span)."""
     present = None
     for df in chunked.values():
         ids = df.select("_chunk").distinct()
         present = ids if present is None else present.union(ids)
-    chunks = sorted(r[0] for r in present.distinct().collect())
+    return sorted(r[0] for r in present.distinct().collect())
+
+
+def with_chunks(tables: dict[str, DataFrame], chunk_seconds: int) -> dict[str, DataFrame]:
+    """The tables with their arrival chunk index (``_chunk``), cached for repeated chunk reads."""
+    return {name: df.withColumn("_chunk", arrival_chunk(chunk_seconds)).persist() for name, df in tables.items()}
+
+
+def stage_chunk(chunked: dict[str, DataFrame], out_dir: str, chunk: int) -> None:
+    """Append one arrival chunk of every table to ``out_dir/<name>`` (parallel writes)."""
     for name, df in chunked.items():
-        df.drop("_chunk").limit(0).write.mode("append").parquet(f"{out_dir}/{name}")
+        df.where(F.col("_chunk") == chunk).drop("_chunk").write.mode("append").parquet(f"{out_dir}/{name}")
+
+
+def stage_empty(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Create each input folder with the table's schema so a stream can start before any chunk."""
+    for name, df in tables.items():
+        df.limit(0).write.mode("append").parquet(f"{out_dir}/{name}")
+
+
+def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int = 86400) -> list[int]:
+    """Write each table as arrival-ordered chunk files under ``out_dir/<name>``, all chunks at once.
+
+    With ``max_files=1`` on :func:`replay_stream` and one file per chunk the
+    file source takes one chunk per micro-batch (oldest file first); without
+    it, a drain sees everything staged so far in one batch.  Returns the
+    chunk indexes in order.
+    """
+    chunked = with_chunks(tables, chunk_seconds)
+    chunks = chunk_ids(chunked)
+    stage_empty(tables, out_dir)
     for k in chunks:
         for name, df in chunked.items():
             part = df.where(F.col("_chunk") == k).drop("_chunk")
@@ -55,10 +76,13 @@ def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int
     return chunks
 
 
-def replay_stream(spark: SparkSession, staged_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """A streaming DataFrame over one staged table, one chunk per micro-batch, tagged with its topic."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(f"{staged_dir}/{name}").withColumn(TOPIC_COL, F.lit(name)))
+def replay_stream(spark: SparkSession, staged_dir: str, name: str, schema: T.StructType,
+                  max_files: int | None = None) -> DataFrame:
+    """A streaming DataFrame over one staged table, tagged with its topic."""
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{staged_dir}/{name}").withColumn(TOPIC_COL, F.lit(name))
 
 
 def union_streams(streams: list[DataFrame]) -> DataFrame:

@@ -40,7 +40,8 @@ from ..operators.filters import eligible_orders
 from ..operators.gate import with_gate
 from ..schemas import (GATE_TIME, LATE_SHIPMENT_KEY, SELLER_HEALTH_KEY, SLA_KEY, TOPIC_SCHEMAS,
                        ZONE_KEY)
-from ..sources.replay import TOPIC_COL, replay_stream, union_streams
+from ..sources.replay import (TOPIC_COL, chunk_ids, replay_stream, stage_chunk, stage_empty, union_streams,
+                              with_chunks)
 from ..sources.versioned import VersionedTable, latest_rows
 
 MICROS = 1_000_000
@@ -342,6 +343,27 @@ def run_views(spark: SparkSession, staged_dir: str, root: str, names=tuple(LIVE_
             raise q.exception()
 
 
+def replay_views(spark: SparkSession, tables: dict[str, DataFrame], root: str, names=tuple(LIVE_VIEWS),
+                 delay_seconds: int = 300, chunk_seconds: int = 86400) -> None:
+    """Replay stored topic tables through the live views, one arrival chunk at a time.
+
+    Each chunk is appended to the input folders (parallel writes, any number
+    of files) and the views are drained with ``availableNow`` before the next
+    chunk is staged, so every chunk is one micro-batch in arrival order and
+    every chunk boundary is a stop and restart from the checkpoint.
+    """
+    staged = f"{root}/input"
+    chunked = with_chunks(tables, chunk_seconds)
+    try:
+        stage_empty(tables, staged)
+        for k in chunk_ids(chunked):
+            stage_chunk(chunked, staged, k)
+            run_views(spark, staged, root, names, delay_seconds)
+    finally:
+        for df in chunked.values():
+            df.unpersist()
+
+
 VIEW_COLUMNS = {
     "fulfillment_sla": ["window_start", "window_end", "seller_id", "product_category", "state_code",
                         "orders_placed_count", "delivered_count", "within_sla_count", "breached_sla_count",
