@@ -37,14 +37,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  When it is unset (a
-    local run or a test), a fresh local folder is created and registered so
-    that checkpoints and work tables still have a home.
+    On a cluster this must be set to shared storage, and an unset value is
+    an error.  In a local session (``local[...]`` master) an unset value is
+    replaced by a fresh local folder, registered so that checkpoints and work
+    tables still have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="shipwatch-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
