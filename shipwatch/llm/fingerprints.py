@@ -9,6 +9,8 @@ Jaccard similarity: shared word counts over joint word counts.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,24 +20,35 @@ from .words import mix, rows_of, slices, words
 
 SAMPLES = 64
 TERM_BITS = np.uint64(44)
-# Values looked up at a time, which bounds the working memory.
-BLOCK = 40_000
+# Terms whose random numbers are made at a time, so that the working arrays stay in the CPU's cache.
+BLOCK = 1024
+
 
+@cache
+def _gamma_quantiles() -> np.ndarray:
+    """2**16 quantiles of the gamma distribution with shape 2 and scale 1."""
+    values = np.geomspace(1e-4, 40, 200_000)
+    return np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), -np.expm1(-values) - values * np.exp(-values), values).astype(
+        np.float32)
 
-def _uniform(bits: np.ndarray, shift: int) -> np.ndarray:
-    """21 of the bits as a number above 0 and below 1."""
-    return ((bits >> np.uint64(shift) & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-21)
 
+def _sample_values(terms: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each term and sample: the step r, the log of the value that a weight of one gets, and the shift.
 
-def _sample_values(terms: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each term and sample, the step r and the log of the value that a weight of one gets."""
-    seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    first = mix(terms[:, None] ^ seeds)
-    step = -np.log(_uniform(first, 0) * _uniform(first, 21))
-    shift = _uniform(first, 42)
-    second = mix(first)
-    scale = -np.log(_uniform(second, 0) * _uniform(second, 21))
-    return step, np.log(scale) + step * (shift - 1), shift
+    A multiplication of the term's hash by an odd number per sample gives 48
+    random bits: 16 each for the two gamma-distributed numbers and the shift.
+    """
+    seeds = mix(np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    gamma = _gamma_quantiles()
+    log_gamma, low = np.log(gamma), np.uint64(0xFFFF)
+    step, value, shift = (np.empty((len(terms), samples), np.float32) for _ in range(3))
+    for begin in range(0, len(terms), BLOCK):
+        here = slice(begin, begin + BLOCK)
+        bits = mix(terms[here])[:, None] * seeds
+        step[here] = gamma.take((bits >> np.uint64(32) & low).view(np.int64))
+        shift[here] = (bits >> np.uint64(16) & low) * np.float32(2.0**-16)
+        value[here] = log_gamma.take((bits >> np.uint64(48)).view(np.int64)) + step[here] * (shift[here] - 1)
+    return step, value, shift
 
 
 def signatures(part: pa.Array, samples: int) -> np.ndarray:
@@ -52,18 +65,19 @@ def signatures(part: pa.Array, samples: int) -> np.ndarray:
     terms = terms[np.r_[True, terms[1:] != terms[:-1]]] if len(terms) else terms
     at = np.searchsorted(terms, hashes)
     step, value, shift = _sample_values(terms, samples)
-    out = np.full((len(part), samples), np.inf, np.float32)
-    for begin in range(0, len(text), BLOCK):
-        end = min(begin + BLOCK, len(text))
-        rows = value[at[begin:end]]
-        often = np.flatnonzero(weights[begin:end] > 1)
-        which = at[begin:end][often]
-        rows[often] -= step[which] * np.floor(
-            np.log(weights[begin:end][often]).astype(np.float32)[:, None] / step[which] + shift[which])
-        starts = np.flatnonzero(np.r_[True, text[begin + 1:end] != text[begin:end - 1]])
-        least = np.minimum.reduceat(rows, starts)
-        out[text[begin:end][starts]] = np.minimum(out[text[begin:end][starts]], least)
-    return np.where(np.isinf(out), np.uint32(0), out.view(np.uint32))
+    logs = np.log(weights).astype(np.float32)
+    out = np.zeros((len(part), samples), np.float32)
+    edges = np.searchsorted(text, np.arange(len(part) + 1))
+    for row in np.flatnonzero(np.diff(edges)):
+        mine = slice(edges[row], edges[row + 1])
+        rows = value[at[mine]]
+        often = np.flatnonzero(weights[mine] > 1)
+        if len(often):
+            which = at[mine][often]
+            steps = step[which]
+            rows[often] -= steps * np.floor(logs[mine][often, None] / steps + shift[which])
+        out[row] = rows.min(0)
+    return out.view(np.uint32)
 
 
 def fingerprint(text: str | Column, samples: int = SAMPLES) -> Column:
