@@ -18,9 +18,9 @@ from shipwatch.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label every document with its language; drop texts without letters or without a main language."""
     model = language_id.fit_languages(docs)
-    found = docs.withColumn("found_language", language_id.identify_language("text", model))
-    kept = found.where((F.col("found_language.lang") != language_id.UNDETERMINED) & (F.col("found_language.score") >= 0.5))
-    return kept.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"), language_id.identify_language("text", model).alias("found"))
+    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= 0.5))
+    return kept.select(F.col("document").withField("lang", F.col("found.lang")).alias("document")).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

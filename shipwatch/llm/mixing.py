@@ -136,12 +136,14 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     one row; rows that share it each follow every plan made for it.
     """
     plan = plan_mix(documents, **options).where("taken > 0").select(
-        F.col("doc_id").alias("mix_id"), F.struct("size", "taken", "positions").alias("mix_plan"))
-    left = F.col("mix_plan.taken") - F.col("mix_pass") * F.col("mix_plan.size")
+        F.col("doc_id").alias("mix_id"), F.struct("size", "taken", "positions").alias("plan"))
+    text = F.col("document.text")
+    left = F.col("plan.taken") - F.col("pass") * F.col("plan.size")
     first_words = F.array_join(F.slice(F.regexp_extract_all(
-        "text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.greatest(left, F.lit(1)).cast("int")), "")
-    columns = documents.columns
-    mixed = (documents.join(plan, F.col("doc_id") == F.col("mix_id"))
-             .select("*", F.posexplode("mix_plan.positions").alias("mix_pass", "mix_position"))
-             .withColumn("text", F.when(left < F.col("mix_plan.size"), first_words).otherwise(F.col("text"))))
-    return mixed.orderBy("mix_position", "mix_id").select(*columns)
+        text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.greatest(left, F.lit(1)).cast("int")), "")
+    cut = F.when(left < F.col("plan.size"), first_words).otherwise(text)
+    return (documents.select(F.struct(*documents.columns).alias("document"))  # one column, so no name can clash
+            .join(plan, F.col("document.doc_id") == F.col("mix_id"))
+            .select("document", "mix_id", "plan", F.posexplode("plan.positions").alias("pass", "position"))
+            .withColumn("document", F.col("document").withField("text", cut))
+            .orderBy("position", "mix_id").select("document.*"))

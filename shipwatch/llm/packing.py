@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -35,7 +36,7 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KEPT_CHUNKS:
             self.clear()
-        ids = self[chunk] = np.array(self.encoding.encode_ordinary(" " + chunk), np.uint32).tobytes()
+        ids = self[chunk] = array("I", self.encoding.encode_ordinary(" " + chunk)).tobytes()
         return ids
 
 
