@@ -49,7 +49,7 @@ class Blocks:
         starts, stops = edges[:-1], edges[1:]
         real = whole[starts]
         self.starts, self.stops = starts[real], stops[real]
-        self.anchors = anchor[self.starts]
+        self.anchors = mix(anchor[self.starts])  # smallest hashes lie close together
         self.rows = rows_of(found.first)[self.starts]
         self.first = found.first[self.rows]
         self.window = window
@@ -106,10 +106,12 @@ def copied_spans(documents: DataFrame, window: int = 50) -> DataFrame:
               .where("low < high").select("anchor").checkpoint())
     blocks = _blocks(documents, window, sketch_keys(shared)).checkpoint()
     first = blocks.groupBy("block").agg(F.min("doc_id").alias("first_id"), F.min("anchor").alias("anchor")).checkpoint()
-    placed = blocks.join(first.select("block", "first_id"), "block")
-    whole = placed.where("doc_id > first_id").select("doc_id", "start", (F.col("start") + F.size("windows") + window - 1).alias("end"))
+    known = first.select("block", "first_id")
+    whole = (blocks.select("block", "doc_id", "start", (F.col("start") + F.size("windows") + window - 1).alias("end"))
+             .join(known, "block").where("doc_id > first_id").select("doc_id", "start", "end"))
     mixed = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    single = (placed.where("doc_id = first_id").join(mixed, "anchor", "left_semi")
+    unsure = first.join(mixed, "anchor", "left_semi").select("block", F.col("first_id").alias("doc_id"))
+    single = (blocks.join(unsure, ["block", "doc_id"], "left_semi")
               .select("doc_id", "start", F.posexplode("windows").alias("at", "hash")))
     earliest = (single.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                 .where("low < high").select("hash", "low"))
