@@ -185,16 +185,22 @@ def test_fingerprints_estimate_jaccard(documents, texts, empty):
     assert empty.select(fingerprints.fingerprint("text")).collect() == []
 
 
-def test_repeated_lines(documents, texts, empty):
-    earlier, wanted = [], {}
+def earliest_similar_lines(texts) -> dict[tuple[int, int], tuple[int, int]]:
+    """Brute force: the first earlier line with at least four fifths of the words in common, for each line that has one."""
+    earlier, found = [], {}
     for doc_id, text in sorted(texts.items()):
         for number, line in enumerate((text or "").encode().split(b"\n")):
             mine = set(line.split())
             if mine:
-                same = [place for place, other in earlier if len(mine & other) >= 0.8 * len(mine | other)]
+                same = next((place for place, other in earlier if len(mine & other) >= 0.8 * len(mine | other)), None)
                 if same:
-                    wanted[doc_id, number] = same[0]
+                    found[doc_id, number] = same
                 earlier.append(((doc_id, number), mine))
+    return found
+
+
+def test_repeated_lines(documents, texts, empty):
+    wanted = earliest_similar_lines(texts)
     repeated = lines.repeated_lines(documents)
     assert {(r[0], r[1]): (r[2], r[3]) for r in repeated.collect()} == wanted
     kept = {r["doc_id"]: r["text"] for r in lines.remove_lines(documents, repeated).collect()}
@@ -203,6 +209,20 @@ def test_repeated_lines(documents, texts, empty):
     assert lines.repeated_lines(empty).collect() == []
 
 
+def test_repeated_lines_in_a_crowd_of_near_copies(spark):
+    draw, base = random.Random(9), prose(70, 24)
+    texts = {}
+    for i in range(400):  # up to four changed words, so two copies may or may not be similar
+        line = list(base)
+        for at in draw.sample(range(24), draw.randrange(5)):
+            line[at] = f"new{draw.randrange(3000)}"
+        texts[i] = " ".join(line) + "\n" + " ".join(prose(1000 + i % 390, 9))
+    found = lines.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4))
+    wanted = earliest_similar_lines(texts)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == wanted
+    assert len(wanted) > 200 and len(set(wanted.values())) > 10
+
+
 def test_copied_passages(documents, texts, empty):
     seen, wanted = {}, {}
     for doc_id, text in sorted(texts.items()):
