@@ -40,7 +40,8 @@ def chained_reconciliation(orders: DataFrame, deliveries: DataFrame, delay_secon
                         deliveries.select(F.max("produced_at")).scalar())
     last_day = ceil_div(F.unix_micros(last_p), DAY_US)
 
-    o = (with_gate(eligible_orders(orders), "event_time", "produced_at", delay_seconds)
+    # Every order moves the watermark, also those that the view then leaves out.
+    o = (eligible_orders(with_gate(orders, "event_time", "produced_at", delay_seconds))
          .where(F.col("event_time").isNotNull() & F.col("produced_at").isNotNull())
          .select(window_floor("event_time", window_seconds).alias("window_start"), "seller_id",
                  "product_category", "state_code", "order_id", "sla_deadline_at",

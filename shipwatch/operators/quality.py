@@ -74,16 +74,19 @@ def _topic_rules(topic: str) -> list[tuple[str, Column]]:
     raise ValueError(f"unknown topic {topic!r}")
 
 
+def broken_rules(topic: str) -> Column:
+    """Names of the rules that a row of ``topic`` breaks, as an array."""
+    rules = _envelope_rules(topic) + _topic_rules(topic)
+    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
+
+
 def contract_violations(df: DataFrame, topic: str) -> DataFrame:
     """One row per input row and broken rule: event_id, produced_at, rule.
 
     Rules are evaluated as one array of labels per row and exploded, so the
     check is a single narrow pass over the table.
     """
-    rules = _envelope_rules(topic) + _topic_rules(topic)
-    labels = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                       for name, cond in rules]))
-    return df.select("event_id", "produced_at", F.explode(labels).alias("rule"))
+    return df.select("event_id", "produced_at", F.explode(broken_rules(topic)).alias("rule"))
 
 
 def integrity_violations(orders: DataFrame, shipments: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -272,12 +272,14 @@ def distinct_customers_per_seller(orders: DataFrame, rsd: float = 0.01) -> DataF
     """Exact distinct orders and approximate distinct customers per seller and day.
 
     Customers use HyperLogLog++ (``approx_count_distinct``), whose fixed-size
-    registers merge map-side; orders are exact.
+    registers merge map-side; orders are exact.  The two are counted apart,
+    since together every single order would carry a customer sketch through
+    the shuffle.
     """
     rows = orders.where(F.col("seller_id").isNotNull() & F.col("event_time").isNotNull())
-    return rows.groupBy("seller_id", utc_day("event_time").alias("day")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"))
+    per_day = rows.groupBy("seller_id", utc_day("event_time").alias("day"))
+    return per_day.agg(F.count_distinct("order_id").alias("orders")).join(
+        per_day.agg(F.approx_count_distinct("customer_id", rsd).alias("customers_estimate")), ["seller_id", "day"])
 
 
 def open_sla_breaches(orders: DataFrame, deliveries: DataFrame, as_of=None) -> DataFrame:

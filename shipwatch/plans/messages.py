@@ -5,38 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import ceil_div
 from ..session import new_work_dir
 from ..sources import messages
 from ..tables import read_event_tables, read_table
 
 
-def ingest_event_topics(spark: SparkSession, folder: str, files: int = 2) -> DataFrame:
+def ingest_event_topics(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the topic messages from the earliest offset into typed tables plus a quarantine.
 
-    The stored messages are staged as ``files`` files in offset order and
-    read with the file source; the result is one status per message, read
-    back from what the stream wrote.
+    The stored messages are read in place by the file source, many files to a
+    micro-batch; the result is one status per message, read back from what
+    the stream wrote.
     """
     root = new_work_dir(spark, "ingest")
-    stage_messages(read_table(spark, folder, "topic_messages"), f"{root}/input", files)
-    source = spark.readStream.schema(messages.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
-        f"{root}/input")
+    source = (spark.readStream.schema(messages.MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{folder.rstrip('/')}/topic_messages.parque[t]"))  # a pattern may name a file, a plain path only a folder
     messages.ingest_stream(source, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return messages.ingested_statuses(spark, f"{root}/out")
 
 
-def stage_messages(topic_messages: DataFrame, out_dir: str, files: int = 4) -> None:
-    """Write stored messages as ``files`` Parquet files of consecutive broker-time ranges, oldest first."""
-    t = F.unix_micros("broker_time")
-    lo = topic_messages.select(F.min(t)).scalar()
-    width = F.greatest(F.lit(1), ceil_div(topic_messages.select(F.max(t)).scalar() - lo + 1, files))
-    sliced = topic_messages.withColumn("_slice", F.least(F.lit(files - 1), ((t - lo) / width).cast("long")))
-    for k in range(files):
-        (sliced.where(F.col("_slice") == k).select(*messages.MESSAGE_SCHEMA.fieldNames())
-         .coalesce(1).write.mode("append").parquet(out_dir))
-
-
 def decode_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_topic(read_table(spark, folder, "topic_messages"), "order_placed")
 
@@ -56,8 +43,8 @@ def decode_activity_messages(spark: SparkSession, folder: str) -> DataFrame:
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed JSON messages for every row of the four event tables, written one folder per topic."""
     out_dir = new_work_dir(spark, "published")
-    messages.publish_events(read_event_tables(spark, folder), out_dir)
-    return spark.read.parquet(out_dir).select("topic", "message_key", "message_value")
+    published = messages.publish_events(read_event_tables(spark, folder), out_dir)
+    return spark.read.schema(published.schema).parquet(out_dir).select("topic", "message_key", "message_value")
 
 
 def missing_events(spark: SparkSession, folder: str) -> DataFrame:

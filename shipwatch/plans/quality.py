@@ -15,17 +15,16 @@ from ..tables import read_event_tables, read_table
 def _violations(spark, folder, topic) -> DataFrame:
     """Rule violations of one topic; the violating rows go to a quarantine table as well."""
     df = read_table(spark, folder, topic)
-    violations = quality.contract_violations(df, topic)
-    quarantine_rows(df, violations, new_work_dir(spark, f"quarantine_{topic}"))
-    return violations
+    quarantine_rows(df, topic, new_work_dir(spark, f"quarantine_{topic}"))
+    return quality.contract_violations(df, topic)
 
 
-def quarantine_rows(df: DataFrame, violations: DataFrame, out_dir: str) -> None:
-    """Write every row that breaks a rule, once per row, with the sorted list of its rules."""
-    rules = (violations.groupBy("event_id", "produced_at")
-             .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
-    key = [df["event_id"].eqNullSafe(rules["event_id"]), df["produced_at"].eqNullSafe(rules["produced_at"])]
-    (df.join(rules, key, "inner").drop(rules["event_id"]).drop(rules["produced_at"])
+def quarantine_rows(df: DataFrame, topic: str, out_dir: str) -> None:
+    """Write every row that breaks a rule, once per row, with the sorted list of its rules.
+
+    Each row is judged by itself: a sound copy of a broken event stays out.
+    """
+    (df.withColumn("rules", F.sort_array(quality.broken_rules(topic))).where(F.size("rules") > 0)
      .write.mode("errorifexists").parquet(out_dir))
 
 
@@ -97,7 +96,7 @@ def watermark_gate(spark: SparkSession, folder: str, delay_seconds: int = 300) -
     for name in EVENT_TABLES:
         gated = with_gate(read_table(spark, folder, name), GATE_TIME[name], "produced_at", delay_seconds)
         gated.write.mode("errorifexists").partitionBy("accepted").parquet(f"{out_dir}/{name}")
-        part = spark.read.parquet(f"{out_dir}/{name}").select(
+        part = spark.read.schema(gated.schema).parquet(f"{out_dir}/{name}").select(
             F.lit(name).alias("table_name"), "event_id", "produced_at", "gate_time", "watermark",
             F.col("accepted").cast("boolean").alias("accepted"))
         out = part if out is None else out.unionByName(part)

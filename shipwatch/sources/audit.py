@@ -20,9 +20,11 @@ class AuditTrail:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = None  # of the last append, so that a trail without rows reads as an empty frame
 
     def append(self, verdicts: DataFrame) -> DataFrame:
         """Append verdicts that carry a ``checked_at`` column; returns what was written."""
+        self.schema = verdicts.schema
         check = F.unix_micros("checked_at").cast("string")
         (verdicts.withColumn(CHECK_ID, check)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -33,4 +35,4 @@ class AuditTrail:
         try:
             return self.spark.read.parquet(self.path).drop(CHECK_ID)
         except AnalysisException:
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)

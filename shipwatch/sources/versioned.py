@@ -49,12 +49,13 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.version_col = version_col
+        self.schema = None  # of the last write, so that a table without rows reads as an empty frame
 
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
         except AnalysisException:
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
 
     def last_insert_micros(self) -> int | None:
         """Latest ``inserted_at`` in the table, in microseconds (None when empty)."""
@@ -86,6 +87,7 @@ class VersionedTable:
         write_id = write_id or f"w{int(time.time() * 1_000_000):020d}"
         if DELETED not in df.columns:
             df = df.withColumn(DELETED, F.lit(False))
+        self.schema = df.withColumn(WRITE_ID, F.lit(write_id)).schema
         obs = Observation(f"rows_{write_id}_{uuid.uuid4().hex[:12]}")
         out = df.withColumn(WRITE_ID, F.lit(write_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -101,7 +103,10 @@ class VersionedTable:
         return self._stored()
 
     def read_latest(self, value_cols: list[str] | None = None) -> DataFrame | None:
-        """One row per live key: greatest version, then latest insert."""
+        """One row per live key: greatest version, then latest insert.
+
+        None when nothing was ever written; empty after a write without rows.
+        """
         stored = self._stored()
         if stored is None:
             return None

@@ -102,3 +102,18 @@ def test_reconcile_matches_python_diff(spark, seed):
         status = "diverged" if s != b else ("converged" if k in prior else "within_tolerance")
         want[k] = (s, b, status)
     assert got == want
+
+
+def test_left_out_orders_still_move_the_watermark(spark):
+    from shipwatch.operators.chained import chained_reconciliation
+    hour = dt.timedelta(hours=1)
+    # Made up for the test: a faulty order an hour ahead makes the next order too late for the live view.
+    orders = spark.createDataFrame(
+        [("o1", T0 + hour, T0 + hour, "null_field", True), ("o2", T0, T0 + 2 * hour, None, False)],
+        "order_id string, event_time timestamp, produced_at timestamp, fault_type string, is_injected_fault boolean",
+    ).withColumns({"seller_id": F.lit("s"), "product_category": F.lit("c"), "state_code": F.lit("SP"),
+                   "sla_deadline_at": F.lit(T0 + 90 * hour)})
+    scans = spark.createDataFrame([("o2", T0 + 3 * hour, T0 + 3 * hour, "delivered", True)],
+                                  "order_id string, scanned_at timestamp, produced_at timestamp, status string, is_final boolean")
+    found = chained_reconciliation(orders, scans).collect()
+    assert [(r["streaming_value"], r["batch_value"], r["status"]) for r in found] == [(0, 1, "diverged")]

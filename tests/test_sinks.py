@@ -61,8 +61,18 @@ def test_quarantine_holds_each_flagged_row_once(spark, small):
     scans = read_table(spark, small, "delivery_update")
     violations = quality.contract_violations(scans, "delivery_update")
     out = new_work_dir(spark, "quarantine_test")
-    quarantine_rows(scans, violations, out)
+    quarantine_rows(scans, "delivery_update", out)
     stored = spark.read.parquet(out)
     flagged = violations.select("event_id", "produced_at").distinct()
     assert stored.select("event_id", "produced_at").distinct().count() == flagged.count()
     assert stored.where(F.size("rules") == 0).count() == 0
+
+
+def test_quarantine_leaves_out_a_sound_copy(spark, small):
+    from shipwatch.plans.quality import quarantine_rows
+    scans = read_table(spark, small, "delivery_update")
+    # Made up for the test: the same event twice, once with an unknown status.
+    sound = scans.where("status = 'in_transit' and not is_final and delivery_zone is not null").limit(1)
+    out = new_work_dir(spark, "quarantine_test")
+    quarantine_rows(sound.union(sound.withColumn("status", F.lit("lost"))), "delivery_update", out)
+    assert [r["status"] for r in spark.read.parquet(out).collect()] == ["lost"]
