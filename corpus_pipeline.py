@@ -14,6 +14,9 @@ from shipwatch.llm import language_id, lines, mixing, packing, simhash
 from shipwatch.session import new_work_dir
 from shipwatch.tables import read_table
 
+# Pieces packed together in one task; each carries up to 8 KB of token ids, so a group stays below 32 MB.
+WIDE_GROUP_ROWS = 4096
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label every document with its language; drop texts without letters or without a main language."""
@@ -47,7 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     One row per piece, with its token ids as little-endian unsigned 32-bit numbers.
     """
     pieces = docs.select("doc_id", F.explode(packing.token_pieces("text")).alias("p")).select("doc_id", "p.*")
-    return packing.pack(pieces, packing.group_count(docs))
+    return packing.pack(pieces, packing.group_count(docs, WIDE_GROUP_ROWS))
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,9 +165,11 @@ def pack(pieces: DataFrame, groups: int, **budgets) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset", "pack_group")
 
     def pack_group(table: pa.Table) -> pa.Table:
-        order = [("doc_id", "ascending"), ("piece", "ascending"), ("length", "ascending")]
-        table = table.sort_by(order)
-        sequence, offset = best_fit(table["length"].to_numpy(), **budgets)
+        # Sort row numbers, not rows, which may carry their token ids.
+        order = pc.sort_indices(table.select(["doc_id", "piece", "length"]), sort_keys=[
+            ("doc_id", "ascending"), ("piece", "ascending"), ("length", "ascending")]).to_numpy()
+        sequence, offset = np.empty((2, len(table)), np.int64)
+        sequence[order], offset[order] = best_fit(table["length"].to_numpy()[order], **budgets)
         number = table["pack_group"][0].as_py() if len(table) else 0
         return (table.drop_columns("pack_group").append_column("sequence_id", pa.array(sequence + (number << 32)))
                 .append_column("offset", pa.array(offset)))
