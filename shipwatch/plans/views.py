@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dedup, recompute, reports, views
+from ..operators import backlog, dedup, recompute, reports, views
 from ..schemas import ORDER_PLACED, SHIPMENT_CREATED, SLA_KEY
 from ..session import new_work_dir
 from ..sources.versioned import VersionedTable
@@ -253,6 +253,11 @@ FROM i GROUP BY seller_id, state_code, island HAVING count(*) >= 2
 """
 
 
+def zone_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments waiting in each delivery zone hour by hour, and how long the zone then stays silent."""
+    return backlog.zone_backlog(read_table(spark, folder, "delivery_update"))
+
+
 def zone_blackout_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Zone windows whose outcome counts change when zones starting '450' black out for two hours."""
     return reports.zone_blackout_impact(read_table(spark, folder, "delivery_update"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shipwatch.operators import gate, recompute, settled, views
+from shipwatch.operators import backlog, gate, recompute, settled, views
 from shipwatch.operators import reconcile
 from shipwatch.plans import faults as fault_jobs
 from shipwatch.plans import quality as quality_jobs
@@ -65,6 +65,7 @@ CASES = [
     (view_jobs.open_sla_breaches, view_jobs.OPEN_SLA_BREACHES_SQL),
     (view_jobs.seller_low_score_streaks, view_jobs.SELLER_LOW_SCORE_STREAKS_SQL),
     (view_jobs.zone_blackout_impact, view_jobs.ZONE_BLACKOUT_IMPACT_SQL),
+    (view_jobs.zone_backlog, backlog.ZONE_BACKLOG_SQL),
 ]
 
 
