@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import slices, text_buffer
+from .words import SLICE_BYTES, slices, text_buffer
 
 # Unicode ranges of scripts, as (name, first, last).  Letters outside them form one more group.
 SCRIPT_RANGES = (
@@ -237,7 +237,8 @@ def identify_language(text: str | Column, model: LanguageModel, switch_penalty:
     """
     @F.arrow_udf(LANGUAGE_TYPE)
     def label(column: pa.Array) -> pa.Array:
-        parts = [_label(part, model, switch_penalty) for part in slices(column)]
+        parts = [_label(part, model, switch_penalty) for part in slices(column, SLICE_BYTES // 4)]
         return pa.concat_arrays(parts) if parts else _label(column, model, switch_penalty)
 
-    return label(F.col(text) if isinstance(text, str) else text)
+    # Spark would run a deterministic function once more for every filter on its result.
+    return label.asNondeterministic()(F.col(text) if isinstance(text, str) else text)

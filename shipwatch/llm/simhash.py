@@ -116,7 +116,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    keys = F.arrow_udf(segment_keys, "struct<own: array<long>, near: array<long>>")
+    # Spark would run a deterministic function again for the filter that goes with each explode.
+    keys = F.arrow_udf(segment_keys, "struct<own: array<long>, near: array<long>>").asNondeterministic()
     keyed = prints.select("fingerprint", keys("fingerprint").alias("keys"))
     left = keyed.select(F.col("fingerprint").alias("a"), F.explode("keys.near").alias("key"))
     right = keyed.select(F.col("fingerprint").alias("b"), F.explode("keys.own").alias("key"))
