@@ -47,10 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the mix and place its pieces in sequences of at most 2,048 tokens.
 
-    One row per piece, with its token ids as little-endian unsigned 32-bit numbers.
+    One row per piece, with its token ids as little-endian unsigned 32-bit
+    numbers.  Training takes the sequences by sequence_id, which follows the
+    order of the documents in the files of the mix.
     """
-    pieces = docs.select("doc_id", F.explode(packing.token_pieces("text")).alias("p")).select("doc_id", "p.*")
-    return packing.pack(pieces, packing.group_count(docs, WIDE_GROUP_ROWS))
+    placed = packing.with_file_places(docs.select("doc_id", "text"))
+    pieces = placed.select("doc_id", "place", F.explode(packing.token_pieces("text")).alias("p")).select("doc_id", "place", "p.*")
+    return packing.pack_in_order(pieces, packing.group_count(docs, WIDE_GROUP_ROWS), WIDE_GROUP_ROWS)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
@@ -26,6 +26,8 @@ END_ID = 0
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BESIDE_SPACE = re.compile(r"\s | \s")
 KEPT_CHUNKS = 300_000
+# Enough for the pieces of the longest text that a row can hold, 2 GB.
+PIECE_BITS = 21
 
 
 class _Chunks(dict):
@@ -155,6 +157,21 @@ def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documen
     return sequence, offset
 
 
+def _pack_groups(pieces: DataFrame, order: list[str], name_sequences, budgets: dict) -> DataFrame:
+    """Pack the rows of each pack_group by themselves; equally long ones are placed in the given order."""
+    def pack_group(table: pa.Table) -> pa.Table:
+        # Sort row numbers, not rows, which may carry their token ids.
+        rows = pc.sort_indices(table.select(order), sort_keys=[(x, "ascending") for x in order]).to_numpy()
+        sequence, offset = np.empty((2, len(table)), np.int64)
+        found, offset[rows] = best_fit(table["length"].to_numpy()[rows], **budgets)
+        sequence[rows] = name_sequences(table, rows, found)
+        return (table.drop_columns("pack_group").append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(offset)))
+
+    schema = pieces.drop("pack_group").schema.add("sequence_id", "long").add("offset", "long")
+    return pieces.groupBy("pack_group").applyInArrow(pack_group, schema)
+
+
 def pack(pieces: DataFrame, groups: int, **budgets) -> DataFrame:
     """Add sequence_id and offset to rows that have a length, replacing columns of these names.
 
@@ -162,21 +179,47 @@ def pack(pieces: DataFrame, groups: int, **budgets) -> DataFrame:
     group is packed by itself; choose their number so that a group has some
     thousands of rows.  Budgets are those of ``best_fit``.
     """
+    def number(table: pa.Table, rows: np.ndarray, found: np.ndarray) -> np.ndarray:
+        return found + (table["pack_group"][0].as_py() << 32 if len(table) else 0)
+
     pieces = pieces.drop("sequence_id", "offset", "pack_group")
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return _pack_groups(dealt, ["doc_id", "piece", "length"], number, budgets)
 
-    def pack_group(table: pa.Table) -> pa.Table:
-        # Sort row numbers, not rows, which may carry their token ids.
-        order = pc.sort_indices(table.select(["doc_id", "piece", "length"]), sort_keys=[
-            ("doc_id", "ascending"), ("piece", "ascending"), ("length", "ascending")]).to_numpy()
-        sequence, offset = np.empty((2, len(table)), np.int64)
-        sequence[order], offset[order] = best_fit(table["length"].to_numpy()[order], **budgets)
-        number = table["pack_group"][0].as_py() if len(table) else 0
-        return (table.drop_columns("pack_group").append_column("sequence_id", pa.array(sequence + (number << 32)))
-                .append_column("offset", pa.array(offset)))
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("pack_group").applyInArrow(pack_group, schema))
+def pack_in_order(pieces: DataFrame, full_groups: int, rows_per_group: int = 16_384, max_tokens: int = SEQUENCE_TOKENS,
+                  **budgets) -> DataFrame:
+    """Like ``pack``, but sequences follow the order of the documents, given by their number in ``place``.
+
+    The documents are packed in consecutive ranges of ``rows_per_group``
+    places, so a sequence only joins documents that are near each other.  Its
+    sequence_id comes from the place of its middle piece: sorted by it, the
+    sequences run through the documents in order.  The ids leave gaps.  A
+    document may have one piece shorter than ``max_tokens``, as
+    ``token_pieces`` cuts it; its full pieces each make a sequence wherever
+    they are handled, and are spread over ``full_groups``.
+    """
+    def number(table: pa.Table, rows: np.ndarray, found: np.ndarray) -> np.ndarray:
+        own = (table["place"].to_numpy()[rows] << PIECE_BITS) + table["piece"].to_numpy()[rows]
+        by_sequence = np.argsort(found, kind="stable")
+        ends = np.cumsum(np.bincount(found)) if len(found) else np.zeros(0, np.int64)
+        starts = np.r_[0, ends[:-1]] if len(ends) else ends
+        return own[by_sequence[(starts + ends - 1) // 2]][found]
+
+    full = -1 - F.pmod(F.xxhash64("place", "piece"), F.lit(full_groups))
+    pieces = pieces.drop("sequence_id", "offset", "pack_group").withColumn("pack_group", F.when(
+        F.col("length") == max_tokens, full).otherwise(F.floor(F.col("place") / rows_per_group)))
+    return _pack_groups(pieces, ["place", "piece"], number, {"max_tokens": max_tokens} | budgets).drop("place")
+
+
+def with_file_places(documents: DataFrame) -> DataFrame:
+    """Add place: the number of each row, from 0, in a table read from files that Spark wrote in order."""
+    rows = documents.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    part = F.regexp_extract("of_file", r"part-(\d+)", 1).try_cast("long")
+    files = rows.groupBy(F.col("file").alias("of_file")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy(part, "of_file")) - F.col("rows")
+    return (rows.join(F.broadcast(files.select("of_file", before.alias("before"))), F.col("file") == F.col("of_file"))
+            .withColumn("place", F.col("before") + F.col("row")).select(*documents.columns, "place"))
 
 
 def group_count(documents: DataFrame, rows_per_group: int = 16_384, max_tokens: int = SEQUENCE_TOKENS) -> int:

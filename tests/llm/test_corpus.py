@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shipwatch.llm import (components, fingerprints, language_id, language_model, lines, mixing, packing, preferences,
                            simhash, substrings, vector_search, words)
 
@@ -166,6 +167,28 @@ def test_tokens_and_packing(documents, texts, empty):
     assert packing.pack(empty.select("doc_id", F.lit(0).alias("piece"), F.lit(1).alias("length")), 1).collect() == []
 
 
+def test_sequences_follow_the_order_of_the_mix(spark, tmp_path):
+    rows = [(i % 500, " ".join(prose(i % 500, 3000 if i % 500 == 7 else 5 + i % 60))) for i in range(1000)]  # each text twice
+    mix = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], "at int, doc_id long, text string")
+    mix.repartitionByRange(12, "at").sortWithinPartitions("at").drop("at").write.parquet(f"{tmp_path}/mix")
+    docs = spark.read.parquet(f"{tmp_path}/mix")
+    assert [(r["doc_id"], r["text"]) for r in packing.with_file_places(docs).orderBy("place").collect()] == rows
+    places = collections.defaultdict(list)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert collections.Counter((r["doc_id"], r["piece"]) for r in packed if r["doc_id"] != 7) == {
+        (i, 0): 2 for i in range(500) if i != 7}
+    pieces = packing.with_file_places(docs).select("doc_id", "place", F.explode(packing.token_pieces("text")).alias("p"))
+    pieces = pieces.select("doc_id", "place", F.col("place").alias("was_at"), "p.piece", "p.length")
+    for r in packing.pack_in_order(pieces, 2, rows_per_group=100).collect():
+        places[r["sequence_id"]].append((r["was_at"], r["offset"], r["length"]))
+    middles = [sorted(p for p, _, _ in places[s])[(len(places[s]) - 1) // 2] for s in sorted(places)]
+    assert middles == sorted(middles) and len(middles) > 10
+    for members in places.values():
+        assert len({p // 100 for p, _, _ in members}) == 1 and sum(n for _, _, n in members) <= packing.SEQUENCE_TOKENS
+        ends = np.cumsum([0, *(n for _, _, n in sorted(members, key=lambda m: m[1]))])
+        assert sorted(o for _, o, _ in members) == ends[:-1].tolist()
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_budget(rule):
     lengths = np.random.default_rng(4).integers(1, 100, 500)
