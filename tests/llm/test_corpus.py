@@ -246,6 +246,15 @@ def test_repeated_lines_in_a_crowd_of_near_copies(spark):
     assert len(wanted) > 200 and len(set(wanted.values())) > 10
 
 
+def test_repeated_lines_of_a_very_long_text(spark):
+    a, b, c = (" ".join(prose(i, 12)) for i in (80, 81, 82))
+    far = "\n" * (1 << 20)  # b stands 2**20 lines after a
+    texts = {1: a + far + b + "\n" + c + "\n" + a, 2: "\n".join([c, b, a]), 3: None}
+    found = lines.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    wanted = earliest_similar_lines(texts)
+    assert len(wanted) == 4 and {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == wanted
+
+
 def test_copied_passages(documents, texts, empty):
     seen, wanted = {}, {}
     for doc_id, text in sorted(texts.items()):
