@@ -72,9 +72,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of four fifths of them."""
+    """Log10 probability of every document under a trigram model of four fifths of them."""
     documents = read_table(spark, folder, "documents").withColumn("held_out", held_out(5, 1))
-    model = language_model.train(documents.where(~F.col("held_out")))
+    model = language_model.train(documents.where(~F.col("held_out")), order=3)
     found = documents.select("doc_id", "held_out", language_model.score("text", model).alias("found"))
     return found.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                         "found.base_score", "found.score")

@@ -1,8 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model over words.
-
-Spark counts the pairs of neighbouring words and deals them by the hash of the
-first word; each part becomes sorted arrays of hashes with counts beside
-them, written to the shared checkpoint folder.  Scoring tasks map these files
+"""An interpolated modified Kneser-Ney model over word n-grams of any order.
+
+Spark counts the n-grams and deals them by the hash of their context, which
+is all words but the last.  Each part becomes sorted arrays of hashes with
+counts beside them, written to the shared checkpoint folder, and passes on its
+n-grams without their first word.  These make the next lower order, where an
+n-gram counts once for each different word before it; one that begins a text
+has no word before it and keeps its own count.  Scoring tasks map the files
 into memory, so a worker holds only the pages that its lookups touch.
 """
 
@@ -23,11 +26,12 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from .words import mix, slices, words
 
-# Stand-ins for the hash of a text's beginning, which is only a context, and of its end, which is a token.
-START, END = np.uint64(1), np.uint64(2)
-FLUSH_PAIRS = 3_000_000
-COUNTS = ("n1", "n2", "n3", "n4")
-_BLOCK = "part int, words binary, contexts binary, counts binary, n1 long, n2 long, n3 long, n4 long"
+# Stand-ins for the hash of a text's beginning, which is only a context, of its end, which is a token, and of what
+# would be before the beginning.
+START, END, NOTHING = np.uint64(1), np.uint64(2), np.uint64(0)
+FLUSH_TOKENS = 3_000_000
+# Words of the n-grams, first words first; their counts in this order's sense, and how often they occur.
+_BLOCK = "part int, words binary, counts binary, uses binary, sums array<long>"
 
 
 class LanguageModel(NamedTuple):
@@ -38,16 +42,37 @@ class LanguageModel(NamedTuple):
     tokens: int
     vocabulary: int
     pair_types: int
-    pair_discounts: tuple[float, float, float]
+    gram_discounts: tuple[tuple[float, float, float], ...]  # of pairs first, the highest order last
     word_discounts: tuple[float, float, float]
     rest: float
 
+    @property
+    def pair_discounts(self) -> tuple[float, float, float]:
+        return self.gram_discounts[0]
+
 
-def text_tokens(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens (words with A-Z lower-cased, then one end), of the token before each, and text offsets."""
+def text_grams(part: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens (words with A-Z lower-cased, then one end) in the last row, of those before them in the
+    rows above, and text offsets."""
     found = words(part, fold_case=True)
-    return (np.insert(found.hashes, found.first[1:], END), np.insert(found.hashes, found.first[:-1], START),
-            found.first + np.arange(len(found.first)))
+    tokens, offsets = np.insert(found.hashes, found.first[1:], END), found.first + np.arange(len(found.first))
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    grams = np.full((order, len(tokens)), NOTHING)
+    grams[-1] = tokens
+    for back in range(1, order):
+        row = grams[-1 - back]
+        row[back:] = tokens[:-back]
+        row[place < back] = NOTHING
+        row[place == back - 1] = START
+    return grams, offsets
+
+
+def context_hashes(grams: np.ndarray) -> np.ndarray:
+    """One hash for all words of each n-gram but the last."""
+    out = grams[0]
+    for row in grams[1:-1]:
+        out = mix(out * np.uint64(3) ^ row)
+    return out
 
 
 def pair_keys(contexts: np.ndarray, tokens: np.ndarray, bits: int) -> np.ndarray:
@@ -61,36 +86,40 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
 
 
-def _blocks(parts: np.ndarray, columns: dict[str, np.ndarray], extra: dict) -> pa.RecordBatch:
-    """Cut arrays that are sorted by part into one row per part."""
+def _blocks(parts: np.ndarray, grams: np.ndarray, counts: np.ndarray, uses: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """Cut arrays that are sorted by part into one row per part; the first row has the sums."""
     edges = _runs(parts)
     ends = np.r_[edges[1:], len(parts)]
-    cut = {n: pa.array([a[i:j].tobytes() for i, j in zip(edges, ends)], pa.binary()) for n, a in columns.items()}
-    totals = {n: pa.array([extra.get(n, 0)] + [0] * (len(edges) - 1), pa.int64()) for n in COUNTS} if len(edges) else {
-        n: pa.array([], pa.int64()) for n in COUNTS}
-    return pa.record_batch({"part": pa.array(parts[edges], pa.int32()), **cut, **totals})
+    cut = {n: pa.array([a[..., i:j].tobytes() for i, j in zip(edges, ends)], pa.binary())
+           for n, a in (("words", grams), ("counts", counts), ("uses", uses))}
+    return pa.record_batch({"part": pa.array(parts[edges], pa.int32()), **cut, "sums": pa.array(
+        [sums.tolist() if i == 0 else [] for i in range(len(edges))], pa.list_(pa.int64()))})
 
 
-def _count_pairs(bits: int):
-    """Distinct pairs of a stretch of texts with their counts, one row per part."""
+def _merged(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the n-grams by key, where each distinct one starts in it, and the distinct keys and contexts."""
+    contexts = context_hashes(grams) if len(grams) > 1 else grams[0]
+    keys = pair_keys(contexts, grams[-1], bits) if len(grams) > 1 else contexts
+    order = np.argsort(keys)
+    edges = _runs(keys[order])
+    return order, edges, keys[order[edges]], contexts[order[edges]]
+
+
+def _count_grams(order: int, bits: int):
+    """Distinct n-grams of a stretch of texts with their counts, one row per part."""
     def reduce(held):
-        tokens, contexts = (np.concatenate(x) for x in zip(*held))
-        keys = pair_keys(contexts, tokens, bits)
-        order = np.argsort(keys)
-        edges = _runs(keys[order])
-        first = order[edges]
-        return _blocks((contexts[first] >> np.uint64(64 - bits)).astype(np.int32), {
-            "words": tokens[first], "contexts": contexts[first],
-            "counts": np.diff(np.r_[edges, len(keys)])}, {})
+        grams = np.concatenate(held, 1)
+        by_key, edges, _, contexts = _merged(grams, bits)
+        return _blocks((contexts >> np.uint64(64 - bits)).astype(np.int32), grams[:, by_key[edges]],
+                       np.diff(np.r_[edges, len(by_key)]), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def count(batches):
         held, size = [], 0
         for batch in batches:
             for part in slices(batch.column("text")):
-                tokens, contexts, _ = text_tokens(part)
-                held.append((tokens, contexts))
-                size += len(tokens)
-                if size >= FLUSH_PAIRS:
+                held.append(text_grams(part, order)[0])
+                size += held[-1].shape[1]
+                if size >= FLUSH_TOKENS:
                     yield reduce(held)
                     held, size = [], 0
         if held:
@@ -128,53 +157,49 @@ def _of_count(counts: np.ndarray, starts: np.ndarray, number: int, more: bool =
     return np.add.reduceat((counts >= number if more else counts == number).astype(np.int64), starts)
 
 
-def _store_pairs(folder: str, bits: int):
-    """Merge the pairs of one part, write its arrays and pass on what each word gathers here."""
+def _gathered(table: pa.Table, order: int, bits: int, higher: int):
+    """The distinct n-grams of a part: keys, contexts, words, counts, uses; and the sums of the ``higher`` orders above."""
+    grams = np.concatenate([np.frombuffer(x.as_py(), np.uint64).reshape(order, -1) for x in table["words"]], 1)
+    counts, uses = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table[n]]) for n in ("counts", "uses"))
+    by_key, edges, keys, contexts = _merged(grams, bits)
+    counts = np.add.reduceat(counts[by_key], edges)
+    uses = np.add.reduceat(uses[by_key], edges) if len(uses) else counts  # the highest order counts uses
+    sums = [x for x in table["sums"].to_pylist() if x]
+    return keys, contexts, grams[:, by_key[edges]], counts, uses, np.sum([[0] * 4 * higher, *sums], 0, np.int64)
+
+
+def _store_grams(folder: str, order: int, bits: int, higher: int):
+    """Merge the n-grams of one part, write its arrays and pass on the n-grams without their first word."""
     def store(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        tokens, contexts = (np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table[n]]) for n in ("words", "contexts"))
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["counts"]])
-        keys = pair_keys(contexts, tokens, bits)
-        order = np.argsort(keys)
-        edges = _runs(keys[order])
-        counts = np.add.reduceat(counts[order], edges)
-        first = order[edges]
-        _write(folder, f"pairs-{part}", keys[first])
-        _write(folder, f"pair-counts-{part}", counts.astype(np.float32))
-        tokens, contexts = tokens[first], contexts[first]
-        order = np.argsort(contexts)
-        starts = _runs(contexts[order])
-        own = counts[order]
-        _write(folder, f"contexts-{part}", contexts[order][starts])
-        _write(folder, f"context-counts-{part}", np.stack(
+        keys, contexts, grams, counts, uses, sums = _gathered(table, order, bits, higher)
+        whole = grams[0] != NOTHING  # the others begin a text and are shorter
+        _write(folder, f"grams{order}-{part}", keys[whole])
+        _write(folder, f"gram{order}-counts-{part}", counts[whole].astype(np.float32))
+        by_context = np.flatnonzero(whole)[np.argsort(contexts[whole])]
+        own, starts = counts[by_context], _runs(contexts[by_context])
+        _write(folder, f"contexts{order}-{part}", contexts[by_context][starts])
+        _write(folder, f"context{order}-counts-{part}", np.stack(
             [np.add.reduceat(own, starts), _of_count(own, starts, 1), _of_count(own, starts, 2),
-             _of_count(own, starts, 3, True)], 1).astype(np.float64))
-        order = np.argsort(tokens)
-        starts = _runs(tokens[order])
-        words_here = tokens[order][starts]
-        return pa.Table.from_batches([_blocks((words_here >> np.uint64(64 - bits)).astype(np.int32), {
-            "words": words_here, "contexts": np.diff(np.r_[starts, len(tokens)]),
-            "counts": np.add.reduceat(counts[order], starts)},
-            {n: int((counts == i).sum()) for i, n in enumerate(COUNTS, 1)})])
+             _of_count(own, starts, 3, True)], 1).astype(np.float64) if len(own) else np.zeros((0, 4)))
+        sums = np.r_[[(own == i).sum() for i in range(1, 5)], sums]
+        by_key, edges, _, contexts = _merged(grams[1:], bits)
+        return pa.Table.from_batches([_blocks(
+            (contexts >> np.uint64(64 - bits)).astype(np.int32), grams[1:, by_key[edges]],
+            np.add.reduceat(np.where(whole, 1, counts)[by_key], edges), np.add.reduceat(uses[by_key], edges), sums)])
 
     return store
 
 
-def _store_words(folder: str):
+def _store_words(folder: str, order: int, bits: int):
     """Merge the words of one part, write its arrays and return the totals."""
     def store(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        tokens = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["words"]])
-        order = np.argsort(tokens)
-        edges = _runs(tokens[order])
-        contexts, counts = (np.add.reduceat(np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table[n]])[order], edges)
-                            for n in ("contexts", "counts"))
-        _write(folder, f"words-{part}", tokens[order][edges])
-        _write(folder, f"word-counts-{part}", np.stack([contexts, counts], 1).astype(np.int64))
-        out = {f"pair_{n}": int(np.sum(table[n].to_numpy())) for n in COUNTS}
-        out |= {f"word_{n}": int((contexts == i).sum()) for i, n in enumerate(COUNTS, 1)}
-        out |= {"vocabulary": len(edges), "pair_types": int(contexts.sum()), "tokens": int(counts.sum())}
-        return pa.table({n: pa.array([v], pa.int64()) for n, v in out.items()})
+        keys, _, _, contexts, uses, sums = _gathered(table, 1, bits, order - 1)
+        _write(folder, f"words-{part}", keys)
+        _write(folder, f"word-counts-{part}", np.stack([contexts, uses], 1))
+        out = [len(keys), contexts.sum(), uses.sum(), *((contexts == i).sum() for i in range(1, 5)), *sums]
+        return pa.table({f"n{i}": pa.array([int(v)], pa.int64()) for i, v in enumerate(out)})
 
     return store
 
@@ -191,27 +216,32 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return tuple(min(max(d, 0.0), float(i)) for i, d in enumerate(found, 1))
 
 
-def train(documents: DataFrame, part_bytes: int = 16 << 20) -> LanguageModel:
-    """Learn from the text column of all rows; a null text is an empty one.
+def train(documents: DataFrame, order: int = 2, part_bytes: int = 16 << 20) -> LanguageModel:
+    """Learn n-grams of up to ``order`` (2 or more) words from the text column of all rows; a null text is an empty one.
 
     The arrays are cut into parts for about ``part_bytes`` of text each.  What
-    reaches the driver is one row of totals per part.
+    reaches the driver is one row of totals.
     """
+    if order < 2:
+        raise ValueError("a model has an order of at least 2")
     spark = documents.sparkSession
     folder = new_work_dir(spark, "language-model")
     folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
     texts = documents.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, (size // part_bytes).bit_length())
-    pairs = texts.mapInArrow(_count_pairs(bits), _BLOCK).groupBy("part").applyInArrow(_store_pairs(folder, bits), _BLOCK)
-    names = [f"{kind}_{n}" for kind in ("pair", "word") for n in COUNTS] + ["vocabulary", "pair_types", "tokens"]
-    totals = (pairs.groupBy("part").applyInArrow(_store_words(folder), ", ".join(f"{n} long" for n in names))
-              .agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first())
-    pair, word = (discounts(*(totals[f"{kind}_{n}"] for n in COUNTS)) for kind in ("pair", "word"))
-    once, twice = totals["word_n1"], totals["word_n2"]
-    freed = word[0] * once + word[1] * twice + word[2] * (totals["vocabulary"] - once - twice)
-    return LanguageModel(folder, bits, totals["tokens"], totals["vocabulary"], totals["pair_types"], pair, word,
-                         freed / totals["pair_types"] if totals["pair_types"] else 1.0)
+    grams = texts.mapInArrow(_count_grams(order, bits), _BLOCK)
+    for length in range(order, 1, -1):
+        grams = grams.groupBy("part").applyInArrow(_store_grams(folder, length, bits, order - length), _BLOCK)
+    names = [f"n{i}" for i in range(7 + 4 * (order - 1))]
+    vocabulary, pair_types, tokens, *counts = (
+        grams.groupBy("part").applyInArrow(_store_words(folder, order, bits), ", ".join(f"{n} long" for n in names))
+        .agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).first())
+    word, *gram = (discounts(*counts[i:i + 4]) for i in range(0, len(counts), 4))
+    once, twice = counts[:2]
+    freed = word[0] * once + word[1] * twice + word[2] * (vocabulary - once - twice)
+    return LanguageModel(folder, bits, tokens, vocabulary, pair_types, tuple(gram), word,
+                         freed / pair_types if pair_types else 1.0)
 
 
 def _look_up(model: LanguageModel, name: str, values: str, kind: str, width: int, keys: np.ndarray) -> np.ndarray:
@@ -232,27 +262,28 @@ def _discounted(counts: np.ndarray, amounts: tuple[float, float, float]) -> np.n
     return counts - np.array([0.0, *amounts])[np.minimum(counts, 3).astype(np.int64)]
 
 
-def _score(part: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
-    tokens, contexts, offsets = text_tokens(part)
-    both = np.concatenate([tokens, contexts])
-    order = np.argsort(both)
-    edges = _runs(both[order])
-    place = np.empty(len(both), np.int64)
-    place[order] = np.repeat(np.arange(len(edges)), np.diff(np.r_[edges, len(both)]))
-    distinct = both[order][edges]
-    known = _look_up(model, "words", "word-counts", "int64", 2, distinct)
-    before = _look_up(model, "contexts", "context-counts", "float64", 4, distinct)
-    as_word, as_context = place[:len(tokens)], place[len(tokens):]
-    low = _discounted(known[:, 0], model.word_discounts) / max(1, model.pair_types) + model.rest / (model.vocabulary + 1)
-    keys = pair_keys(contexts, tokens, model.bits)
+def _look_up_all(model: LanguageModel, name: str, values: str, kind: str, width: int, keys: np.ndarray) -> np.ndarray:
+    """Stored values of keys in any order, each distinct one looked up once."""
     order = np.argsort(keys)
-    pairs = np.empty(len(keys))
-    pairs[order] = _look_up(model, "pairs", "pair-counts", "float32", 1, keys[order])[:, 0]
-    seen = before[:, 0]
-    back_off = np.where(seen > 0, before[:, 1:] @ np.array(model.pair_discounts) / np.maximum(seen, 1), 1.0)
-    chance = (_discounted(pairs, model.pair_discounts) / np.maximum(seen, 1)[as_context]
-              + back_off[as_context] * low[as_word])
-    counts = known[:, 1][as_word]
+    edges = _runs(keys[order])
+    out = np.empty((len(keys), width))
+    out[order] = np.repeat(_look_up(model, name, values, kind, width, keys[order[edges]]), np.diff(np.r_[edges, len(keys)]), 0)
+    return out
+
+
+def _score(part: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
+    grams, offsets = text_grams(part, len(model.gram_discounts) + 1)
+    known = _look_up_all(model, "words", "word-counts", "int64", 2, grams[-1])
+    chance = _discounted(known[:, 0], model.word_discounts) / max(1, model.pair_types) + model.rest / (model.vocabulary + 1)
+    for length, amounts in enumerate(model.gram_discounts, 2):
+        contexts = context_hashes(grams[-length:])
+        before = _look_up_all(model, f"contexts{length}", f"context{length}-counts", "float64", 4, contexts)
+        own = _look_up_all(model, f"grams{length}", f"gram{length}-counts", "float32", 1,
+                           pair_keys(contexts, grams[-1], model.bits))[:, 0]
+        seen = np.maximum(before[:, 0], 1)
+        back_off = np.where(before[:, 0] > 0, before[:, 1:] @ np.array(amounts) / seen, 1.0)
+        chance = _discounted(own, amounts) / seen + back_off * chance
+    counts = known[:, 1]
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
     starts = offsets[:-1]
     return {"n_tokens": np.diff(offsets), "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),

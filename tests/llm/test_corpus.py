@@ -332,3 +332,33 @@ def test_language_model(documents, texts, empty):
     nothing = language_model.train(empty)
     assert documents.select(language_model.score("text", nothing)["score"].alias("s")).agg(F.max("s")).first()[0] == 0
     assert empty.select(language_model.score("text", model)).collect() == []
+
+
+@pytest.mark.parametrize("order", [3, 4])
+def test_language_model_of_higher_order(documents, texts, order):
+    model = language_model.train(documents.where("doc_id > 2"), order)
+    tokens = {i: ["<", *(t or "").encode().lower().split(), ">"] for i, t in texts.items()}
+    levels = {order: collections.Counter()}
+    for i, t in tokens.items():
+        levels[order].update(tuple(t[j - order + 1:j + 1]) for j in range(order - 1, len(t)) if i > 2)
+    for n in range(order - 1, 0, -1):  # different words before; what begins a text keeps its count
+        levels[n] = collections.Counter(g[1:] for g in levels[n + 1])
+        if n > 1:
+            levels[n].update(tuple(t[:n]) for i, t in tokens.items() if i > 2 and len(t) >= n)
+    off = dict(enumerate([(0, *model.word_discounts), *((0, *d) for d in model.gram_discounts)], 1))
+    seen, freed = collections.Counter(), collections.Counter()
+    for n, grams in levels.items():
+        for g, count in grams.items():
+            seen[n, g[:-1]] += count
+            freed[n, g[:-1]] += off[n][min(count, 3)]
+
+    def chance(gram):
+        n, total = len(gram), seen[len(gram), gram[:-1]]
+        low = chance(gram[1:]) if n > 1 else 1 / (len(levels[1]) + 1)
+        return (levels[n][gram] - off[n][min(levels[n][gram], 3)] + freed[n, gram[:-1]] * low) / total if total else low
+
+    history = tuple(tokens[10][5:4 + order])
+    assert sum(chance((*history, *w)) for w in [*levels[1], ("unknown",)]) == pytest.approx(1)
+    found = {r["doc_id"]: r["s"] for r in documents.select("doc_id", language_model.score("text", model)["score"].alias("s")).collect()}
+    for i, t in tokens.items():
+        assert found[i] == pytest.approx(sum(math.log10(chance(tuple(t[max(0, j - order + 1):j + 1]))) for j in range(1, len(t))))
