@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import language_id, language_model, lines, mixing, packing, simhash, substrings, vector_search
+from . import language_id, language_model, lines, mixing, packing, simhash, substrings, vector_search, whitening
 
 
 def held_out(divisor: int, remainder: int):
@@ -59,6 +59,33 @@ def documents_without_copies(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "left.n_words", "left.n_removed", F.sha2("left.text", 256).alias("kept_sha256"))
 
 
+def sound_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """vec_id and embedding, as doubles, of every row whose vector holds finite numbers only."""
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return (read_table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & sound)
+            .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16) -> DataFrame:
+    """Every embedding, rounded down to 1/64, projected on the table's leading principal components.
+
+    One row per vector and component, with the component's share of the
+    variance and the vector's exact squared distance from the mean, times the
+    number of distinct vectors squared.
+    """
+    vectors = whitening.even_lengths(sound_embeddings(spark, folder), "embedding").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x * 64) + 1000000).alias("values"))
+    model = whitening.fit_whitening(vectors, components)
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("values", sums, lambda x, s: x * model.count - s)
+    explained = F.array(*[F.lit(float(v)) for v in model.values / (model.trace or 1)]).cast("array<double>")
+    rows = vectors.select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: total + x * x).alias("deviation"),
+                          F.posexplode(whitening.whitened("values", model)).alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("place")).alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th embedding, the five others with the largest inner product after rounding to 1/256.
 
