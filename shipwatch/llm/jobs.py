@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import language_id, language_model, lines, mixing, packing, simhash, substrings, vector_search, whitening
+from . import (language_id, language_model, lines, mixing, packing, simhash, substrings, vector_forest,
+               vector_search, whitening)
 
 
 def held_out(divisor: int, remainder: int):
@@ -86,6 +87,13 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16)
                        F.lit(model.identity_error).alias("identity_error"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 20th embedding, the 20 nearest others found, by inner product."""
+    vectors = whitening.even_lengths(sound_embeddings(spark, folder), "embedding").select("vec_id", F.col("embedding").alias("values"))
+    vectors = vectors.where(F.exists("values", lambda x: x != 0))
+    return vector_forest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th embedding, the five others with the largest inner product after rounding to 1/256.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shipwatch.llm import jobs, whitening
+from shipwatch.llm import jobs, vector_forest, whitening
 
 SCHEMA = "vec_id long, embedding array<float>, label int, values string"
 
@@ -58,3 +58,37 @@ def test_eigenpairs_of_a_large_matrix_with_close_eigenvalues():
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0, 2.0]] * 4, [[]]])
 def test_tables_without_variance_have_no_components(spark, tmp_path, vectors):
     assert jobs.whitened_embeddings(spark, folder_of(spark, tmp_path, vectors)).count() == 0
+
+
+def clustered_vectors(count: int, width: int) -> list:
+    """Vectors around some centres, a third of them nearly equal, with repeated and unusable rows."""
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(count // 40, width))
+    plain = centres[draw.integers(0, len(centres), count)] + 0.4 * draw.normal(size=(count, width))
+    plain[::3] = centres[0] + 0.02 * draw.normal(size=(len(plain[::3]), width))
+    plain = plain.astype(np.float32).tolist()
+    return plain + plain[:3] * 30 + [None, [None] * width, [0.0] * width, [float("nan")] * width]
+
+
+@pytest.mark.parametrize("group_rows", [50_000, 300])
+def test_forest_finds_most_true_neighbours(spark, tmp_path, monkeypatch, group_rows):
+    vectors = clustered_vectors(2000, 24)
+    monkeypatch.setattr(vector_forest.nearest_vectors, "__defaults__", (20, 0.95, 256, group_rows))
+    found = jobs.nearest_embeddings(spark, folder_of(spark, tmp_path, vectors)).toPandas().sort_values(["query_id", "rank"])
+    kept = {i: x for i, x in sound(vectors, 24).items() if x.any()}
+    ids, matrix = np.array(list(kept)), np.stack(list(kept.values())).astype(np.float64)
+    asked = [i for i in kept if i % 20 == 0]
+    assert found.groupby("query_id")["rank"].apply(list).to_dict() == {i: list(range(1, 21)) for i in asked}
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        scores = np.where(ids == query, -np.inf, matrix @ kept[query])
+        best = ids[np.lexsort((ids, -scores))[:20]]
+        hits += len(set(best) & set(rows.vec_id))
+        assert np.allclose(rows.score, [kept[query] @ kept[i] for i in rows.vec_id]) and query not in set(rows.vec_id)
+        assert list(zip(-rows.score, rows.vec_id)) == sorted(zip(-rows.score, rows.vec_id))
+    assert hits / (20 * len(asked)) >= 0.9
+
+
+@pytest.mark.parametrize("vectors, rows", [([], 0), ([None, [0.0, 0.0]], 0), ([[1.0, 2.0]], 0), ([[1.0, 2.0]] * 4, 3)])
+def test_forest_of_few_vectors_returns_all_there_are(spark, tmp_path, vectors, rows):
+    assert jobs.nearest_embeddings(spark, folder_of(spark, tmp_path, vectors)).count() == rows
