@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import (language_id, language_model, lines, mixing, packing, simhash, substrings, vector_forest,
-               vector_search, whitening)
+from . import (language_id, language_model, lines, mixing, packing, periodic_runs, simhash, substrings,
+               vector_forest, vector_search, whitening)
 
 
 def held_out(divisor: int, remainder: int):
@@ -60,6 +60,33 @@ def documents_without_copies(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "left.n_words", "left.n_removed", F.sha2("left.text", 256).alias("kept_sha256"))
 
 
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Count, greatest and digest of the periodic runs of every document, and a digest of its text with each run's first period only.
+
+    The greatest run has the most repetitions; of equal ones the earliest
+    counts, then the shortest period.  ``documents`` has doc_id and text.
+    """
+    found = documents.select("doc_id", "text", periodic_runs.periodic_runs("text").alias("runs"))
+    left = substrings.without_spans("text", periodic_runs.repeated_spans("runs"))
+    found = found.select("doc_id", "runs", left["text"].alias("kept"))
+
+    def greater(best, run):
+        # Both sides of length / period > length / period, multiplied out.
+        new, old = run["length"] * best["period"], best["length"] * run["period"]
+        tie = (new == old) & ((run["start"] < best["start"]) | ((run["start"] == best["start"]) & (run["period"] < best["period"])))
+        return F.when((new > old) | tie, run).otherwise(best)
+
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), greater)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    ordered = F.array_sort("runs", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(
+        a["period"] - b["period"]).cast("int"))
+    found = found.withColumn("runs", ordered).withColumn("best", best)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+                        F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
 def sound_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """vec_id and embedding, as doubles, of every row whose vector holds finite numbers only."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
