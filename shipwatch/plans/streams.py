@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import views
+from ..operators.dedup import event_copies
+from ..operators.settled import on_time
 from ..session import new_work_dir
+from ..streaming.dedup import replay_dedup
 from ..streaming.live import LIVE_VIEWS, VIEW_COLUMNS, read_view, replay_views
 from ..tables import read_event_tables, read_table
 
@@ -99,3 +102,23 @@ def rebuild_views_tolerant(spark: SparkSession, folder: str, delay_seconds: int
     root = run_all_views(spark, folder, delay_seconds, name="rebuild")
     out = read_view(spark, root, "fulfillment_sla")
     return out if out is not None else _empty_view(spark, folder, "fulfillment_sla")
+
+
+def stream_dedup_events(spark: SparkSession, folder: str, delay_seconds: int = 300,
+                        chunk_seconds: int = REPLAY_CHUNK_SECONDS) -> DataFrame:
+    """Deduplicate the four event streams, and compare with a batch deduplication of their on-time rows.
+
+    One row per table and event id with on-time rows: when it first arrived,
+    its copies, and how many of them the stream keeps.  ``matches_batch`` is
+    false where a copy came so late that the stream had forgotten the id.
+    """
+    tables = read_event_tables(spark, folder)
+    found = replay_dedup(tables, new_work_dir(spark, "dedup"), delay_seconds, chunk_seconds)
+    out = None
+    for topic, table in found.items():
+        copies = event_copies(on_time(tables[topic], topic, delay_seconds), topic)
+        kept = table.read().groupBy(F.col("event_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("kept_rows"))
+        joined = copies.join(kept, F.col("event_id").eqNullSafe(F.col("kept_id")), "left").drop("kept_id")
+        out = joined if out is None else out.unionByName(joined)
+    kept_rows = F.coalesce(F.col("kept_rows"), F.lit(0)).cast("long")
+    return out.withColumns({"kept_rows": kept_rows, "matches_batch": kept_rows == 1})

@@ -3,16 +3,18 @@
 A topic's rows arrive in ``produced_at`` order.  A replay cuts the stored
 tables into consecutive ``produced_at`` chunks (rows with equal
 ``produced_at`` always share a chunk; rows without one arrive last, in a
-chunk of their own).  :func:`stage_chunk` writes one chunk of every table
-into the stream's input folders, in parallel and with as many files as the
-data needs; the caller drains the streaming queries (``availableNow``)
-before staging the next chunk, so arrival order never depends on file
-modification times.  :func:`stage_replay` stages several chunks at once for
-sources that should see them together.
+chunk of their own).  :func:`replay` writes one chunk of every table into the
+stream's input folders, in parallel and with as many files as the data needs,
+and has the streaming queries drained (``availableNow``) before it stages the
+next chunk, so arrival order never depends on file modification times.  It
+notes every staged chunk, so a stopped replay goes on where it was.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,44 +47,53 @@ def with_chunks(tables: dict[str, DataFrame], chunk_seconds: int) -> dict[str, D
 
 
 def stage_chunk(chunked: dict[str, DataFrame], out_dir: str, chunk: int) -> None:
-    """Append one arrival chunk of every table to ``out_dir/<name>`` (parallel writes)."""
+    """Write one arrival chunk of every table to its own folder ``out_dir/<name>/chunk-<chunk>``.
+
+    A chunk that a stopped run left unfinished is written anew: no stream has read it yet.
+    """
     for name, df in chunked.items():
-        df.where(F.col("_chunk") == chunk).drop("_chunk").write.mode("append").parquet(f"{out_dir}/{name}")
+        df.where(F.col("_chunk") == chunk).drop("_chunk").write.mode("overwrite").parquet(f"{out_dir}/{name}/chunk-{chunk}")
 
 
 def stage_empty(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Create each input folder with the table's schema so a stream can start before any chunk."""
     for name, df in tables.items():
-        df.limit(0).write.mode("append").parquet(f"{out_dir}/{name}")
+        df.limit(0).write.mode("ignore").parquet(f"{out_dir}/{name}/none")
 
 
-def stage_replay(tables: dict[str, DataFrame], out_dir: str, chunk_seconds: int = 86400) -> list[int]:
-    """Write each table as arrival-ordered chunk files under ``out_dir/<name>``, all chunks at once.
+def staged_chunks(spark: SparkSession, out_dir: str) -> list[int]:
+    """The chunks that were staged completely, in order."""
+    try:
+        return sorted(r["chunk"] for r in spark.read.parquet(f"{out_dir}/staged").collect())
+    except AnalysisException:
+        return []
 
-    With ``max_files=1`` on :func:`replay_stream` and one file per chunk the
-    file source takes one chunk per micro-batch (oldest file first); without
-    it, a drain sees everything staged so far in one batch.  Returns the
-    chunk indexes in order.
-    """
-    chunked = with_chunks(tables, chunk_seconds)
-    chunks = chunk_ids(chunked)
-    stage_empty(tables, out_dir)
-    for k in chunks:
-        for name, df in chunked.items():
-            part = df.where(F.col("_chunk") == k).drop("_chunk")
-            part.coalesce(1).write.mode("append").parquet(f"{out_dir}/{name}")
-    for df in chunked.values():
-        df.unpersist()
-    return chunks
 
+def replay(tables: dict[str, DataFrame], out_dir: str, drain: Callable[[], None], chunk_seconds: int = 86400) -> None:
+    """Stage the tables chunk by chunk and call ``drain`` after each, to run the streams to the end of their input.
 
-def replay_stream(spark: SparkSession, staged_dir: str, name: str, schema: T.StructType,
-                  max_files: int | None = None) -> DataFrame:
+    Called again with the same folder and tables, it drains the last staged
+    chunk and goes on with those that are missing.
+    """
+    chunked = with_chunks(tables, chunk_seconds)
+    try:
+        spark = next(iter(tables.values())).sparkSession
+        stage_empty(tables, out_dir)
+        done = staged_chunks(spark, out_dir)
+        if done:
+            drain()
+        for chunk in sorted(set(chunk_ids(chunked)) - set(done)):
+            stage_chunk(chunked, out_dir, chunk)
+            spark.createDataFrame([(chunk,)], "chunk long").write.mode("append").parquet(f"{out_dir}/staged")
+            drain()
+    finally:
+        for df in chunked.values():
+            df.unpersist()
+
+
+def replay_stream(spark: SparkSession, staged_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A streaming DataFrame over one staged table, tagged with its topic."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{staged_dir}/{name}").withColumn(TOPIC_COL, F.lit(name))
+    return spark.readStream.schema(schema).parquet(f"{staged_dir}/{name}/*").withColumn(TOPIC_COL, F.lit(name))
 
 
 def union_streams(streams: list[DataFrame]) -> DataFrame:

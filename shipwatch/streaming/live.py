@@ -40,8 +40,7 @@ from ..operators.filters import eligible_orders
 from ..operators.gate import with_gate
 from ..schemas import (GATE_TIME, LATE_SHIPMENT_KEY, SELLER_HEALTH_KEY, SLA_KEY, TOPIC_SCHEMAS,
                        ZONE_KEY)
-from ..sources.replay import (TOPIC_COL, chunk_ids, replay_stream, stage_chunk, stage_empty, union_streams,
-                              with_chunks)
+from ..sources.replay import TOPIC_COL, replay, replay_stream, union_streams
 from ..sources.versioned import VersionedTable, latest_rows
 
 MICROS = 1_000_000
@@ -328,7 +327,7 @@ def start_view(spark: SparkSession, name: str, source: DataFrame, root: str, del
 
 
 def replay_source(spark: SparkSession, staged_dir: str, topics) -> DataFrame:
-    """A streaming source over staged topic tables (see :func:`sources.replay.stage_replay`)."""
+    """A streaming source over staged topic tables (see :func:`sources.replay.replay`)."""
     return union_streams([replay_stream(spark, staged_dir, t, TOPIC_SCHEMAS[t]) for t in topics])
 
 
@@ -347,21 +346,13 @@ def replay_views(spark: SparkSession, tables: dict[str, DataFrame], root: str, n
                  delay_seconds: int = 300, chunk_seconds: int = 86400) -> None:
     """Replay stored topic tables through the live views, one arrival chunk at a time.
 
-    Each chunk is appended to the input folders (parallel writes, any number
-    of files) and the views are drained with ``availableNow`` before the next
-    chunk is staged, so every chunk is one micro-batch in arrival order and
-    every chunk boundary is a stop and restart from the checkpoint.
+    The views are drained with ``availableNow`` after every chunk, so every
+    chunk is one micro-batch in arrival order and every chunk boundary is a
+    stop and restart from the checkpoint.  Called again with the same
+    ``root``, a stopped replay goes on where it was.
     """
     staged = f"{root}/input"
-    chunked = with_chunks(tables, chunk_seconds)
-    try:
-        stage_empty(tables, staged)
-        for k in chunk_ids(chunked):
-            stage_chunk(chunked, staged, k)
-            run_views(spark, staged, root, names, delay_seconds)
-    finally:
-        for df in chunked.values():
-            df.unpersist()
+    replay(tables, staged, lambda: run_views(spark, staged, root, names, delay_seconds), chunk_seconds)
 
 
 VIEW_COLUMNS = {
@@ -388,13 +379,3 @@ def read_view(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     table = VersionedTable(spark, f"{root}/{owner}/views/{name}", VIEW_KEYS[name], BATCH)
     latest = table.read_latest()
     return None if latest is None else latest.select(*VIEW_COLUMNS[name])
-
-
-def dedup_stream(stream: DataFrame, time_col: str = "event_time", delay: str = "5 minutes") -> DataFrame:
-    """Opt-in streaming deduplication by ``event_id`` within the lateness limit.
-
-    Off by default everywhere: the views count copies on purpose.  Uses
-    ``dropDuplicatesWithinWatermark``, which keeps the first copy seen and
-    forgets an id once the watermark passes it; it applies to streams only.
-    """
-    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["event_id"])

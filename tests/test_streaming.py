@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from shipwatch.operators import settled
 from shipwatch.plans import streams
 from shipwatch.schemas import ORDER_PLACED, SELLER_ACTIVITY, SHIPMENT_CREATED
 from shipwatch.session import new_work_dir
-from shipwatch.sources.replay import stage_replay
-from shipwatch.streaming.live import read_view, run_views
-from shipwatch.tables import read_event_tables
+from shipwatch.sources.replay import replay
+from shipwatch.streaming.live import read_view, replay_views, run_views
+from shipwatch.tables import read_event_tables, read_table
 
 from .oracle import spark_rows
 
@@ -46,17 +47,20 @@ def test_result_does_not_depend_on_batch_split(spark, small):
 
 
 def test_stop_and_restart_resumes_without_loss(spark, small):
-    t = read_event_tables(spark, small)
-    cut = dt.datetime(2024, 2, 14, tzinfo=dt.timezone.utc)
+    t = {n: read_table(spark, small, n) for n in ("order_placed", "delivery_update")}
     root = new_work_dir(spark, "restart")
-    staged = f"{root}/input"
-    topics = ("order_placed", "delivery_update")
-    stage_replay({n: t[n].where(F.col("produced_at") < F.lit(cut)) for n in topics}, staged, 4 * DAY)
-    run_views(spark, staged, root, ["fulfillment_sla"])
-    stage_replay({n: t[n].where(~(F.col("produced_at") < F.lit(cut)) | F.col("produced_at").isNull())
-                  for n in topics}, staged, 4 * DAY)
-    run_views(spark, staged, root, ["fulfillment_sla"])
-    run_views(spark, staged, root, ["fulfillment_sla"])
+    drains = []
+
+    def drain():
+        drains.append(1)
+        if len(drains) == 3:
+            raise InterruptedError("stopped by the test")
+        run_views(spark, f"{root}/input", root, ["fulfillment_sla"])
+
+    with pytest.raises(InterruptedError):
+        replay(t, f"{root}/input", drain, 4 * DAY)
+    replay_views(spark, t, root, ["fulfillment_sla"], chunk_seconds=4 * DAY)
+    replay_views(spark, t, root, ["fulfillment_sla"], chunk_seconds=4 * DAY)
     assert spark_rows(read_view(spark, root, "fulfillment_sla")) == spark_rows(
         settled.settled_fulfillment_sla(t["order_placed"], t["delivery_update"]))
 
@@ -77,13 +81,10 @@ def test_alert_is_withdrawn_when_later_rows_lift_the_score(spark):
              (_ts(5, 11, 30), _ts(5, 11, 30), 3.0)]
     later = [(_ts(5, 11, 29), _ts(6, 9, 0), 5.0)] * 3
     root = new_work_dir(spark, "alerts")
-    staged = f"{root}/input"
-    stage_replay({"seller_activity": _activity(spark, first)}, staged, DAY)
-    run_views(spark, staged, root, ["seller_health"])
+    replay_views(spark, {"seller_activity": _activity(spark, first)}, root, ["seller_health"])
     alerts = spark_rows(read_view(spark, root, "seller_health_alerts"))
     assert len(alerts) == 1
-    stage_replay({"seller_activity": _activity(spark, later)}, staged, DAY)
-    run_views(spark, staged, root, ["seller_health"])
+    replay_views(spark, {"seller_activity": _activity(spark, later)}, root, ["seller_health"])
     assert spark_rows(read_view(spark, root, "seller_health_alerts")) == []
 
 
@@ -103,13 +104,10 @@ def _shipments(spark, rows):
 
 def test_late_shipment_alert_is_withdrawn_by_a_timely_shipment(spark):
     root = new_work_dir(spark, "late_ship")
-    staged = f"{root}/input"
     orders = _orders(spark, [("o-1", _ts(5, 10), _ts(5, 10)), ("o-2", _ts(5, 10, 30), _ts(5, 10, 30))])
-    stage_replay({"order_placed": orders, "shipment_created": _shipments(spark, [])}, staged, DAY)
-    run_views(spark, staged, root, ["late_shipment_alert"])
+    replay_views(spark, {"order_placed": orders, "shipment_created": _shipments(spark, [])}, root, ["late_shipment_alert"])
     assert len(spark_rows(read_view(spark, root, "late_shipment_alert"))) == 8
     timely = _shipments(spark, [("o-1", _ts(6, 9), _ts(5, 10, 40), _ts(6, 9))])
-    stage_replay({"order_placed": _orders(spark, []), "shipment_created": timely}, staged, DAY)
-    run_views(spark, staged, root, ["late_shipment_alert"])
+    replay_views(spark, {"order_placed": _orders(spark, []), "shipment_created": timely}, root, ["late_shipment_alert"])
     rows = read_view(spark, root, "late_shipment_alert")
     assert sorted(r["order_id"] for r in rows.collect()) == ["o-2"] * 4
