@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,30 +101,95 @@ def sync_sla_to_sink(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_latest().select(*SLA_SINK_COLUMNS)
 
 
-def sync_views(spark: SparkSession, views_by_sink: dict[str, tuple[DataFrame, list[str], str]],
-               root: str) -> DataFrame:
-    """Write each view to its keyed result table; one row per sink with its live key count."""
-    counts = None
-    for name, (view, keys, version) in views_by_sink.items():
-        table = VersionedTable(spark, f"{root}/{name}", keys, version)
-        table.write(view, write_id="sync")
-        latest = table.read_latest()
-        row = latest.agg(F.count(F.lit(1)).cast("long").alias("rows_latest")).select(
-            F.lit(name).alias("sink_name"), "rows_latest")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+class Sink(NamedTuple):
+    """How a view is stored: its key, its version column, and the columns in which a change counts."""
 
+    keys: list[str]
+    compared: list[str] | None = None
+    version: str = "window_end"
 
-def sync_view_sinks(spark: SparkSession, folder: str) -> DataFrame:
-    """Sync seller health, late shipments and zone status into their keyed result tables."""
-    t = read_event_tables(spark, folder)
-    sinks = {
-        "seller_health": (settled.settled_seller_health(t["seller_activity"]), SELLER_HEALTH_KEY, "window_end"),
-        "late_shipment_alert": (settled.settled_late_shipments(t["order_placed"], t["shipment_created"]),
-                                LATE_SHIPMENT_KEY, "window_end"),
-        "delivery_zone_status": (settled.settled_delivery_zones(t["delivery_update"]), ZONE_KEY, "window_end"),
+
+SINKS = {
+    "fulfillment_sla": Sink(SLA_KEY),
+    "seller_health": Sink(SELLER_HEALTH_KEY),
+    "late_shipment_alert": Sink(LATE_SHIPMENT_KEY, ["pickup_at", "shipment_id", "alert_status"]),
+    "delivery_zone_status": Sink(ZONE_KEY),
+}
+
+
+def live_sink_views(tables: dict[str, DataFrame], delay_seconds: int = 300) -> dict[str, DataFrame]:
+    """The rows that each sink is to hold: the live views over the given event tables."""
+    t = tables
+    return {
+        "fulfillment_sla": sink_rows(settled.settled_fulfillment_sla(t["order_placed"], t["delivery_update"], delay_seconds)),
+        "seller_health": settled.settled_seller_health(t["seller_activity"], delay_seconds),
+        "late_shipment_alert": settled.settled_late_shipments(t["order_placed"], t["shipment_created"], delay_seconds),
+        "delivery_zone_status": settled.settled_delivery_zones(t["delivery_update"], delay_seconds),
     }
-    return sync_views(spark, sinks, new_work_dir(spark, "view_sinks"))
+
+
+class SinkStore:
+    """The result tables that scheduled runs keep in step with the live views, in one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", SINKS[name].keys, SINKS[name].version)
+
+    def position(self) -> dt.datetime | None:
+        """Up to which arrival time the completed runs have read; None before the first one."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/runs").agg(F.max("as_of")).first()[0]
+        except AnalysisException:
+            return None
+
+    def sync(self, views: dict[str, DataFrame], as_of=None) -> DataFrame:
+        """Write what changed in the views since the last run; one row of counts per sink.
+
+        The run's position is stored after all its writes, so a run that
+        stopped half-way is simply repeated: what it wrote already counts as
+        unchanged.
+        """
+        counts = []
+        for name, view in views.items():
+            table = self.table(name)
+            written = table.sync(view, SINKS[name].compared)
+            latest = table.read_latest()
+            counts.append((name, *written, latest.count() if latest is not None else 0))
+        self.spark.createDataFrame([(as_of or dt.datetime.now(dt.timezone.utc),)], "as_of timestamp").write.mode("append").parquet(
+            f"{self.root}/runs")
+        return self.spark.createDataFrame(counts, "sink_name string, inserted_rows long, updated_rows long, "
+                                                  "withdrawn_rows long, rows_latest long")
+
+
+def sync_view_sinks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Sync seller health, late shipments and zone status into their keyed result tables.
+
+    With ``root`` the tables of earlier runs there are brought up to date, and
+    alerts that no longer hold are withdrawn.
+    """
+    views = live_sink_views(read_event_tables(spark, folder))
+    del views["fulfillment_sla"]
+    return SinkStore(spark, root or new_work_dir(spark, "view_sinks")).sync(views).select("sink_name", "rows_latest")
+
+
+SCHEDULE = (dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc), dt.datetime(2024, 2, 19, tzinfo=dt.timezone.utc), None)
+
+
+def scheduled_view_sync(spark: SparkSession, folder: str, schedule=SCHEDULE, root: str | None = None) -> DataFrame:
+    """Scheduled runs over the same result tables; each reads what had arrived by its time (None: everything).
+
+    One row per run and sink with the keys inserted, updated and withdrawn.
+    """
+    tables = read_event_tables(spark, folder)
+    store = SinkStore(spark, root or new_work_dir(spark, "scheduled_sinks"))
+    out = None
+    for run, as_of in enumerate(schedule, 1):
+        arrived = {n: t if as_of is None else t.where(F.col("produced_at") <= F.lit(as_of)) for n, t in tables.items()}
+        counts = store.sync(live_sink_views(arrived), as_of).select(F.lit(run).alias("run"), "*")
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 SYNC_CURSOR = dt.datetime(2024, 2, 12, tzinfo=dt.timezone.utc)
@@ -279,3 +346,39 @@ SELECT 'delivery_zone_status', count(*) FROM ({settled_delivery_zones_sql()})
 
 
 SYNC_VIEW_SINKS_SQL = _sync_view_sinks_sql()
+
+
+def _scheduled_view_sync_sql() -> str:
+    """What each run finds, by comparing the views at its time with those at the time of the run before."""
+    views = {"fulfillment_sla": SYNC_SLA_TO_SINK_SQL, "seller_health": settled_seller_health_sql(),
+             "late_shipment_alert": settled_late_shipments_sql(), "delivery_zone_status": settled_delivery_zones_sql()}
+    values = {"fulfillment_sla": ["orders_placed_count", "within_sla_count", "breached_sla_count", "sla_compliance_pct"],
+              "seller_health": ["activity_event_count", "listings_created_count", "responses_sent_count", "reviews_replied_count",
+                                "avg_review_score", "response_rate"],
+              "late_shipment_alert": SINKS["late_shipment_alert"].compared,
+              "delivery_zone_status": ["deliveries_finalized_count", "delivered_count", "failed_attempt_count", "returned_count",
+                                       "delivery_success_pct"]}
+    doubles = {"sla_compliance_pct", "avg_review_score", "response_rate", "delivery_success_pct"}
+    tables = ("order_placed", "shipment_created", "delivery_update", "seller_activity")
+
+    def at(view: str, condition: str) -> str:
+        arrived = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE {condition})" for t in tables)
+        return f"(WITH {arrived} SELECT *, true AS there FROM ({view}))"
+
+    conditions = ["false"] + [f"produced_at <= TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00'" if t else "true" for t in SCHEDULE]
+    parts = []
+    for run in range(1, len(conditions)):
+        for name, view in views.items():
+            same = " AND ".join(f"(n.{c} IS NOT DISTINCT FROM o.{c}" + (
+                f" OR coalesce(abs(n.{c} - o.{c}) <= 1e-9 * greatest(abs(n.{c}), abs(o.{c})), false))" if c in doubles else ")")
+                for c in values[name])
+            keys = " AND ".join(f"n.{k} IS NOT DISTINCT FROM o.{k}" for k in SINKS[name].keys)
+            parts.append(f"""
+SELECT {run} AS run, '{name}' AS sink_name, count(*) FILTER (WHERE o.there IS NULL) AS inserted_rows,
+       count(*) FILTER (WHERE n.there AND o.there AND NOT ({same})) AS updated_rows,
+       count(*) FILTER (WHERE n.there IS NULL) AS withdrawn_rows, count(n.there) AS rows_latest
+FROM {at(view, conditions[run])} n FULL OUTER JOIN {at(view, conditions[run - 1])} o ON {keys}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEDULED_VIEW_SYNC_SQL = _scheduled_view_sync_sql()

@@ -6,17 +6,21 @@ to its own ``write_id`` partition with dynamic partition overwrite, so a
 retried write replaces its own partial output and never touches earlier
 writes, and earlier versions stay readable until a compaction rewrites the
 table.  A ``_deleted`` marker withdraws a key (an alert that no longer
-holds); the read drops a key whose latest row is such a marker.
+holds); the read drops a key whose latest row is such a marker.  A table can be
+kept in step with a view: each sync writes only new and changed rows, and
+markers for keys that the view no longer has.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DELETED = "_deleted"
 WRITE_ID = "write_id"
@@ -41,6 +45,22 @@ def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str],
                        *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order_cols)])
 
 
+def _same(left: Column, right: Column, data_type: T.DataType) -> Column:
+    """Whether two values are equal; nulls are, and doubles that differ by rounding only."""
+    if not isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return left.eqNullSafe(right)
+    close = F.abs(left - right) <= 1e-9 * F.greatest(F.abs(left), F.abs(right))
+    return left.eqNullSafe(right) | F.coalesce(close, F.lit(False))
+
+
+class SyncCounts(NamedTuple):
+    """What one sync wrote."""
+
+    inserted: int
+    updated: int
+    withdrawn: int
+
+
 class VersionedTable:
     """A keyed result table at ``path`` with ``version_col`` as the row version."""
 
@@ -98,6 +118,38 @@ class VersionedTable:
         """Withdraw the given keys with delete markers carrying a version."""
         return self.write(keys_df.withColumn(DELETED, F.lit(True)), write_id)
 
+    def sync(self, view: DataFrame, compared: list[str] | None = None, write_id: str | None = None) -> SyncCounts:
+        """Bring the table in step with ``view``, which has one row per key, and count what that takes.
+
+        Keys that the table does not hold are inserted, rows whose
+        ``compared`` columns (all but the keys, by default) differ are written
+        again, and keys that the view no longer has are withdrawn with a
+        delete marker.  A sync that finds no difference writes no rows, so it
+        can be repeated.  Both sides meet in one aggregation by key, in which
+        nulls are ordinary values.
+        """
+        values = [c for c in view.columns if c not in self.keys]
+        compared = values if compared is None else compared
+        types = {f.name: f.dataType for f in view.schema.fields}
+        row = F.struct(*values)
+        stored = self.read_latest()
+        sides = view.select(*self.keys, row.alias("new"), F.lit(None).cast(T.StructType([view.schema[c] for c in values])).alias("old"))
+        if stored is not None:
+            sides = sides.unionByName(stored.select(*self.keys, row.alias("old")), allowMissingColumns=True)
+        merged = sides.groupBy(*self.keys).agg(F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
+        equal = F.lit(True)
+        for c in compared:
+            equal = equal & _same(F.col(f"new.{c}"), F.col(f"old.{c}"), types[c])
+        change = (F.when(F.col("old").isNull(), F.lit("inserted")).when(F.col("new").isNull(), F.lit("withdrawn"))
+                  .when(~equal, F.lit("updated")))
+        counts = Observation(f"sync_{uuid.uuid4().hex[:12]}")
+        changed = (merged.withColumn("change", change).where(F.col("change").isNotNull())
+                   .observe(counts, *[F.count_if(F.col("change") == n).alias(n) for n in SyncCounts._fields]))
+        kept = F.coalesce("new", "old")
+        self.write(changed.select(*self.keys, *[kept[c].alias(c) for c in values], (F.col("change") == "withdrawn").alias(DELETED)),
+                   write_id)
+        return SyncCounts(*[int(counts.get.get(n) or 0) for n in SyncCounts._fields])
+
     def history(self) -> DataFrame | None:
         """Every stored row, all versions and markers included."""
         return self._stored()

@@ -95,6 +95,7 @@ SINK_CASES = [
     (sink_jobs.sync_new_windows, sink_jobs.SYNC_NEW_WINDOWS_SQL),
     (sink_jobs.merge_sla_sink, sink_jobs.MERGE_SLA_SINK_SQL),
     (sink_jobs.sync_view_sinks, sink_jobs.SYNC_VIEW_SINKS_SQL),
+    (sink_jobs.scheduled_view_sync, sink_jobs.SCHEDULED_VIEW_SYNC_SQL),
     (rec_jobs.run_reconciliation, rec_jobs.RUN_RECONCILIATION_SQL),
 ]
 

@@ -10,7 +10,8 @@ from shipwatch.operators import dedup, reconcile
 from shipwatch.plans import sinks
 from shipwatch.session import new_work_dir
 from shipwatch.sources.audit import AuditTrail
-from shipwatch.tables import read_table
+from shipwatch.sources.versioned import VersionedTable
+from shipwatch.tables import read_event_tables, read_table
 
 UTC = dt.timezone.utc
 
@@ -76,3 +77,31 @@ def test_quarantine_leaves_out_a_sound_copy(spark, small):
     out = new_work_dir(spark, "quarantine_test")
     quarantine_rows(sound.union(sound.withColumn("status", F.lit("lost"))), "delivery_update", out)
     assert [r["status"] for r in spark.read.parquet(out).collect()] == ["lost"]
+
+
+def test_sync_writes_only_differences_and_withdraws(spark):
+    # Made-up view rows for the test: (zone, hour, score, note).
+    frame = lambda rows: spark.createDataFrame([(z, dt.datetime(2024, 2, 5, h, tzinfo=UTC), s, n) for z, h, s, n in rows],
+                                               "zone string, window_end timestamp, score double, note string")
+    table = VersionedTable(spark, new_work_dir(spark, "sync_test"), ["zone"], "window_end")
+    first = [("a", 1, 1.0, "x"), (None, 1, None, "x"), ("c", 1, 0.3, "x")]
+    second = [("a", 1, 2.0, "x"), (None, 1, None, "y"), ("d", 1, 1.0, "x")]
+    assert table.sync(frame(first), ["score"]) == (3, 0, 0)
+    assert table.sync(frame(first), ["score"]) == (0, 0, 0)
+    assert table.sync(frame([(z, h, s and s + 1e-12, n) for z, h, s, n in first]), ["score"]) == (0, 0, 0)
+    assert table.sync(frame(second), ["score"]) == (1, 1, 1)
+    assert {(r["zone"], r["score"]) for r in table.read_latest().collect()} == {("a", 2.0), (None, None), ("d", 1.0)}
+    assert table.history().count() == 6
+    assert table.sync(frame(second), ["score", "note"]) == (0, 1, 0)
+    assert table.sync(frame(first), ["score"]) == (1, 1, 1)
+    assert table.sync(frame([]), ["score"]) == (0, 0, 3) and table.read_latest().count() == 0
+
+
+def test_a_repeated_scheduled_run_writes_nothing(spark, small):
+    store = sinks.SinkStore(spark, new_work_dir(spark, "schedule_test"))
+    views = sinks.live_sink_views(read_event_tables(spark, small))
+    assert store.position() is None
+    store.sync(views)
+    rows = store.table("late_shipment_alert").history().count()
+    assert {tuple(r)[1:4] for r in sinks.SinkStore(spark, store.root).sync(views).collect()} == {(0, 0, 0)}
+    assert store.table("late_shipment_alert").history().count() == rows and store.position() is not None
