@@ -10,8 +10,9 @@ aggregation keeps a hot key cheap.  Only the one-row summary of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import shift_seconds, window_floor
 from ..schemas import SLA_KEY
@@ -94,6 +95,41 @@ def raise_if_failed(summary: DataFrame) -> dict:
     return row
 
 
+def compare_rows(live: DataFrame, batch: DataFrame, window: Column | str, columns: list[str]) -> DataFrame:
+    """Compare two versions of a view row by row, with multiplicity, and report per window.
+
+    Rows are equal when all ``columns`` are: nulls are ordinary values and
+    doubles are rounded to 6 places.  ``window`` names or computes the window
+    start.  One row per window on either side, with its rows on each side and
+    those without an equal partner on the other; a changed row counts in both.
+    """
+    doubles = {f.name for f in live.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    values = [(F.round(c, 6) if c in doubles else F.col(c)).alias(f"_{i}") for i, c in enumerate(columns)]
+
+    def side(df: DataFrame, is_live: int) -> DataFrame:
+        start = F.col(window) if isinstance(window, str) else window
+        return df.select(start.alias("window_start"), *values, F.lit(is_live).alias("_live"))
+
+    equal_rows = side(live, 1).unionByName(side(batch, 0)).groupBy("window_start", *[f"_{i}" for i in range(len(columns))]).agg(
+        F.sum("_live").alias("_l"), F.sum(1 - F.col("_live")).alias("_b"))
+    zero = F.lit(0)
+    out = equal_rows.groupBy("window_start").agg(
+        F.sum("_l").alias("live_rows"), F.sum("_b").alias("batch_rows"),
+        F.sum(F.greatest(F.col("_l") - F.col("_b"), zero)).alias("live_only_rows"),
+        F.sum(F.greatest(F.col("_b") - F.col("_l"), zero)).alias("batch_only_rows"))
+    differs = (F.col("live_only_rows") > 0) | (F.col("batch_only_rows") > 0)
+    return out.withColumn("status", F.when(differs, F.lit("diverged")).otherwise(F.lit("within_tolerance")))
+
+
+def require_agreement(windows: DataFrame) -> None:
+    """Fail the run, naming some windows, when any compared window diverges."""
+    diverged = windows.where(F.col("status") == "diverged")
+    count = diverged.count()
+    if count:
+        some = ", ".join(f"{r['view_name']} {r['window_start']}" for r in diverged.orderBy("view_name", "window_start").limit(5).collect())
+        raise ReconciliationFailed(f"{count} windows of live views diverged from the batch views, the first being {some}")
+
+
 def latest_check(audit: DataFrame) -> DataFrame:
     """Audit rows of the most recent check (greatest ``checked_at``)."""
     return audit.where(F.col("checked_at") == audit.select(F.max("checked_at")).scalar())

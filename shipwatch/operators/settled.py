@@ -71,9 +71,8 @@ def settled_seller_alerts_sql(delay_seconds: int = 300) -> str:
     return views.seller_health_alerts_sql(_on_time("seller_activity", delay_seconds))
 
 
-def settled_late_shipments_sql(delay_seconds: int = 300) -> str:
-    alerts = views.late_shipment_alerts_sql(_on_time("order_placed", delay_seconds),
-                                            _on_time("shipment_created", delay_seconds))
+def keyed_late_shipments_sql(alerts: str) -> str:
+    """One alert per window and order, as :func:`keyed_late_shipments` picks it."""
     return f"""
 SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start, order_id
@@ -85,6 +84,11 @@ SELECT * EXCLUDE (_rn) FROM (
 """
 
 
+def settled_late_shipments_sql(delay_seconds: int = 300) -> str:
+    return keyed_late_shipments_sql(views.late_shipment_alerts_sql(_on_time("order_placed", delay_seconds),
+                                                                  _on_time("shipment_created", delay_seconds)))
+
+
 def settled_delivery_zones_sql(delay_seconds: int = 300) -> str:
     return views.delivery_zone_status_sql(_on_time("delivery_update", delay_seconds))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import shift_seconds
-from ..operators import chained, faults, reconcile, recompute, settled
+from ..operators import chained, faults, reconcile, recompute, settled, views
 from ..operators.gate import late_sql as _late_sql
 from ..operators.gate import on_time_sql
 from ..operators.gate import rejected_rows
@@ -19,7 +19,9 @@ from ..schemas import SLA_KEY, SLA_SINK_COLUMNS
 from ..session import new_work_dir
 from ..sources.audit import AuditTrail
 from ..sources.versioned import VersionedTable
+from ..streaming.live import VIEW_COLUMNS, LateLimits, read_view
 from ..tables import read_event_tables, read_table
+from . import streams
 from .sinks import (_SLA_COLS, SYNC_SLA_TO_SINK_SQL, latest_sla, latest_sla_sql, seeded_sla_table,
                     sink_rows)
 
@@ -131,6 +133,76 @@ def fault_drill_reconciliation(spark: SparkSession, folder: str, seed: int = 42,
     return reconcile.check_summary(reconcile.reconcile(live, recompute.recompute_sla(faulted, deliveries)))
 
 
+def batch_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five views over all rows, too-late ones included, each in the shape of its live result table."""
+    t = tables
+    health = views.seller_health(t["seller_activity"])
+    return {
+        "fulfillment_sla": views.fulfillment_sla(t["order_placed"], t["delivery_update"]),
+        "seller_health": health,
+        "seller_health_alerts": views.seller_health_alerts(health),
+        "late_shipment_alert": settled.keyed_late_shipments(views.late_shipment_alerts(t["order_placed"], t["shipment_created"])),
+        "delivery_zone_status": views.delivery_zone_status(t["delivery_update"]),
+    }
+
+
+def reconcile_live_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Compare the result tables of all live views with batch views over the whole log, window by window.
+
+    ``root`` is the folder of running live views; without it the tables are
+    replayed first.  Pass the result to :func:`reconcile.require_agreement` to
+    fail a scheduled run when a window diverges.
+    """
+    root = root or streams.run_all_views(spark, folder)
+    out = None
+    for name, batch in batch_views(read_event_tables(spark, folder)).items():
+        window = shift_seconds("alert_window_end", -3600) if name == "seller_health_alerts" else "window_start"
+        columns = ["order_id", "pickup_at", "shipment_id", "alert_status"] if name == "late_shipment_alert" else VIEW_COLUMNS[name]
+        live = read_view(spark, root, name)
+        found = reconcile.compare_rows(batch.limit(0) if live is None else live, batch, window, columns).select(
+            F.lit(name).alias("view_name"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+TOLERANT_SECONDS = 21600
+
+
+def watermark_switch_recovery(spark: SparkSession, folder: str, tolerant_seconds: int = TOLERANT_SECONDS,
+                              audit_path: str | None = None) -> DataFrame:
+    """Check the live SLA view, replay the log under a wider lateness limit, switch to that view and check again.
+
+    The live views of one folder can run under several limits side by side;
+    readers are switched once the new view has caught up.  One row per window
+    key with both live values, the batch value and both verdicts, which are
+    also appended to the audit.
+    """
+    tables = {n: read_table(spark, folder, n) for n in ("order_placed", "delivery_update")}
+    live = LateLimits(spark, new_work_dir(spark, "limits"), ["fulfillment_sla"])
+    trail = AuditTrail(spark, audit_path or new_work_dir(spark, "audit"))
+    stored = VersionedTable(spark, new_work_dir(spark, "sla_batch"), SLA_KEY, "window_end")
+    stored.write(recompute.recompute_sla(tables["order_placed"], tables["delivery_update"]).select(*SLA_SINK_COLUMNS), write_id="recompute")
+    batch = stored.read_latest()
+    checks, prior = [], None
+    for limit in (300, tolerant_seconds):
+        live.switch(tables, limit)
+        view = live.read("fulfillment_sla")
+        verdicts = reconcile.reconcile(batch.limit(0) if view is None else view, batch, prior=prior)
+        stamp = dt.datetime.now(dt.timezone.utc)
+        trail.append(reconcile.with_check_time(verdicts, F.lit(stamp)))
+        checks.append(trail.read().where(F.col("checked_at") == F.lit(stamp)))
+        prior = diverged_keys_after(checks[-1])
+    first, second = checks
+    rows = first.select(*SLA_KEY, F.col("streaming_value").alias("standard_value"), F.lit(None).cast("long").alias("tolerant_value"),
+                        "batch_value", F.col("status").alias("first_status"), F.lit(None).cast("string").alias("second_status"))
+    rows = rows.unionByName(second.select(
+        *SLA_KEY, F.lit(None).cast("long").alias("standard_value"), F.col("streaming_value").alias("tolerant_value"), "batch_value",
+        F.lit(None).cast("string").alias("first_status"), F.col("status").alias("second_status")))
+    merged = rows.groupBy(*SLA_KEY).agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("standard_value", "tolerant_value", "batch_value")],
+                                        *[F.coalesce(F.max(c), F.lit("within_tolerance")).alias(c) for c in ("first_status", "second_status")])
+    return merged
+
+
 # Reference SQL for DuckDB over the same tables.
 
 _BATCH = f"({recompute_sla_sql()})"
@@ -296,3 +368,48 @@ def fault_recovery_drill(spark: SparkSession, folder: str, profile: faults.Fault
     return out.withColumn("seconds_after_off",
                           (F.unix_micros("checked_at") - F.unix_micros(off)) / F.lit(1_000_000)).withColumn(
         "seconds_after_off", F.col("seconds_after_off").cast("long"))
+
+
+def _compare_rows_sql(name: str, live: str, batch: str, window: str, columns: list[str]) -> str:
+    doubles = {"sla_compliance_pct", "avg_review_score", "response_rate", "current_score", "previous_score", "delivery_success_pct"}
+    values = ", ".join(f"round({c}, 6) AS {c}_" if c in doubles else f"{c} AS {c}_" for c in columns)
+    return f"""
+SELECT '{name}' AS view_name, ws AS window_start, sum(l)::BIGINT AS live_rows, sum(b)::BIGINT AS batch_rows,
+       sum(greatest(l - b, 0))::BIGINT AS live_only_rows, sum(greatest(b - l, 0))::BIGINT AS batch_only_rows,
+       CASE WHEN sum(abs(l - b)) > 0 THEN 'diverged' ELSE 'within_tolerance' END AS status
+FROM (SELECT ws, sum(l) AS l, sum(1 - l) AS b
+      FROM (SELECT {window} AS ws, {values}, 1 AS l FROM ({live}) UNION ALL SELECT {window}, {values}, 0 FROM ({batch}))
+      GROUP BY {", ".join(["ws", *(f"{c}_" for c in columns)])})
+GROUP BY ws"""
+
+
+def _reconcile_live_views_sql() -> str:
+    keyed_batch = settled.keyed_late_shipments_sql(views.LATE_SHIPMENT_ALERTS_SQL)
+    sides = {
+        "fulfillment_sla": (settled.SETTLED_FULFILLMENT_SLA_SQL, views.FULFILLMENT_SLA_SQL),
+        "seller_health": (settled.SETTLED_SELLER_HEALTH_SQL, views.SELLER_HEALTH_SQL),
+        "seller_health_alerts": (settled.SETTLED_SELLER_ALERTS_SQL, views.SELLER_HEALTH_ALERTS_SQL),
+        "late_shipment_alert": (settled.SETTLED_LATE_SHIPMENTS_SQL, keyed_batch),
+        "delivery_zone_status": (settled.SETTLED_DELIVERY_ZONES_SQL, views.DELIVERY_ZONE_STATUS_SQL),
+    }
+    parts = []
+    for name, (live, batch) in sides.items():
+        window = "alert_window_end - INTERVAL 1 HOUR" if name == "seller_health_alerts" else "window_start"
+        columns = ["order_id", "pickup_at", "shipment_id", "alert_status"] if name == "late_shipment_alert" else VIEW_COLUMNS[name]
+        parts.append(_compare_rows_sql(name, live, batch, window, columns))
+    return "\nUNION ALL\n".join(parts)
+
+
+RECONCILE_LIVE_VIEWS_SQL = _reconcile_live_views_sql()
+
+_KEYS = ", ".join(SLA_KEY)
+WATERMARK_SWITCH_RECOVERY_SQL = f"""
+SELECT {_KEYS}, s AS standard_value, t AS tolerant_value, b AS batch_value,
+       CASE WHEN s <> b THEN 'diverged' ELSE 'within_tolerance' END AS first_status,
+       CASE WHEN t <> b THEN 'diverged' WHEN s <> b THEN 'converged' ELSE 'within_tolerance' END AS second_status
+FROM (SELECT {_KEYS}, sum(s)::BIGINT AS s, sum(t)::BIGINT AS t, sum(b)::BIGINT AS b
+      FROM (SELECT {_KEYS}, within_sla_count AS s, 0 AS t, 0 AS b FROM ({settled_fulfillment_sla_sql()})
+            UNION ALL SELECT {_KEYS}, 0, within_sla_count, 0 FROM ({settled_fulfillment_sla_sql(TOLERANT_SECONDS)})
+            UNION ALL SELECT {_KEYS}, 0, 0, within_sla_count FROM {_BATCH})
+      GROUP BY {_KEYS})
+"""

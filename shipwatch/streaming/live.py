@@ -379,3 +379,28 @@ def read_view(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     table = VersionedTable(spark, f"{root}/{owner}/views/{name}", VIEW_KEYS[name], BATCH)
     latest = table.read_latest()
     return None if latest is None else latest.select(*VIEW_COLUMNS[name])
+
+
+class LateLimits:
+    """The same live views under several lateness limits, each with its own state, and the one that readers use."""
+
+    def __init__(self, spark: SparkSession, root: str, names: list[str]):
+        self.spark, self.root, self.names = spark, root.rstrip("/"), names
+
+    def limit_root(self, delay_seconds: int) -> str:
+        return f"{self.root}/limit-{delay_seconds}"
+
+    def switch(self, tables: dict[str, DataFrame], delay_seconds: int, chunk_seconds: int = 7 * 86400) -> None:
+        """Replay the log under this limit, from its start if the limit is new, then turn readers to the result."""
+        replay_views(self.spark, tables, self.limit_root(delay_seconds), self.names, delay_seconds, chunk_seconds)
+        now = int(time.time() * MICROS)
+        self.spark.createDataFrame([(now, delay_seconds)], "since long, delay_seconds int").write.mode("append").parquet(
+            f"{self.root}/current")
+
+    def current(self) -> int:
+        """The limit, in seconds, that readers use now."""
+        return self.spark.read.parquet(f"{self.root}/current").agg(F.max_by("delay_seconds", "since")).first()[0]
+
+    def read(self, name: str) -> DataFrame | None:
+        """A view's content under the current limit."""
+        return read_view(self.spark, self.limit_root(self.current()), name)

@@ -8,15 +8,16 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shipwatch.operators import settled
-from shipwatch.plans import streams
-from shipwatch.schemas import ORDER_PLACED, SELLER_ACTIVITY, SHIPMENT_CREATED
+from shipwatch.operators import reconcile, settled, views
+from shipwatch.plans import reconciliation, streams
+from shipwatch.schemas import ORDER_PLACED, SELLER_ACTIVITY, SELLER_HEALTH_KEY, SHIPMENT_CREATED
 from shipwatch.session import new_work_dir
 from shipwatch.sources.replay import replay
-from shipwatch.streaming.live import read_view, replay_views, run_views
+from shipwatch.sources.versioned import VersionedTable
+from shipwatch.streaming.live import VIEW_COLUMNS, read_view, replay_views, run_views
 from shipwatch.tables import read_event_tables, read_table
 
-from .oracle import spark_rows
+from .oracle import assert_same, spark_rows
 
 DAY = 86400
 
@@ -34,6 +35,8 @@ def _settled(t):
 def test_all_live_views_equal_settled_views(spark, small):
     root = streams.run_all_views(spark, small, chunk_seconds=4 * DAY)
     want = _settled(read_event_tables(spark, small))
+    report = reconciliation.reconcile_live_views(spark, small, root)
+    assert_same(report, small, reconciliation.RECONCILE_LIVE_VIEWS_SQL)
     for name, expected in want.items():
         got = read_view(spark, root, name)
         got_rows = [] if got is None else spark_rows(got)
@@ -111,3 +114,24 @@ def test_late_shipment_alert_is_withdrawn_by_a_timely_shipment(spark):
     replay_views(spark, {"order_placed": _orders(spark, []), "shipment_created": timely}, root, ["late_shipment_alert"])
     rows = read_view(spark, root, "late_shipment_alert")
     assert sorted(r["order_id"] for r in rows.collect()) == ["o-2"] * 4
+
+
+def test_one_damaged_live_row_fails_the_run(spark):
+    root = new_work_dir(spark, "damage")
+    rows = _activity(spark, [(_ts(5, 10, 5), _ts(5, 10, 5), 4.0), (_ts(5, 12, 5), _ts(5, 12, 5), 4.5)])
+    replay_views(spark, {"seller_activity": rows}, root, ["seller_health"])
+    compare = lambda: reconcile.compare_rows(read_view(spark, root, "seller_health"), views.seller_health(rows), "window_start",
+                                             VIEW_COLUMNS["seller_health"]).withColumn("view_name", F.lit("seller_health"))
+    reconcile.require_agreement(compare())
+    table = VersionedTable(spark, f"{root}/seller_health/views/seller_health", SELLER_HEALTH_KEY, "batch_id")
+    damaged = table.read_latest().where(F.hour("window_start") == 12).withColumns({"response_rate": F.lit(0.5), "batch_id": F.lit(99).cast("long")})
+    table.write(damaged.drop("inserted_at"), write_id="damage")
+    with pytest.raises(reconcile.ReconciliationFailed, match="1 windows"):
+        reconcile.require_agreement(compare())
+
+
+def test_windows_converge_after_the_switch_to_a_wider_limit(spark, small):
+    path = new_work_dir(spark, "audit")
+    found = reconciliation.watermark_switch_recovery(spark, small, audit_path=path)
+    assert_same(found, small, reconciliation.WATERMARK_SWITCH_RECOVERY_SQL)
+    assert spark.read.parquet(path).select("checked_at").distinct().count() == 2
