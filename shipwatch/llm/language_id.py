@@ -32,7 +32,7 @@ SCRIPTS = ("none", "other", *dict.fromkeys(name for name, _, _ in SCRIPT_RANGES)
 GRAM_BITS = 16
 NO_GRAM = 1 << GRAM_BITS
 UNDETERMINED = "und"
-LANGUAGE_TYPE = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
+LANGUAGE_TYPE = "struct<lang: string, score: double, known: double, spans: array<struct<start: int, end: int, lang: string>>>"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
 
 
@@ -197,8 +197,8 @@ def _label(part: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
         known = np.zeros(words, bool)
     if not n_lang:
         empty = pa.array([[]] * rows, pa.list_(_SPAN))
-        return pa.StructArray.from_arrays([pa.array([UNDETERMINED] * rows), pa.array(np.zeros(rows)), empty],
-                                          ["lang", "score", "spans"])
+        return pa.StructArray.from_arrays([pa.array([UNDETERMINED] * rows), pa.array(np.zeros(rows)), pa.array(np.zeros(rows)), empty],
+                                          ["lang", "score", "known", "spans"])
     label = best_path(scores, found.first, penalty)
     covered = np.bincount(doc * n_lang + label, length * known, rows * n_lang).reshape(rows, n_lang)
     total = np.bincount(doc, length, rows)
@@ -214,7 +214,8 @@ def _label(part: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     per_row = np.r_[0, np.cumsum(np.bincount(doc[starts_run], minlength=rows))]
     return pa.StructArray.from_arrays([
         pa.array(names[np.where(total > 0, best, n_lang)], pa.string()), pa.array(score),
-        pa.ListArray.from_arrays(pa.array(per_row, pa.int32()), spans)], ["lang", "score", "spans"])
+        pa.array(covered.sum(1) / np.maximum(total, 1)),
+        pa.ListArray.from_arrays(pa.array(per_row, pa.int32()), spans)], ["lang", "score", "known", "spans"])
 
 
 def _text_starts(part: pa.Array) -> np.ndarray:
@@ -226,13 +227,14 @@ def _text_starts(part: pa.Array) -> np.ndarray:
 
 
 def identify_language(text: str | Column, model: LanguageModel, switch_penalty: float = 6.0) -> Column:
-    """Language of a text column as a struct of lang, score and spans.
+    """Language of a text column as a struct of lang, score, known and spans.
 
     ``lang`` is a learned language, or ``und`` for a null text, a text without
     a letter, or a model that has learned nothing.  ``score`` (0 to 1) is the
     share of letters labelled with that language; letters of scripts that no
     learned language uses count for none, so a text made only of them gets
-    the first learned language with score 0.  ``spans`` are runs of words of
+    the first learned language with score 0.  ``known`` is the share of letters
+    labelled with any learned language.  ``spans`` are runs of words of
     one language, as code-point positions.  Only the text is looked at.
     """
     @F.arrow_udf(LANGUAGE_TYPE)

@@ -131,19 +131,24 @@ def plan_mix(documents: DataFrame, schedules: Sequence[Schedule] = FADING_SCHEDU
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``documents`` in training order, repeated or left out as planned.
 
-    All columns are kept.  The last pass over a source may end inside a
-    document, which then has only its first words.  doc_id is taken to name
-    one row; rows that share it each follow every plan made for it.
+    All columns are kept.  Documents stay whole: where the last pass over a
+    source ends inside one, it is taken if most of it belongs to the pass.
+    Only a document with over a twentieth of its source's target is cut to its
+    first words there.  Rows count by doc_id, source and text, so equal rows
+    and rows without a doc_id each get a plan of their own.
     """
-    plan = plan_mix(documents, **options).where("taken > 0").select(
-        F.col("doc_id").alias("mix_id"), F.struct("size", "taken", "positions").alias("plan"))
-    text = F.col("document.text")
-    left = F.col("plan.taken") - F.col("pass") * F.col("plan.size")
+    rows = documents.select(F.struct(*documents.columns).alias("document"),  # one column, so no name can clash
+                            F.xxhash64("doc_id", "source", "text").alias("mix_id"))
+    plan = plan_mix(rows.select(F.col("mix_id").alias("doc_id"), "document.source", "document.text"), **options).where("taken > 0")
+    plan = plan.select(F.col("doc_id").alias("mix_id"), F.struct("size", "taken", "positions", "target").alias("plan"))
+    text, size = F.col("document.text"), F.col("plan.size")
+    left = F.col("plan.taken") - F.col("pass") * size
+    large = size > F.col("plan.target") / 20
     first_words = F.array_join(F.slice(F.regexp_extract_all(
         text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.greatest(left, F.lit(1)).cast("int")), "")
-    cut = F.when(left < F.col("plan.size"), first_words).otherwise(text)
-    return (documents.select(F.struct(*documents.columns).alias("document"))  # one column, so no name can clash
-            .join(plan, F.col("document.doc_id") == F.col("mix_id"))
+    # Equal rows are interchangeable, so one of them serves all their plans.
+    return (rows.groupBy("mix_id").agg(F.first("document").alias("document")).join(plan, "mix_id")
             .select("document", "mix_id", "plan", F.posexplode("plan.positions").alias("pass", "position"))
-            .withColumn("document", F.col("document").withField("text", cut))
+            .where(large | (2 * left >= size))
+            .withColumn("document", F.col("document").withField("text", F.when(large & (left < size), first_words).otherwise(text)))
             .orderBy("position", "mix_id").select("document.*"))
