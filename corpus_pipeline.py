@@ -1,8 +1,7 @@
 """Turn raw documents into packed training sequences.
 
 Five stages run one after the other.  Each reads what the one before it wrote,
-so a failed run can go on from the last finished stage, and all but the last
-return documents in their original columns.
+and all but the last return documents in their original columns.
 """
 
 from __future__ import annotations
@@ -16,13 +15,23 @@ from shipwatch.tables import read_table
 
 # Pieces packed together in one task; each carries up to 8 KB of token ids, so a group stays below 32 MB.
 WIDE_GROUP_ROWS = 4096
+# Bytes handed to a Python worker at a time; its working arrays take several times as much.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label every document with its language; drop texts without letters or without a main language."""
+    """Label every document with its language; drop texts without letters or mostly in no language of the labels.
+
+    A text in several known languages stays, with the most frequent one.
+    Where no document has a label, nothing can be learned, and all texts with
+    letters stay as they are.
+    """
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("document"), language_id.identify_language("text", model).alias("found"))
-    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.score") >= 0.5))
+    kept = found.where((F.col("found.lang") != language_id.UNDETERMINED) & (F.col("found.known") >= 0.5))
     return kept.select(F.col("document").withField("lang", F.col("found.lang")).alias("document")).select("document.*")
 
 
@@ -33,9 +42,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_first_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    """Keep the document with the smallest doc_id of each group of near-duplicates, and one of rows equal in doc_id and text."""
     groups = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.join(groups, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("document"), F.xxhash64("doc_id", "text").alias("row_id"))
+    repeated = (docs.groupBy(F.xxhash64("doc_id", "text").alias("row_id")).agg(F.count("*").alias("rows")).where("rows > 1")
+                .select("row_id"))
+    single = rows.join(repeated, "row_id", "left_anti").select("document")
+    return single.union(rows.join(repeated, "row_id", "left_semi").dropDuplicates(["row_id"]).select("document")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +82,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table; every stage's result stays under the checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     root = new_work_dir(spark, "corpus-pipeline")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{root}/{number}.parquet"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            path = f"{root}/{number}.parquet"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
