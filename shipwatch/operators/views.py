@@ -7,6 +7,8 @@ the shuffle.  Window sizes, thresholds and limits are parameters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,30 @@ def fulfillment_sla(orders: DataFrame, deliveries: DataFrame, size_seconds: int
         half_up_percent("within_sla_count", "delivered_count").alias("sla_compliance_pct"))
 
 
+def seller_activity_sums(activity: DataFrame, size_seconds: int = 3600) -> DataFrame:
+    """What the seller health view counts and adds up, per hour, seller and state; sums of parts can be added up again."""
+    t = F.col("activity_type")
+    return (_tumble(activity, "event_time", size_seconds)
+            .groupBy("window_start", "seller_id", "state_code").agg(
+                F.count(F.lit(1)).alias("activity_event_count"),
+                F.count_if(t == "listing_created").alias("listings_created_count"),
+                F.count_if(t == "response_sent").alias("responses_sent_count"),
+                F.count_if(t == "review_replied").alias("reviews_replied_count"),
+                F.count_if(t.isin("listing_created", "listing_updated")).alias("listings_count"),
+                F.count("review_score").alias("score_count"),
+                F.coalesce(F.sum("review_score"), F.lit(0.0)).alias("score_sum")))
+
+
+def seller_health_of(sums: DataFrame, size_seconds: int = 3600, keep_sums: Sequence[str] = ()) -> DataFrame:
+    """The seller health view from its sums; ``keep_sums`` are carried along."""
+    return sums.select(
+        "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
+        "seller_id", "state_code", "activity_event_count", "listings_created_count",
+        "responses_sent_count", "reviews_replied_count",
+        F.try_divide("score_sum", "score_count").alias("avg_review_score"),
+        safe_ratio("responses_sent_count", "listings_count").alias("response_rate"), *keep_sums)
+
+
 def seller_health(activity: DataFrame, size_seconds: int = 3600) -> DataFrame:
     """Hourly activity counts, mean review score and response rate per seller and state.
 
@@ -54,20 +80,7 @@ def seller_health(activity: DataFrame, size_seconds: int = 3600) -> DataFrame:
     null when there were no listings.  The mean covers every non-null
     ``review_score`` in the group, whatever the activity type.
     """
-    t = F.col("activity_type")
-    agg = (_tumble(activity, "event_time", size_seconds)
-           .groupBy("window_start", "seller_id", "state_code").agg(
-               F.count(F.lit(1)).alias("activity_event_count"),
-               F.count_if(t == "listing_created").alias("listings_created_count"),
-               F.count_if(t == "response_sent").alias("responses_sent_count"),
-               F.count_if(t == "review_replied").alias("reviews_replied_count"),
-               F.avg("review_score").alias("avg_review_score"),
-               F.count_if(t.isin("listing_created", "listing_updated")).alias("_listings")))
-    return agg.select(
-        "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
-        "seller_id", "state_code", "activity_event_count", "listings_created_count",
-        "responses_sent_count", "reviews_replied_count", "avg_review_score",
-        safe_ratio("responses_sent_count", "_listings").alias("response_rate"))
+    return seller_health_of(seller_activity_sums(activity, size_seconds), size_seconds)
 
 
 def seller_health_alerts(health: DataFrame, threshold: float = 3.5, step_seconds: int = 3600,
@@ -119,24 +132,33 @@ def late_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit_seconds:
         "shipment_id", "alert_status")
 
 
+def delivery_zone_sums(deliveries: DataFrame, size_seconds: int = 300) -> DataFrame:
+    """Final scans by outcome per scan window and delivery zone; sums of parts can be added up again."""
+    s = F.col("status")
+    return (_tumble(final_updates(deliveries), "scanned_at", size_seconds)
+            .groupBy("window_start", "delivery_zone").agg(
+                F.count(F.lit(1)).alias("deliveries_finalized_count"),
+                F.count_if(s == "delivered").alias("delivered_count"),
+                F.count_if(s == "failed_attempt").alias("failed_attempt_count"),
+                F.count_if(s == "returned").alias("returned_count")))
+
+
+def delivery_zone_status_of(sums: DataFrame, size_seconds: int = 300) -> DataFrame:
+    """The zone view from its sums."""
+    return sums.select(
+        "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
+        "delivery_zone", "deliveries_finalized_count", "delivered_count", "failed_attempt_count",
+        "returned_count",
+        half_up_percent("delivered_count", "deliveries_finalized_count").alias("delivery_success_pct"))
+
+
 def delivery_zone_status(deliveries: DataFrame, size_seconds: int = 300) -> DataFrame:
     """Final outcomes and success rate per scan window and delivery zone.
 
     Every final scan counts, whatever its status; ``delivery_success_pct`` is
     100 * delivered / finalized, half-up to two places.
     """
-    s = F.col("status")
-    agg = (_tumble(final_updates(deliveries), "scanned_at", size_seconds)
-           .groupBy("window_start", "delivery_zone").agg(
-               F.count(F.lit(1)).alias("deliveries_finalized_count"),
-               F.count_if(s == "delivered").alias("delivered_count"),
-               F.count_if(s == "failed_attempt").alias("failed_attempt_count"),
-               F.count_if(s == "returned").alias("returned_count")))
-    return agg.select(
-        "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
-        "delivery_zone", "deliveries_finalized_count", "delivered_count", "failed_attempt_count",
-        "returned_count",
-        half_up_percent("delivered_count", "deliveries_finalized_count").alias("delivery_success_pct"))
+    return delivery_zone_status_of(delivery_zone_sums(deliveries, size_seconds), size_seconds)
 
 
 # Reference SQL for DuckDB over the same tables (each registered as a view

@@ -22,9 +22,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import floor_div
+
 DELETED = "_deleted"
 WRITE_ID = "write_id"
 INSERTED_AT = "inserted_at"
+DAY = "_day"
+
+
+def day_number(col: str) -> Column:
+    """UTC day number of a timestamp column (days since the epoch)."""
+    return floor_div(F.unix_micros(col), 86400 * 1_000_000).cast("int")
 
 
 def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str],
@@ -62,13 +70,18 @@ class SyncCounts(NamedTuple):
 
 
 class VersionedTable:
-    """A keyed result table at ``path`` with ``version_col`` as the row version."""
+    """A keyed result table at ``path`` with ``version_col`` as the row version.
+
+    With ``day_of`` the table is also partitioned by the UTC day of that key
+    column, so that a read of some days leaves the others alone.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], version_col: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], version_col: str, day_of: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.version_col = version_col
+        self.day_of = day_of
         self.schema = None  # of the last write, so that a table without rows reads as an empty frame
 
     def _stored(self) -> DataFrame | None:
@@ -110,8 +123,9 @@ class VersionedTable:
         self.schema = df.withColumn(WRITE_ID, F.lit(write_id)).schema
         obs = Observation(f"rows_{write_id}_{uuid.uuid4().hex[:12]}")
         out = df.withColumn(WRITE_ID, F.lit(write_id)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(WRITE_ID).parquet(self.path))
+        days = [] if self.day_of is None else [DAY]
+        (out.withColumns({DAY: day_number(self.day_of) for _ in days}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*days, WRITE_ID).parquet(self.path))
         return int(obs.get.get("rows", 0))
 
     def delete(self, keys_df: DataFrame, write_id: str | None = None) -> int:
@@ -154,17 +168,23 @@ class VersionedTable:
         """Every stored row, all versions and markers included."""
         return self._stored()
 
-    def read_latest(self, value_cols: list[str] | None = None) -> DataFrame | None:
+    def read_latest(self, value_cols: list[str] | None = None, days: list[int] | None = None, below=None) -> DataFrame | None:
         """One row per live key: greatest version, then latest insert.
 
-        None when nothing was ever written; empty after a write without rows.
+        ``days`` restricts the read to these day numbers of a table with
+        ``day_of``, and ``below`` to smaller versions.  None when nothing was
+        ever written; empty after a write without rows.
         """
         stored = self._stored()
         if stored is None:
             return None
+        if days is not None and DAY in stored.columns:
+            stored = stored.where(F.col(DAY).isin(*days))
+        if below is not None:
+            stored = stored.where(F.col(self.version_col) < below)
         if value_cols is None:
             value_cols = [c for c in stored.columns
-                          if c not in self.keys and c not in (self.version_col, INSERTED_AT, WRITE_ID, DELETED)]
+                          if c not in self.keys and c not in (self.version_col, INSERTED_AT, WRITE_ID, DELETED, DAY)]
         latest = latest_rows(stored, self.keys, [self.version_col, INSERTED_AT],
                              value_cols + [DELETED])
         return latest.where(~F.col(DELETED)).drop(DELETED)
@@ -181,7 +201,7 @@ class VersionedTable:
         if stored is None:
             return target
         values = [c for c in stored.columns if c not in self.keys
-                  and c not in (self.version_col, INSERTED_AT, WRITE_ID, DELETED)]
+                  and c not in (self.version_col, INSERTED_AT, WRITE_ID, DELETED, DAY)]
         latest = latest_rows(stored, self.keys, [self.version_col, INSERTED_AT], values + [DELETED])
         target.write(latest.where(~F.col(DELETED)), write_id="compacted")
         return target

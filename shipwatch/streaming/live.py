@@ -12,14 +12,14 @@ source, so each micro-batch is processed explicitly:
 2. **Log.**  All rows are appended to the topic's raw log under the batch
    id, too-late rows marked, so nothing is lost and a retried batch simply
    replaces its own partition.
-3. **Recompute touched keys.**  The view keys touched by this batch's
-   on-time rows are recomputed from the on-time log with the same pure view
-   functions as the batch jobs, and written to a versioned result table
-   with the batch id as version; keys that stop qualifying get delete
-   markers.
-
-Because every key is always recomputed from all on-time rows that affect
-it, the settled result equals the batch view over on-time rows, whatever
+3. **Update touched keys** in versioned result tables, with the batch id as
+   version.  Seller health and delivery zones are sums: a batch adds its own
+   to those stored for the windows it touches, and reads no log.  The views
+   that join orders recompute the touched keys from the on-time log with the
+   same pure view functions as the batch jobs.  Keys that stop qualifying get
+   delete markers.
+
+So the settled result equals the batch view over on-time rows, whatever
 the batch split, partitioning or restarts.  Offsets are committed by the
 checkpoint only after ``foreachBatch`` returns, and every write is keyed by
 batch id, so a restart neither loses nor double counts.
@@ -34,14 +34,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import floor_div, window_floor
+from ..functions import window_floor
 from ..operators import views
 from ..operators.filters import eligible_orders
 from ..operators.gate import with_gate
 from ..schemas import (GATE_TIME, LATE_SHIPMENT_KEY, SELLER_HEALTH_KEY, SLA_KEY, TOPIC_SCHEMAS,
                        ZONE_KEY)
 from ..sources.replay import TOPIC_COL, replay, replay_stream, union_streams
-from ..sources.versioned import VersionedTable, latest_rows
+from ..sources.versioned import DAY, VersionedTable, day_number, latest_rows
 
 MICROS = 1_000_000
 BATCH = "batch_id"
@@ -68,8 +68,23 @@ class LiveState:
     def log_path(self, topic: str) -> str:
         return f"{self.root}/log/{topic}"
 
-    def view(self, name: str, keys: list[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/views/{name}", keys, BATCH)
+    def view(self, name: str, keys: list[str], day_of: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/views/{name}", keys, BATCH, day_of)
+
+    def add_sums(self, name: str, keys: list[str], sums: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """Add a batch's sums to those stored for the same keys; returns the totals and the days they lie on.
+
+        Only the days that the batch touches are read, and only what earlier
+        batches wrote, so a repeated batch is not counted twice.
+        """
+        days = _days_of(sums)
+        values = [c for c in sums.columns if c not in keys]
+        new = sums.withColumn("_new", F.lit(True))
+        stored = self.view(name, keys, "window_start").read_latest(days=days, below=batch_id)
+        if stored is not None:
+            new = new.unionByName(stored.select(*keys, *values, F.lit(False).alias("_new")))
+        totals = new.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values], F.max("_new").alias("_new"))
+        return totals.where("_new").drop("_new"), days
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -111,7 +126,7 @@ class LiveState:
         gated = gated.observe(obs, F.max(F.unix_micros(time_col)).alias("newest"))
         parts = [BATCH]
         if day_of is not None:
-            gated = gated.withColumn(DAY, _day(day_of))
+            gated = gated.withColumn(DAY, day_number(day_of))
             parts = [DAY, BATCH]
         (gated.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.log_path(topic)))
@@ -139,17 +154,9 @@ class LiveState:
         return logged.where(cond).select(*cols)
 
 
-DAY = "_day"
-
-
-def _day(col: str):
-    """UTC day number of a timestamp column (days since the epoch)."""
-    return floor_div(F.unix_micros(col), 86400 * MICROS).cast("int")
-
-
 def _days_of(keys: DataFrame, col: str = "window_start") -> list[int]:
     """Distinct UTC days of a key column; bounded by the days one micro-batch spans."""
-    return [r[0] for r in keys.select(_day(col).alias("d")).where(F.col("d").isNotNull()).distinct().collect()]
+    return [r[0] for r in keys.select(day_number(col).alias("d")).where(F.col("d").isNotNull()).distinct().collect()]
 
 
 def _topic_rows(batch: DataFrame, topic: str) -> DataFrame:
@@ -205,34 +212,38 @@ def update_fulfillment_sla(state: LiveState, batch: DataFrame, batch_id: int) ->
 
 
 def update_seller_health(state: LiveState, batch: DataFrame, batch_id: int) -> None:
-    """Recompute touched hourly health rows, then the alerts of the touched seller-hours."""
-    new_rows = _new_on_time(state.gate_and_log(_topic_rows(batch, "seller_activity"), "seller_activity",
-                                               batch_id, day_of="event_time"), "seller_activity")
-    touched = (new_rows.where(F.col("event_time").isNotNull())
-               .select(window_floor("event_time", 3600).alias("window_start"), "seller_id", "state_code"))
-    log = state.on_time_log("seller_activity", batch_id, _days_of(touched))
-    if log is None:
-        return
-    keyed = log.where(F.col("event_time").isNotNull()).withColumn("window_start",
-                                                                   window_floor("event_time", 3600))
-    affected = _null_safe_semi(keyed, touched, SELLER_HEALTH_KEY).drop("window_start")
-    health_table = state.view("seller_health", SELLER_HEALTH_KEY)
-    _write(health_table, views.seller_health(affected), batch_id)
+    """Add this batch to the hourly health rows it touches, then redo the alerts of the touched seller-hours."""
+    new_rows = _new_on_time(state.gate_and_log(_topic_rows(batch, "seller_activity"), "seller_activity", batch_id),
+                            "seller_activity")
+    touched = views.seller_activity_sums(new_rows).persist()
+    try:
+        totals, days = state.add_sums("seller_health", SELLER_HEALTH_KEY, touched, batch_id)
+        health_table = state.view("seller_health", SELLER_HEALTH_KEY, "window_start")
+        sums = ["listings_count", "score_count", "score_sum"]
+        health = views.seller_health_of(totals, keep_sums=sums)
+        _write(health_table, health, batch_id)
+        _update_seller_alerts(state, touched, health_table, sorted({d + i for d in days for i in (-1, 0, 1)}), batch_id)
+    finally:
+        touched.unpersist()
+
 
+def _update_seller_alerts(state: LiveState, touched: DataFrame, health_table: VersionedTable, days: list[int], batch_id: int) -> None:
     # Alerts: the current hour of a touched (seller, hour) and the hour after it can change.
     hours = touched.where(F.col("seller_id").isNotNull()).select("seller_id", "window_start")
     shifted = F.timestamp_micros(F.unix_micros("window_start") + 3600 * MICROS)
     current = hours.unionByName(hours.select("seller_id", shifted.alias("window_start"))).distinct()
     previous = current.select("seller_id",
                               F.timestamp_micros(F.unix_micros("window_start") - 3600 * MICROS).alias("window_start"))
-    health = health_table.read_latest()
+    health = health_table.read_latest(days=days)
+    if health is None:
+        return
     nearby = health.join(current.unionByName(previous).distinct(), ["seller_id", "window_start"], "left_semi")
     alerts = views.seller_health_alerts(nearby, keep_previous_state=True)
     alert_ends = current.select("seller_id", F.timestamp_micros(F.unix_micros("window_start") + 3600 * MICROS)
                                 .alias("alert_window_end"))
     alerts = alerts.join(alert_ends, ["seller_id", "alert_window_end"], "left_semi")
-    alert_table = state.view("seller_health_alerts", ALERT_KEY)
-    stored = alert_table.read_latest()
+    alert_table = state.view("seller_health_alerts", ALERT_KEY, "alert_window_end")
+    stored = alert_table.read_latest(days=days)
     withdrawn = None
     if stored is not None:
         in_scope = stored.join(alert_ends, ["seller_id", "alert_window_end"], "left_semi")
@@ -278,18 +289,11 @@ def update_late_shipments(state: LiveState, batch: DataFrame, batch_id: int) ->
 
 
 def update_delivery_zones(state: LiveState, batch: DataFrame, batch_id: int) -> None:
-    """Recompute the zone rows touched by this batch's on-time final scans."""
-    new_scans = _new_on_time(state.gate_and_log(_topic_rows(batch, "delivery_update"), "delivery_update",
-                                                batch_id, day_of="scanned_at"), "delivery_update")
-    touched = (new_scans.where(F.col("is_final") & F.col("scanned_at").isNotNull())
-               .select(window_floor("scanned_at", 300).alias("window_start"), "delivery_zone"))
-    log = state.on_time_log("delivery_update", batch_id, _days_of(touched))
-    if log is None:
-        return
-    finals = log.where(F.col("is_final") & F.col("scanned_at").isNotNull()).withColumn(
-        "window_start", window_floor("scanned_at", 300))
-    affected = _null_safe_semi(finals, touched, ZONE_KEY).drop("window_start")
-    _write(state.view("delivery_zone_status", ZONE_KEY), views.delivery_zone_status(affected), batch_id)
+    """Add this batch's on-time final scans to the zone rows they touch."""
+    new_scans = _new_on_time(state.gate_and_log(_topic_rows(batch, "delivery_update"), "delivery_update", batch_id),
+                             "delivery_update")
+    totals, _ = state.add_sums("delivery_zone_status", ZONE_KEY, views.delivery_zone_sums(new_scans), batch_id)
+    _write(state.view("delivery_zone_status", ZONE_KEY, "window_start"), views.delivery_zone_status_of(totals), batch_id)
 
 
 # ---------------------------------------------------------------- running the views

@@ -123,7 +123,7 @@ def test_one_damaged_live_row_fails_the_run(spark):
     compare = lambda: reconcile.compare_rows(read_view(spark, root, "seller_health"), views.seller_health(rows), "window_start",
                                              VIEW_COLUMNS["seller_health"]).withColumn("view_name", F.lit("seller_health"))
     reconcile.require_agreement(compare())
-    table = VersionedTable(spark, f"{root}/seller_health/views/seller_health", SELLER_HEALTH_KEY, "batch_id")
+    table = VersionedTable(spark, f"{root}/seller_health/views/seller_health", SELLER_HEALTH_KEY, "batch_id", "window_start")
     damaged = table.read_latest().where(F.hour("window_start") == 12).withColumns({"response_rate": F.lit(0.5), "batch_id": F.lit(99).cast("long")})
     table.write(damaged.drop("inserted_at"), write_id="damage")
     with pytest.raises(reconcile.ReconciliationFailed, match="1 windows"):
