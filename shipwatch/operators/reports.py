@@ -192,6 +192,29 @@ def order_lifecycle(orders: DataFrame, shipments: DataFrame, deliveries: DataFra
         F.col("_ff.status").alias("first_final_status"), "first_delivered_at", outcome.alias("sla_outcome"))
 
 
+def missed_deadline_causes(orders: DataFrame, shipments: DataFrame, deliveries: DataFrame, late_pickup_seconds: int = 48 * 3600) -> DataFrame:
+    """Orders that missed their SLA deadline, per seller, carrier and cause, with the mean hours by which they did.
+
+    An undelivered order is late as of the last scan's arrival.  Its cause is
+    the first step that went wrong: no shipment, a late pickup, no delivery,
+    or else a slow delivery.  The carrier is that of the earliest pickup.
+    """
+    as_of = deliveries.select(F.max("produced_at")).scalar()
+    carrier = (shipments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(F.struct(
+        F.col("actual_pickup_at").isNull().alias("a"), F.col("actual_pickup_at").alias("b"), F.col("shipment_id").isNull().alias("c"),
+        F.col("shipment_id").alias("d"), F.col("carrier_code").isNull().alias("e"), "carrier_code")).alias("first"))
+               .select("order_id", "first.carrier_code"))
+    ended = F.coalesce(F.col("first_delivered_at"), as_of)
+    missed = order_lifecycle(orders, shipments, deliveries).where(
+        F.when(F.col("first_delivered_at").isNull(), F.col("sla_deadline_at") < as_of).otherwise(F.col("first_delivered_at") > F.col("sla_deadline_at")))
+    cause = (F.when(F.col("shipment_count") == 0, "no_shipment_created")
+             .when(F.col("first_pickup_at") > shift_seconds("placed_at", late_pickup_seconds), "late_pickup")
+             .when(F.col("first_delivered_at").isNull(), "not_delivered").otherwise("slow_delivery"))
+    hours = (F.unix_micros(ended) - F.unix_micros("sla_deadline_at")) / (3600.0 * MICROS)
+    return missed.join(carrier, "order_id", "left").groupBy("seller_id", "carrier_code", cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("missed_orders"), F.avg(hours).alias("mean_hours_late"))
+
+
 def carrier_sla_performance(orders: DataFrame, shipments: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Daily delivered shipments and SLA outcomes per carrier."""
     o = first_per_key(orders, "order_id").select("order_id", F.col("event_time").alias("placed_at"),

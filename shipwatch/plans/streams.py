@@ -17,6 +17,7 @@ from ..operators.settled import on_time
 from ..session import new_work_dir
 from ..streaming.dedup import replay_dedup
 from ..streaming.live import LIVE_VIEWS, VIEW_COLUMNS, read_view, replay_views
+from ..streaming.unshipped import replay_unshipped_alerts
 from ..tables import read_event_tables, read_table
 
 REPLAY_CHUNK_SECONDS = 7 * 86400
@@ -122,3 +123,23 @@ def stream_dedup_events(spark: SparkSession, folder: str, delay_seconds: int = 3
         out = joined if out is None else out.unionByName(joined)
     kept_rows = F.coalesce(F.col("kept_rows"), F.lit(0)).cast("long")
     return out.withColumns({"kept_rows": kept_rows, "matches_batch": kept_rows == 1})
+
+
+def stream_unshipped_alerts(spark: SparkSession, folder: str, chunk_seconds: int = REPLAY_CHUNK_SECONDS) -> DataFrame:
+    """Every order that waited two hours without a shipment, when it alerted, and when a shipment cleared the alert."""
+    return replay_unshipped_alerts(read_table(spark, folder, "order_placed"), read_table(spark, folder, "shipment_created"),
+                                   new_work_dir(spark, "unshipped"), chunk_seconds)
+
+
+# Reference SQL for DuckDB over the same tables.
+STREAM_UNSHIPPED_ALERTS_SQL = """
+WITH o AS (SELECT order_id, seller_id, event_time AS placed_at, greatest(event_time + INTERVAL 2 HOUR, produced_at) AS raised_at FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY produced_at, event_time, seller_id NULLS LAST) AS _rn
+             FROM order_placed WHERE order_id IS NOT NULL
+               AND NOT coalesce(fault_type = 'null_field' AND is_injected_fault IS DISTINCT FROM false, false)) WHERE _rn = 1),
+s AS (SELECT order_id, min(produced_at) AS cleared_at FROM shipment_created GROUP BY order_id),
+now AS (SELECT greatest((SELECT max(produced_at) FROM order_placed), (SELECT max(produced_at) FROM shipment_created)) AS t)
+SELECT o.order_id, o.seller_id, o.placed_at, o.raised_at, s.cleared_at
+FROM o LEFT JOIN s USING (order_id), now
+WHERE o.raised_at <= now.t AND (s.cleared_at IS NULL OR s.cleared_at > o.raised_at)
+"""

@@ -70,6 +70,12 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "delivery_update"))
 
 
+def missed_deadline_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why, and by how much, orders missed their SLA deadline, per seller and carrier."""
+    return reports.missed_deadline_causes(read_table(spark, folder, "order_placed"), read_table(spark, folder, "shipment_created"),
+                                          read_table(spark, folder, "delivery_update"))
+
+
 def carrier_sla_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Daily delivered volume and SLA outcomes per carrier."""
     return reports.carrier_sla_performance(read_table(spark, folder, "order_placed"),
@@ -151,6 +157,23 @@ SELECT o.order_id, o.seller_id, o.product_category, o.state_code, o.event_time A
 FROM o LEFT JOIN s USING (order_id) LEFT JOIN ff USING (order_id) LEFT JOIN fd USING (order_id)
 """
 
+MISSED_DEADLINE_CAUSES_SQL = f"""
+WITH now AS (SELECT max(produced_at) AS as_of FROM delivery_update),
+carrier AS (SELECT order_id, carrier_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY actual_pickup_at NULLS LAST, shipment_id NULLS LAST,
+                                                              carrier_code NULLS LAST) AS _rn
+  FROM shipment_created WHERE order_id IS NOT NULL) WHERE _rn = 1)
+SELECT seller_id, carrier_code,
+       CASE WHEN shipment_count = 0 THEN 'no_shipment_created'
+            WHEN first_pickup_at > placed_at + INTERVAL 48 HOUR THEN 'late_pickup'
+            WHEN first_delivered_at IS NULL THEN 'not_delivered' ELSE 'slow_delivery' END AS cause,
+       count(*) AS missed_orders,
+       avg((epoch_us(coalesce(first_delivered_at, as_of)) - epoch_us(sla_deadline_at)) / 3600000000.0) AS mean_hours_late
+FROM ({ORDER_LIFECYCLE_SQL}) LEFT JOIN carrier USING (order_id), now
+WHERE coalesce(first_delivered_at > sla_deadline_at, first_delivered_at IS NULL AND sla_deadline_at < as_of)
+GROUP BY 1, 2, 3
+"""
+
 _SHIP_TIES = _then_rest(SHIPMENT_CREATED, {"shipment_id", "produced_at"})
 CARRIER_SLA_PERFORMANCE_SQL = f"""
 WITH o AS {_FIRST_ORDER},

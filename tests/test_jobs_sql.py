@@ -65,6 +65,7 @@ CASES = [
     (view_jobs.open_sla_breaches, view_jobs.OPEN_SLA_BREACHES_SQL),
     (view_jobs.seller_low_score_streaks, view_jobs.SELLER_LOW_SCORE_STREAKS_SQL),
     (view_jobs.zone_blackout_impact, view_jobs.ZONE_BLACKOUT_IMPACT_SQL),
+    (view_jobs.missed_deadline_causes, view_jobs.MISSED_DEADLINE_CAUSES_SQL),
     (view_jobs.zone_backlog, backlog.ZONE_BACKLOG_SQL),
 ]
 

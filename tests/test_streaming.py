@@ -15,6 +15,7 @@ from shipwatch.session import new_work_dir
 from shipwatch.sources.replay import replay
 from shipwatch.sources.versioned import VersionedTable
 from shipwatch.streaming.live import VIEW_COLUMNS, read_view, replay_views, run_views
+from shipwatch.streaming.unshipped import replay_unshipped_alerts
 from shipwatch.tables import read_event_tables, read_table
 
 from .oracle import assert_same, spark_rows
@@ -135,3 +136,20 @@ def test_windows_converge_after_the_switch_to_a_wider_limit(spark, small):
     found = reconciliation.watermark_switch_recovery(spark, small, audit_path=path)
     assert_same(found, small, reconciliation.WATERMARK_SWITCH_RECOVERY_SQL)
     assert spark.read.parquet(path).select("checked_at").distinct().count() == 2
+
+
+@pytest.mark.parametrize("days", [7, 3])
+def test_unshipped_alerts_match_sql_for_any_batch_split(spark, odd, days):
+    assert_same(streams.stream_unshipped_alerts(spark, odd, days * DAY), odd, streams.STREAM_UNSHIPPED_ALERTS_SQL)
+
+
+def test_time_alone_raises_an_alert_and_a_shipment_clears_it(spark):
+    root = new_work_dir(spark, "unshipped")
+    first = _orders(spark, [("o-1", _ts(5, 10), _ts(5, 10)), ("o-2", _ts(5, 10), _ts(5, 10))])
+    shipped = _shipments(spark, [("o-2", None, _ts(5, 11), _ts(5, 11))])
+    assert replay_unshipped_alerts(first, shipped, root, DAY).count() == 0
+    other = _orders(spark, [("o-3", _ts(6, 9), _ts(6, 9))])
+    assert [r["order_id"] for r in replay_unshipped_alerts(other, _shipments(spark, []), root, DAY).collect()] == ["o-1"]
+    late = _shipments(spark, [("o-1", None, _ts(7, 8), _ts(7, 8))])
+    alerts = {r["order_id"]: r["cleared_at"] for r in replay_unshipped_alerts(_orders(spark, []), late, root, DAY).collect()}
+    assert alerts["o-1"] is not None and alerts["o-3"] is None and "o-2" not in alerts
