@@ -23,12 +23,16 @@ def _copy_rank() -> Column:
     return F.when(F.coalesce(F.col("fault_type").isin("duplicate", "requeue"), F.lit(False)), 1).otherwise(0)
 
 
-def first_by(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per ``key`` value: the least ``order`` tuple, ties broken by the row values."""
-    others = [c for c in df.columns if c != key]
+def first_by(df: DataFrame, key: str, order: list[Column], values: list[str] | None = None) -> DataFrame:
+    """One row per ``key`` value: the least ``order`` tuple, ties broken by the row values.
+
+    With ``values`` only these columns are kept, read and shuffled.
+    """
+    others = [c for c in df.columns if c != key and (values is None or c in values)]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in others])
     best = df.groupBy(key).agg(F.min(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*df.columns)
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others]).select(
+        *(df.columns if values is None else [key, *others]))
 
 
 def dedup_events(df: DataFrame) -> DataFrame:
@@ -43,10 +47,14 @@ def event_copies(df: DataFrame, table_name: str) -> DataFrame:
         F.lit(table_name).alias("table_name"), "event_id", "first_produced_at", "copies")
 
 
-def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-null ``key``: earliest ``produced_at``, then smallest ``event_id``."""
-    return first_by(df.where(F.col(key).isNotNull()), key,
-                    [F.coalesce(F.col("produced_at"), _latest()), F.col("event_id")])
+def first_per_key(df: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """The ``values`` of one row per non-null ``key``: earliest ``produced_at``, then smallest ``event_id``.
+
+    Of copies with the same id and time, the earlier event and then the one
+    without an injected fault comes first.
+    """
+    return first_by(df.where(F.col(key).isNotNull()), key, [
+        F.coalesce(F.col("produced_at"), _latest()), *map(F.col, ("event_id", "event_time", "is_injected_fault", "fault_type"))], values)
 
 
 def duplicate_report(df: DataFrame, table_name: str) -> DataFrame:

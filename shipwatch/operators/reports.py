@@ -154,7 +154,7 @@ def unshipped_orders(orders: DataFrame, shipments: DataFrame, as_of=None, age_se
         as_of = F.lit(as_of).cast("timestamp")
     kept = eligible_orders(orders).where(F.col("order_id").isNotNull())
     earliest = kept.groupBy("order_id").agg(F.min("event_time").alias("_first_time"))
-    first = first_per_key(kept, "order_id")
+    first = first_per_key(kept, "order_id", ["seller_id", "state_code", "product_category", "event_time"])
     shipped = (shipments.where(F.col("order_id").isNotNull() & (F.col("produced_at") <= as_of))
                .select("order_id").distinct())
     waiting = (earliest.where(F.col("_first_time") <= shift_seconds(as_of, -age_seconds))
@@ -170,7 +170,7 @@ def order_lifecycle(orders: DataFrame, shipments: DataFrame, deliveries: DataFra
 
     Three independent aggregations keyed by ``order_id`` joined one-to-one.
     """
-    first = first_per_key(orders, "order_id").select(
+    first = first_per_key(orders, "order_id", ["seller_id", "product_category", "state_code", "event_time", "sla_deadline_at"]).select(
         "order_id", "seller_id", "product_category", "state_code", F.col("event_time").alias("placed_at"),
         "sla_deadline_at")
     ships = (shipments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
@@ -217,9 +217,8 @@ def missed_deadline_causes(orders: DataFrame, shipments: DataFrame, deliveries:
 
 def carrier_sla_performance(orders: DataFrame, shipments: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Daily delivered shipments and SLA outcomes per carrier."""
-    o = first_per_key(orders, "order_id").select("order_id", F.col("event_time").alias("placed_at"),
-                                                 "sla_deadline_at")
-    s = first_per_key(shipments, "shipment_id").select("shipment_id", "order_id", "carrier_code")
+    o = first_per_key(orders, "order_id", ["event_time", "sla_deadline_at"]).withColumnRenamed("event_time", "placed_at")
+    s = first_per_key(shipments, "shipment_id", ["order_id", "carrier_code"])
     d = (deliveries.where(F.col("is_final") & (F.col("status") == "delivered") & F.col("shipment_id").isNotNull())
          .groupBy("shipment_id").agg(F.min("scanned_at").alias("delivered_at"))
          .where(F.col("delivered_at").isNotNull()))
@@ -277,7 +276,7 @@ def delivery_latency_quantiles(orders: DataFrame, deliveries: DataFrame, accurac
     error 1/accuracy), merged map-side, so a hot zone costs no more memory
     than a cold one.
     """
-    o = first_per_key(orders, "order_id").select("order_id", F.col("event_time").alias("placed_at"))
+    o = first_per_key(orders, "order_id", ["event_time"]).withColumnRenamed("event_time", "placed_at")
     d = deliveries.where(F.col("is_final") & (F.col("status") == "delivered") & F.col("order_id").isNotNull())
     rows = d.join(o, "order_id").select(
         "delivery_zone", "scanned_at",
@@ -319,7 +318,7 @@ def open_sla_breaches(orders: DataFrame, deliveries: DataFrame, as_of=None) -> D
         as_of = deliveries.select(F.max("produced_at")).scalar()
     elif not hasattr(as_of, "alias"):
         as_of = F.lit(as_of).cast("timestamp")
-    first = first_per_key(eligible_orders(orders), "order_id")
+    first = first_per_key(eligible_orders(orders), "order_id", ["seller_id", "product_category", "state_code", "sla_deadline_at"])
     delivered = (deliveries.where(F.col("is_final") & (F.col("status") == "delivered")
                                   & F.col("order_id").isNotNull() & (F.col("produced_at") <= as_of))
                  .select("order_id").distinct())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import backlog, dedup, recompute, reports, views
+from ..operators import backlog, breach_risk, dedup, recompute, reports, views
 from ..schemas import ORDER_PLACED, SHIPMENT_CREATED, SLA_KEY
 from ..session import new_work_dir
 from ..sources.versioned import VersionedTable
@@ -70,6 +72,15 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "delivery_update"))
 
 
+RISK_AS_OF = dt.datetime(2024, 2, 19, tzinfo=dt.timezone.utc)
+
+
+def sla_breach_risk(spark: SparkSession, folder: str, as_of=RISK_AS_OF) -> DataFrame:
+    """The chance of every open order to miss its SLA deadline, from what had arrived by ``as_of``."""
+    return breach_risk.breach_risk(read_table(spark, folder, "order_placed"), read_table(spark, folder, "shipment_created"),
+                                   read_table(spark, folder, "delivery_update"), as_of)
+
+
 def missed_deadline_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Why, and by how much, orders missed their SLA deadline, per seller and carrier."""
     return reports.missed_deadline_causes(read_table(spark, folder, "order_placed"), read_table(spark, folder, "shipment_created"),
