@@ -306,7 +306,7 @@ def _settled_sla(orders: str = "order_placed", deliveries: str = "delivery_updat
     return settled_fulfillment_sla_sql(300, orders, deliveries)
 
 
-def _sink_rows_sql(view: str) -> str:
+def sink_rows_sql(view: str) -> str:
     return f"""
 SELECT window_start, window_end, seller_id, product_category, state_code,
        coalesce(orders_placed_count, 0) AS orders_placed_count, coalesce(within_sla_count, 0) AS within_sla_count,
@@ -315,9 +315,9 @@ SELECT window_start, window_end, seller_id, product_category, state_code,
 FROM ({view})"""
 
 
-SYNC_SLA_TO_SINK_SQL = _sink_rows_sql(_settled_sla())
+SYNC_SLA_TO_SINK_SQL = sink_rows_sql(_settled_sla())
 
-SYNC_NEW_WINDOWS_SQL = _sink_rows_sql(_settled_sla(
+SYNC_NEW_WINDOWS_SQL = sink_rows_sql(_settled_sla(
     "(SELECT * FROM order_placed WHERE produced_at <= TIMESTAMPTZ '2024-02-19 00:00:00+00')",
     "(SELECT * FROM delivery_update WHERE produced_at <= TIMESTAMPTZ '2024-02-19 00:00:00+00')")) + """
 WHERE window_end > TIMESTAMPTZ '2024-02-12 00:00:00+00'
@@ -348,37 +348,45 @@ SELECT 'delivery_zone_status', count(*) FROM ({settled_delivery_zones_sql()})
 SYNC_VIEW_SINKS_SQL = _sync_view_sinks_sql()
 
 
+_COMPARED_SQL = {
+    "fulfillment_sla": ["orders_placed_count", "within_sla_count", "breached_sla_count", "sla_compliance_pct"],
+    "seller_health": ["activity_event_count", "listings_created_count", "responses_sent_count", "reviews_replied_count",
+                      "avg_review_score", "response_rate"],
+    "late_shipment_alert": SINKS["late_shipment_alert"].compared,
+    "delivery_zone_status": ["deliveries_finalized_count", "delivered_count", "failed_attempt_count", "returned_count",
+                             "delivery_success_pct"],
+}
+_DOUBLES_SQL = {"sla_compliance_pct", "avg_review_score", "response_rate", "delivery_success_pct"}
+
+
+def view_at_sql(view: str, **tables: str) -> str:
+    """A view over the given rows of each event table, marked as there."""
+    arrived = ", ".join(f"{t} AS ({rows})" for t, rows in tables.items())
+    return f"(WITH {arrived} SELECT *, true AS there FROM ({view}))"
+
+
+def sink_changes_sql(name: str, new: str, old: str) -> str:
+    """How many keys a sync of ``name`` inserts, updates and withdraws from one state of its view to the next."""
+    same = " AND ".join(f"(n.{c} IS NOT DISTINCT FROM o.{c}" + (
+        f" OR coalesce(abs(n.{c} - o.{c}) <= 1e-9 * greatest(abs(n.{c}), abs(o.{c})), false))" if c in _DOUBLES_SQL else ")")
+        for c in _COMPARED_SQL[name])
+    keys = " AND ".join(f"n.{k} IS NOT DISTINCT FROM o.{k}" for k in SINKS[name].keys)
+    return f"""
+SELECT '{name}' AS sink_name, count(*) FILTER (WHERE o.there IS NULL) AS inserted_rows,
+       count(*) FILTER (WHERE n.there AND o.there AND NOT ({same})) AS updated_rows,
+       count(*) FILTER (WHERE n.there IS NULL) AS withdrawn_rows, count(n.there) AS rows_latest
+FROM {new} n FULL OUTER JOIN {old} o ON {keys}"""
+
+
 def _scheduled_view_sync_sql() -> str:
     """What each run finds, by comparing the views at its time with those at the time of the run before."""
     views = {"fulfillment_sla": SYNC_SLA_TO_SINK_SQL, "seller_health": settled_seller_health_sql(),
              "late_shipment_alert": settled_late_shipments_sql(), "delivery_zone_status": settled_delivery_zones_sql()}
-    values = {"fulfillment_sla": ["orders_placed_count", "within_sla_count", "breached_sla_count", "sla_compliance_pct"],
-              "seller_health": ["activity_event_count", "listings_created_count", "responses_sent_count", "reviews_replied_count",
-                                "avg_review_score", "response_rate"],
-              "late_shipment_alert": SINKS["late_shipment_alert"].compared,
-              "delivery_zone_status": ["deliveries_finalized_count", "delivered_count", "failed_attempt_count", "returned_count",
-                                       "delivery_success_pct"]}
-    doubles = {"sla_compliance_pct", "avg_review_score", "response_rate", "delivery_success_pct"}
     tables = ("order_placed", "shipment_created", "delivery_update", "seller_activity")
-
-    def at(view: str, condition: str) -> str:
-        arrived = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE {condition})" for t in tables)
-        return f"(WITH {arrived} SELECT *, true AS there FROM ({view}))"
-
-    conditions = ["false"] + [f"produced_at <= TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00'" if t else "true" for t in SCHEDULE]
-    parts = []
-    for run in range(1, len(conditions)):
-        for name, view in views.items():
-            same = " AND ".join(f"(n.{c} IS NOT DISTINCT FROM o.{c}" + (
-                f" OR coalesce(abs(n.{c} - o.{c}) <= 1e-9 * greatest(abs(n.{c}), abs(o.{c})), false))" if c in doubles else ")")
-                for c in values[name])
-            keys = " AND ".join(f"n.{k} IS NOT DISTINCT FROM o.{k}" for k in SINKS[name].keys)
-            parts.append(f"""
-SELECT {run} AS run, '{name}' AS sink_name, count(*) FILTER (WHERE o.there IS NULL) AS inserted_rows,
-       count(*) FILTER (WHERE n.there AND o.there AND NOT ({same})) AS updated_rows,
-       count(*) FILTER (WHERE n.there IS NULL) AS withdrawn_rows, count(n.there) AS rows_latest
-FROM {at(view, conditions[run])} n FULL OUTER JOIN {at(view, conditions[run - 1])} o ON {keys}""")
-    return "\nUNION ALL\n".join(parts)
+    times = ["false"] + [f"produced_at <= TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00'" if t else "true" for t in SCHEDULE]
+    states = [{name: view_at_sql(view, **{t: f"SELECT * FROM main.{t} WHERE {time}" for t in tables}) for name, view in views.items()} for time in times]
+    return "\nUNION ALL\n".join(f"SELECT {run} AS run, * FROM ({sink_changes_sql(name, states[run][name], states[run - 1][name])})"
+                                for run in range(1, len(times)) for name in views)
 
 
 SCHEDULED_VIEW_SYNC_SQL = _scheduled_view_sync_sql()

@@ -61,6 +61,12 @@ def _same(left: Column, right: Column, data_type: T.DataType) -> Column:
     return left.eqNullSafe(right) | F.coalesce(close, F.lit(False))
 
 
+def rows_with_keys(df: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` match a row of ``keys``, nulls matching nulls."""
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in columns]).distinct()
+    return df.join(k, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in columns], "left_semi")
+
+
 class SyncCounts(NamedTuple):
     """What one sync wrote."""
 
@@ -132,7 +138,8 @@ class VersionedTable:
         """Withdraw the given keys with delete markers carrying a version."""
         return self.write(keys_df.withColumn(DELETED, F.lit(True)), write_id)
 
-    def sync(self, view: DataFrame, compared: list[str] | None = None, write_id: str | None = None) -> SyncCounts:
+    def sync(self, view: DataFrame, compared: list[str] | None = None, write_id: str | None = None,
+             scope: DataFrame | None = None) -> SyncCounts:
         """Bring the table in step with ``view``, which has one row per key, and count what that takes.
 
         Keys that the table does not hold are inserted, rows whose
@@ -140,7 +147,8 @@ class VersionedTable:
         again, and keys that the view no longer has are withdrawn with a
         delete marker.  A sync that finds no difference writes no rows, so it
         can be repeated.  Both sides meet in one aggregation by key, in which
-        nulls are ordinary values.
+        nulls are ordinary values.  With ``scope``, values of some key columns,
+        ``view`` stands for the stored rows with these values alone.
         """
         values = [c for c in view.columns if c not in self.keys]
         compared = values if compared is None else compared
@@ -149,6 +157,8 @@ class VersionedTable:
         stored = self.read_latest()
         sides = view.select(*self.keys, row.alias("new"), F.lit(None).cast(T.StructType([view.schema[c] for c in values])).alias("old"))
         if stored is not None:
+            if scope is not None:
+                stored = rows_with_keys(stored, scope, scope.columns)
             sides = sides.unionByName(stored.select(*self.keys, row.alias("old")), allowMissingColumns=True)
         merged = sides.groupBy(*self.keys).agg(F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
         equal = F.lit(True)

@@ -41,19 +41,13 @@ from ..operators.gate import with_gate
 from ..schemas import (GATE_TIME, LATE_SHIPMENT_KEY, SELLER_HEALTH_KEY, SLA_KEY, TOPIC_SCHEMAS,
                        ZONE_KEY)
 from ..sources.replay import TOPIC_COL, replay, replay_stream, union_streams
-from ..sources.versioned import DAY, VersionedTable, day_number, latest_rows
+from ..sources.versioned import DAY, VersionedTable, day_number, latest_rows, rows_with_keys
 
 MICROS = 1_000_000
 BATCH = "batch_id"
 ALERT_KEY = ["alert_window_end", "seller_id", "state_code", "previous_state_code"]
 
 
-def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` match a row of ``keys``, nulls matching nulls."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
-    return df.join(k, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in cols], "left_semi")
-
-
 class LiveState:
     """Folders of one live job: raw logs, gate state and view result tables."""
 
@@ -204,8 +198,8 @@ def update_fulfillment_sla(state: LiveState, batch: DataFrame, batch_id: int) ->
         days = _days_of(touched_keys)
         in_days = eligible_orders(state.on_time_log("order_placed", batch_id, days)).where(
             F.col("event_time").isNotNull())
-        affected = _null_safe_semi(in_days.withColumn("window_start", window_floor("event_time", 300)),
-                                   touched_keys, SLA_KEY).drop("window_start")
+        affected = rows_with_keys(in_days.withColumn("window_start", window_floor("event_time", 300)),
+                                  touched_keys, SLA_KEY).drop("window_start")
         _write(state.view("fulfillment_sla", SLA_KEY), views.fulfillment_sla(affected, scans), batch_id)
     finally:
         touched_keys.unpersist()
