@@ -246,6 +246,27 @@ def test_repeated_lines_in_a_crowd_of_near_copies(spark):
     assert len(wanted) > 200 and len(set(wanted.values())) > 10
 
 
+def test_repeated_lines_compare_few_of_many_near_copies(spark, monkeypatch):
+    draw, texts, written = random.Random(12), {}, {}
+    for i in range(64):  # copies of one invented line with a new word each, and long lines around the threshold
+        line, long = prose(90, 30), list(dict.fromkeys(prose(91 + i % 4, 400)))[:(54, 58, 110, 114)[i % 4] + i % 3]
+        line[i % 30] = f"own{i}"
+        for at in draw.sample(range(50), draw.randrange(9)):
+            long[at] = f"other{draw.randrange(10**6)}"
+        texts[i] = " ".join(line) + "\n" + " ".join(long)
+    save = lines.saved
+
+    def counted(frame, name):
+        out = save(frame, name)
+        written[name] = max(written.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(lines, "saved", counted)
+    found = lines.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3))
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == earliest_similar_lines(texts)
+    assert written["line-pairs"] < 1700  # all pairs of the short copies alone are 2016
+
+
 def test_repeated_lines_of_a_very_long_text(spark):
     a, b, c = (" ".join(prose(i, 12)) for i in (80, 81, 82))
     far = "\n" * (1 << 20)  # b stands 2**20 lines after a
