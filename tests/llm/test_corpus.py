@@ -6,6 +6,7 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -276,6 +277,23 @@ def test_repeated_lines_of_a_very_long_text(spark):
     assert len(wanted) == 4 and {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == wanted
 
 
+def test_prefix_words_take_little_memory():
+    # Made-up lines of 8 random words each, 32 MB in all.
+    words = [f"{i:06d}" for i in range(1 << 16)]
+    picks = np.random.default_rng(5).integers(0, len(words), (64, 9000, 8))
+    batches = (pa.record_batch({"doc_id": [i], "text": ["\n".join(" ".join(words[w] for w in line) for line in text)]})
+               for i, text in enumerate(picks))
+    tracemalloc.start()
+    try:
+        packed = sum(len(column[0].as_py()) for batch in lines._prefix_words(np.zeros(1 << lines.RARITY_BITS, np.uint8), 0.8, 1, None)(batches)
+                     for column in [batch.column("line")])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert packed > 4 << 20  # over a million prefix words, at four bytes a line number
+    assert peak < 100 << 20
+
+
 def test_copied_passages(documents, texts, empty):
     seen, wanted = {}, {}
     for doc_id, text in sorted(texts.items()):
