@@ -117,3 +117,13 @@ def test_left_out_orders_still_move_the_watermark(spark):
                                   "order_id string, scanned_at timestamp, produced_at timestamp, status string, is_final boolean")
     found = chained_reconciliation(orders, scans).collect()
     assert [(r["streaming_value"], r["batch_value"], r["status"]) for r in found] == [(0, 1, "diverged")]
+
+
+def test_daily_checks_are_written_out_last(spark, small):
+    """Sorting or grouping a row for every key and day would take memory that grows with the log's days."""
+    from shipwatch.operators.chained import chained_reconciliation
+    from shipwatch.tables import read_table
+    checks = chained_reconciliation(*(read_table(spark, small, t) for t in ("order_placed", "delivery_update")))
+    plan = checks._jdf.queryExecution().optimizedPlan().toString()
+    written_out = plan.index("Generate explode")
+    assert all(step not in plan[:written_out] for step in ("Aggregate", "Window", "Sort", "Join"))
