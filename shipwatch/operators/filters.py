@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from ..functions import shift_seconds
 
 
-def eligible_orders(orders: DataFrame) -> DataFrame:
-    """Drop injected ``null_field`` orders.
+def is_eligible() -> Column:
+    """Whether an order row is no injected ``null_field`` order.
 
-    A row is dropped when ``fault_type`` is ``null_field`` and
-    ``is_injected_fault`` is not false (true or null); the tag with a false
-    flag is kept.
+    Those have ``null_field`` as ``fault_type`` and an ``is_injected_fault``
+    that is not false (true or null); the tag with a false flag counts as real.
     """
     injected_null = (F.col("fault_type") == "null_field") & ~F.col("is_injected_fault").eqNullSafe(False)
-    return orders.where(~F.coalesce(injected_null, F.lit(False)))
+    return ~F.coalesce(injected_null, F.lit(False))
+
+
+def eligible_orders(orders: DataFrame) -> DataFrame:
+    """Drop injected ``null_field`` orders."""
+    return orders.where(is_eligible())
 
 
 def delivered_finals(deliveries: DataFrame) -> DataFrame:

@@ -1,71 +1,77 @@
 """Live alerts for orders that wait too long for a shipment.
 
-Spark keeps one small state per order: its first row, its first shipment and
-whether it alerted.  An order sets an event-time timer; the passing of time
-alone, told by the arrivals of all other events, raises the alert, unless a
-shipment came first.  A shipment that comes later clears it.  The input must
-arrive in ``produced_at`` order, rows with equal times together.
+A streaming aggregation keeps each order's first row and first shipment.
+Every micro-batch hands on the orders it touched; those that are not due yet
+wait in a small table of their own, which each batch writes anew.  The passing
+of time alone, told by the arrivals of all events, raises their alerts, unless
+a shipment came first.  A shipment that comes later clears the alert.  The
+input must arrive in ``produced_at`` order, rows with equal times together.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefn import MICROS
-from ..operators.filters import eligible_orders
+from ..operators.filters import is_eligible
 from ..schemas import ORDER_PLACED, SHIPMENT_CREATED
 from ..sources.replay import replay, replay_stream
 from ..sources.versioned import VersionedTable
 
 WAIT_SECONDS = 7200
-# The first order row as arrival, event time and seller; the first shipment's arrival; whether the alert was raised.
-STATE = "arrived long, placed long, seller string, shipped long, alerted boolean"
 ALERTS = "order_id string, seller_id string, placed_at timestamp, raised_at timestamp, cleared_at timestamp"
-CHANGES = "order_id string, seller_id string, placed long, raised long, cleared long"
-
-
-def _follow(wait: int):
-    def follow(key, batches, state):
-        """Update one order by its new rows, or by the passing of time, and report a raised or cleared alert."""
-        arrived, placed, seller, shipped, alerted = state.get if state.exists else (None, None, None, None, False)
-        before = (alerted, shipped)
-        for rows in () if state.hasTimedOut else batches:
-            ships = rows.loc[~rows.is_order, "arrived"]
-            if len(ships):
-                shipped = int(ships.min()) if shipped is None else min(shipped, int(ships.min()))
-            orders = rows[rows.is_order].sort_values(["arrived", "placed", "seller_id"], na_position="last").head(1)
-            for row in orders.itertuples():
-                new = (int(row.arrived), int(row.placed), row.seller_id)
-                rank = lambda r: (r[0], r[1], r[2] is None, r[2] or "")
-                if arrived is None or rank(new) < rank((arrived, placed, seller)):
-                    arrived, placed, seller = new
-        if arrived is not None:
-            raised = max(placed + wait * MICROS, arrived)
-            if not alerted and (shipped is None or shipped > raised):
-                if raised <= state.getCurrentWatermarkMs() * 1000:
-                    alerted = True
-                else:  # fires once the watermark is past it
-                    state.setTimeoutTimestamp(-(-raised // 1000))
-            if alerted and before != (True, shipped):
-                yield pd.DataFrame({"order_id": [key[0]], "seller_id": [seller], "placed": [placed], "raised": [raised],
-                                    "cleared": pd.array([shipped], "Int64")})
-        state.update((arrived, placed, seller, shipped, alerted))
-
-    return follow
-
-
-def unshipped_changes(orders: DataFrame, shipments: DataFrame, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
-    """A stream of raised and cleared alerts from streams of both topics."""
-    order_rows = eligible_orders(orders).where(F.col("event_time").isNotNull()).select(
-        "order_id", "produced_at", F.unix_micros("produced_at").alias("arrived"), F.unix_micros("event_time").alias("placed"), "seller_id",
-        F.lit(True).alias("is_order"))
-    shipment_rows = shipments.select("order_id", "produced_at", F.unix_micros("produced_at").alias("arrived"), F.lit(None).cast("long").alias("placed"),
-                                     F.lit(None).cast("string").alias("seller_id"), F.lit(False).alias("is_order"))
-    # Rows without an order are kept as a key of their own, so that their times still move the watermark.
-    rows = order_rows.unionByName(shipment_rows).withWatermark("produced_at", "0 seconds")
-    return rows.groupBy("order_id").applyInPandasWithState(_follow(wait_seconds), CHANGES, STATE, "update", "EventTimeTimeout")
+# An order with the times, in microseconds, when it was placed, alerts unless it is shipped, and was shipped.
+ORDER = "order_id string, seller_id string, placed long, raised long, shipped long"
+
+
+def order_progress(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """A stream of the touched orders from streams of both topics: first row, first shipment and latest arrival.
+
+    Rows that no alert can come from are kept without an order, so that their times still count.
+    """
+    arrived = F.unix_micros("produced_at")
+    first = F.struct(arrived.isNull().alias("no_arrival"), arrived.alias("arrived"), F.unix_micros("event_time").alias("placed"),
+                     F.col("seller_id").isNull().alias("no_seller"), "seller_id")
+    order_rows = orders.select(F.when(F.col("event_time").isNotNull() & is_eligible(), F.col("order_id")).alias("order_id"),
+                               first.alias("first"), F.lit(None).cast("long").alias("shipped"), arrived.alias("arrived"))
+    shipment_rows = shipments.select("order_id", F.lit(None).cast(order_rows.schema["first"].dataType).alias("first"),
+                                     arrived.alias("shipped"), arrived.alias("arrived"))
+    return order_rows.unionByName(shipment_rows).groupBy("order_id").agg(
+        F.min("first").alias("first"), F.min("shipped").alias("shipped"), F.max("arrived").alias("latest"))
+
+
+class UnshippedAlerts:
+    """The alert table under ``root``, and the orders that are not due yet."""
+
+    def __init__(self, spark: SparkSession, root: str, wait_seconds: int = WAIT_SECONDS):
+        self.spark, self.root, self.wait = spark, root, wait_seconds
+
+    def _state(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        if batch_id < 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{batch_id}")
+
+    def add(self, touched: DataFrame, batch_id: int) -> None:
+        """Raise and clear alerts by one micro-batch; micro-batches are numbered from 0 without gaps."""
+        touched = touched.persist()
+        try:
+            before = self._state("clock", batch_id - 1, "now long").agg(F.max("now")).first()[0]
+            now = max((m for m in (before, touched.agg(F.max("latest")).first()[0]) if m is not None), default=None)
+            orders = touched.where(F.col("order_id").isNotNull() & F.col("first").isNotNull()).select(
+                "order_id", "first.seller_id", "first.placed",
+                F.greatest(F.col("first.placed") + self.wait * MICROS, "first.arrived").alias("raised"), "shipped")
+            waited = self._state("waiting", batch_id - 1, ORDER).join(touched.select("order_id"), "order_id", "left_anti")
+            late = orders.unionByName(waited).where(F.col("shipped").isNull() | (F.col("shipped") > F.col("raised")))
+            due = F.coalesce(F.col("raised") <= F.lit(now).cast("long"), F.lit(False))
+            late.where(~due).write.mode("overwrite").parquet(f"{self.root}/waiting/{batch_id}")
+            at = lambda c, name: F.timestamp_micros(c).alias(name)
+            alerts = late.where(due).select("order_id", "seller_id", at("placed", "placed_at"), at("raised", "raised_at"),
+                                            at("shipped", "cleared_at"), F.lit(batch_id).cast("long").alias("batch_id"))
+            alert_table(self.spark, self.root).write(alerts, write_id=f"b{batch_id:012d}", stamp_micros=batch_id)
+            self.spark.createDataFrame([(now,)], "now long").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/clock/{batch_id}")
+        finally:
+            touched.unpersist()
 
 
 def alert_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -82,13 +88,7 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def start_unshipped_alerts(spark: SparkSession, orders: DataFrame, shipments: DataFrame, root: str, available_now: bool = True):
     """Keep the alert table under ``root`` current; returns the running ``StreamingQuery``."""
-    def write(changes: DataFrame, batch_id: int) -> None:
-        at = lambda c: F.timestamp_micros(c).alias({"placed": "placed_at", "raised": "raised_at", "cleared": "cleared_at"}[c])
-        rows = changes.where(F.col("order_id").isNotNull()).select("order_id", "seller_id", at("placed"), at("raised"), at("cleared"),
-                                                                   F.lit(batch_id).cast("long").alias("batch_id"))
-        alert_table(spark, root).write(rows, write_id=f"b{batch_id:012d}", stamp_micros=batch_id)
-
-    writer = (unshipped_changes(orders, shipments).writeStream.outputMode("update").foreachBatch(write)
+    writer = (order_progress(orders, shipments).writeStream.outputMode("update").foreachBatch(UnshippedAlerts(spark, root).add)
               .option("checkpointLocation", f"{root}/checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 

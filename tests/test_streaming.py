@@ -153,3 +153,12 @@ def test_time_alone_raises_an_alert_and_a_shipment_clears_it(spark):
     late = _shipments(spark, [("o-1", None, _ts(7, 8), _ts(7, 8))])
     alerts = {r["order_id"]: r["cleared_at"] for r in replay_unshipped_alerts(_orders(spark, []), late, root, DAY).collect()}
     assert alerts["o-1"] is not None and alerts["o-3"] is None and "o-2" not in alerts
+
+
+def test_left_out_orders_still_let_time_pass(spark):
+    # Made up for the test: the later order is an injected fault, which can raise no alert itself.
+    faulty = F.col("order_id") == "o-2"
+    orders = _orders(spark, [("o-1", _ts(5, 10), _ts(5, 10)), ("o-2", _ts(5, 14), _ts(5, 14))]).withColumns(
+        {"fault_type": F.when(faulty, "null_field"), "is_injected_fault": faulty})
+    alerts = replay_unshipped_alerts(orders, _shipments(spark, []), new_work_dir(spark, "unshipped"), DAY)
+    assert [r["order_id"] for r in alerts.collect()] == ["o-1"]
