@@ -23,11 +23,11 @@ def eligible_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_eligible())
 
 
-def delivered_finals(deliveries: DataFrame) -> DataFrame:
-    """Final scans with status ``delivered``: ``order_id`` and ``delivered_at``."""
+def delivered_finals(deliveries: DataFrame, *others: str) -> DataFrame:
+    """Final scans with status ``delivered``: ``order_id``, ``delivered_at`` and the ``others``."""
     return (deliveries
             .where(F.col("is_final") & (F.col("status") == "delivered") & F.col("order_id").isNotNull())
-            .select("order_id", F.col("scanned_at").alias("delivered_at")))
+            .select("order_id", F.col("scanned_at").alias("delivered_at"), *others))
 
 
 def final_updates(deliveries: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import half_up_percent, hop_starts, safe_ratio, shift_seconds
+from ..schemas import SLA_KEY
 from .filters import delivered_finals, eligible_orders, final_updates, shipment_status
 
 
@@ -42,18 +43,48 @@ def fulfillment_sla(orders: DataFrame, deliveries: DataFrame, size_seconds: int
         F.count_if(F.col("delivered_at") <= F.col("sla_deadline_at")).alias("within_sla_count"),
         F.count_if(F.col("delivered_at") > F.col("sla_deadline_at")).alias("breached_sla_count"),
     )
-    return agg.select(
+    return fulfillment_sla_of(agg, size_seconds)
+
+
+def fulfillment_sla_of(sums: DataFrame, size_seconds: int = 300, keep: Sequence[str] = ()) -> DataFrame:
+    """The SLA view from its counts; the columns in ``keep`` are carried along."""
+    return sums.select(
         "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
         "seller_id", "product_category", "state_code", "orders_placed_count", "delivered_count",
         "within_sla_count", "breached_sla_count",
-        half_up_percent("within_sla_count", "delivered_count").alias("sla_compliance_pct"))
+        half_up_percent("within_sla_count", "delivered_count").alias("sla_compliance_pct"), *keep)
 
 
-def seller_activity_sums(activity: DataFrame, size_seconds: int = 3600) -> DataFrame:
-    """What the seller health view counts and adds up, per hour, seller and state; sums of parts can be added up again."""
+def fulfillment_sla_sums(orders: DataFrame, deliveries: DataFrame, size_seconds: int = 300) -> DataFrame:
+    """What every ``step`` adds to the counts of the SLA view.
+
+    Both inputs have a ``step`` (long) at which each row joined them.  The
+    counts of a step and all earlier ones add up to the view over the rows up
+    to that step.  An order counts once alone; each delivered final counts it
+    again, but for the first one, whose marker takes the order alone back.
+    """
+    o = _tumble(eligible_orders(orders), "event_time", size_seconds).select(
+        *SLA_KEY, "order_id", "sla_deadline_at", F.col("step").alias("order_step"))
+    finals = delivered_finals(deliveries, "step").withColumn("placed", F.lit(1))
+    firsts = finals.groupBy("order_id").agg(F.min("step").alias("step")).withColumn("placed", F.lit(-1))
+    pairs = o.join(finals.unionByName(firsts, allowMissingColumns=True), "order_id").withColumn("step", F.greatest("order_step", "step"))
+    alone = o.withColumns({"step": F.col("order_step"), "placed": F.lit(1), "delivered_at": F.lit(None).cast("timestamp")})
+    columns = [*SLA_KEY, "step", "placed", "delivered_at", "sla_deadline_at"]
+    return pairs.select(*columns).unionByName(alone.select(*columns)).groupBy(*SLA_KEY, "step").agg(
+        F.sum("placed").alias("orders_placed_count"),
+        F.count("delivered_at").alias("delivered_count"),
+        F.count_if(F.col("delivered_at") <= F.col("sla_deadline_at")).alias("within_sla_count"),
+        F.count_if(F.col("delivered_at") > F.col("sla_deadline_at")).alias("breached_sla_count"))
+
+
+def seller_activity_sums(activity: DataFrame, size_seconds: int = 3600, by: Sequence[str] = ()) -> DataFrame:
+    """What the seller health view counts and adds up, per hour, seller, state and the columns in ``by``.
+
+    Sums of parts can be added up again.
+    """
     t = F.col("activity_type")
     return (_tumble(activity, "event_time", size_seconds)
-            .groupBy("window_start", "seller_id", "state_code").agg(
+            .groupBy("window_start", "seller_id", "state_code", *by).agg(
                 F.count(F.lit(1)).alias("activity_event_count"),
                 F.count_if(t == "listing_created").alias("listings_created_count"),
                 F.count_if(t == "response_sent").alias("responses_sent_count"),
@@ -132,24 +163,24 @@ def late_shipment_alerts(orders: DataFrame, shipments: DataFrame, limit_seconds:
         "shipment_id", "alert_status")
 
 
-def delivery_zone_sums(deliveries: DataFrame, size_seconds: int = 300) -> DataFrame:
-    """Final scans by outcome per scan window and delivery zone; sums of parts can be added up again."""
+def delivery_zone_sums(deliveries: DataFrame, size_seconds: int = 300, by: Sequence[str] = ()) -> DataFrame:
+    """Final scans by outcome per scan window, delivery zone and the columns in ``by``; sums of parts can be added up again."""
     s = F.col("status")
     return (_tumble(final_updates(deliveries), "scanned_at", size_seconds)
-            .groupBy("window_start", "delivery_zone").agg(
+            .groupBy("window_start", "delivery_zone", *by).agg(
                 F.count(F.lit(1)).alias("deliveries_finalized_count"),
                 F.count_if(s == "delivered").alias("delivered_count"),
                 F.count_if(s == "failed_attempt").alias("failed_attempt_count"),
                 F.count_if(s == "returned").alias("returned_count")))
 
 
-def delivery_zone_status_of(sums: DataFrame, size_seconds: int = 300) -> DataFrame:
-    """The zone view from its sums."""
+def delivery_zone_status_of(sums: DataFrame, size_seconds: int = 300, keep: Sequence[str] = ()) -> DataFrame:
+    """The zone view from its sums; the columns in ``keep`` are carried along."""
     return sums.select(
         "window_start", shift_seconds("window_start", size_seconds).alias("window_end"),
         "delivery_zone", "deliveries_finalized_count", "delivered_count", "failed_attempt_count",
         "returned_count",
-        half_up_percent("delivered_count", "deliveries_finalized_count").alias("delivery_success_pct"))
+        half_up_percent("delivered_count", "deliveries_finalized_count").alias("delivery_success_pct"), *keep)
 
 
 def delivery_zone_status(deliveries: DataFrame, size_seconds: int = 300) -> DataFrame:

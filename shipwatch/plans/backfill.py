@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import floor_div
@@ -16,7 +16,7 @@ from ..operators.gate import gated_sql, with_gate
 from ..operators.settled import keyed_late_shipments_sql
 from ..schemas import GATE_TIME
 from ..session import new_work_dir
-from ..sources.versioned import SyncCounts
+from ..sources.versioned import DELETED, INSERTED_AT, SyncCounts, same_rows
 from ..tables import read_event_tables
 from .sinks import SINKS, SinkStore, sink_rows_sql, sink_changes_sql, sink_rows, view_at_sql
 
@@ -24,10 +24,10 @@ DAY = 86400 * 1_000_000
 
 
 class Source(NamedTuple):
-    """The event tables behind a result table, and how new rows of theirs change it."""
+    """The event tables behind a result table, and how their rows change it."""
 
     topics: tuple[str, ...]
-    update: Callable[[dict, dict], tuple[DataFrame, DataFrame]]
+    touched: Callable[[dict], DataFrame]
 
 
 SOURCES = {
@@ -44,28 +44,16 @@ class Backfill:
 
     ``log`` has the event tables with the gate's ``accepted`` and the ``run``
     that each row belongs to.  A run is the number of the UTC day that begins
-    at it, and is stored after its writes.
-    Both kinds of update compute the touched keys anew and write only
-    differences, so a run that is repeated counts no row twice.
+    at it.  It has two steps: the live view takes in the day's on-time rows,
+    then the night corrects the keys that late rows change.  All runs that are
+    due are computed in one pass and stored in one write, each row stamped with
+    its run; a write that is repeated replaces itself, so no row counts twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, log: dict[str, DataFrame]):
-        self.spark, self.root, self.log, self.store = spark, root.rstrip("/"), log, SinkStore(spark, root)
-
-    def _update(self, name: str, new: Column, seen: Column) -> SyncCounts:
-        """Bring the keys that ``new`` rows touch in step with the view over the rows ``seen``."""
-        source = SOURCES[name]
-        keys, view = source.update(*[{t: self.log[t].where(rows) for t in source.topics} for rows in (new, seen)])
-        return self.store.table(name).sync(sink_rows(view) if name == "fulfillment_sla" else view, SINKS[name].compared, scope=keys)
-
-    def advance(self, name: str, since: int, run: int) -> None:
-        """What the live view does between two runs: take in the on-time rows that arrived."""
-        on_time = F.col("accepted") & (F.col("run") <= run)
-        self._update(name, on_time & (F.col("run") > since), on_time | (F.col("run") <= since))
-
-    def fold(self, name: str, run: int) -> SyncCounts:
-        """Correct the result table by the late rows of the day before ``run``."""
-        return self._update(name, ~F.col("accepted") & (F.col("run") == run), F.col("run") <= run)
+        self.spark, self.root, self.store = spark, root.rstrip("/"), SinkStore(spark, root)
+        step = F.col("run") * 2 + F.when(F.col("accepted"), 0).otherwise(1)
+        self.log = {t: rows.withColumn("step", step).where(F.col("step").isNotNull()).drop("run", "accepted") for t, rows in log.items()}
 
     def finished(self, name: str) -> dict[int, tuple]:
         """Counts of the runs that were stored for a result table."""
@@ -74,25 +62,42 @@ class Backfill:
         except AnalysisException:
             return {}
 
-    def catch_up(self, name: str, runs: list[int], telling: set[int]) -> dict[int, tuple]:
-        """Do the runs that are not finished; only those with ``telling`` late rows can change anything, the others are left out."""
+    def changes(self, name: str) -> DataFrame:
+        """Every change of a result table's keys, with its step."""
+        source, sink = SOURCES[name], SINKS[name]
+        rows = source.touched({t: self.log[t] for t in source.topics})
+        if name == "fulfillment_sla":
+            rows = touched.as_rows(sink_rows(rows.select(*sink.keys, "step", "row.*"), "step"), sink.keys)
+        fields = [f for f in rows.schema["row"].dataType.fields if sink.compared is None or f.name in sink.compared]
+        return touched.with_change(rows, sink.keys, same_rows("row", "old", fields))
+
+    def catch_up(self, name: str, runs: list[int]) -> dict[int, tuple]:
+        """Do the runs that are not finished; returns the counts of each night."""
         done = self.finished(name)
         since = max(done, default=runs[0] - 1)
-        for run in runs:
-            if run > since and (run in telling or run == runs[-1]):
-                self.advance(name, since, run)
-                done[run] = tuple(self.fold(name, run)) if run in telling else (0, 0, 0)
-                self.spark.createDataFrame([(run, *done[run])], _RUN).coalesce(1).write.mode("append").parquet(f"{self.root}/folded/{name}")
-                since = run
-        return done
-
-
-def _gated_log(spark: SparkSession, folder: str, delay_seconds: int) -> tuple[dict[str, DataFrame], dict[str, dict[int, tuple[int, int]]], list[int]]:
+        if since >= runs[-1]:
+            return done
+        due = self.changes(name).where((F.col("step") > 2 * since + 1) & (F.col("step") <= 2 * runs[-1] + 1)).persist()
+        try:
+            row, names = F.coalesce("row", "old"), due.schema["row"].dataType.names
+            stamp = F.timestamp_micros(F.expr("step div 2") * DAY + F.col("step") % 2)
+            self.store.table(name).write(due.select(
+                *SINKS[name].keys, *[row[c].alias(c) for c in names], (F.col("change") == "withdrawn").alias(DELETED),
+                stamp.alias(INSERTED_AT)), write_id=f"runs-after-{since}")
+            nights = due.where(F.col("step") % 2 == 1).groupBy(F.expr("step div 2").alias("run")).agg(
+                *[F.count_if(F.col("change") == n).alias(n) for n in SyncCounts._fields]).collect()
+        finally:
+            due.unpersist()
+        counts = {r.run: tuple(r)[1:] for r in nights}
+        new = {run: counts.get(run, (0, 0, 0)) for run in runs if run > since}
+        self.spark.createDataFrame([(run, *found) for run, found in new.items()], _RUN).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/folded/{name}")
+        return done | new
+
+
+def _gated_log(spark: SparkSession, folder: str, delay_seconds: int) -> tuple[dict[str, DataFrame], dict[str, dict[int, int]], list[int]]:
     """The event tables with ``accepted`` and ``run``, late rows per table and run, and all runs.
 
-    Beside the late rows stands how many of them a view can count: of the
-    scans, only final ones.
-
     Runs are the midnights after the first arrival, up to the first one that
     is not before the last arrival; a row belongs to the first run that is
     not before its arrival.
@@ -107,9 +112,8 @@ def _gated_log(spark: SparkSession, folder: str, delay_seconds: int) -> tuple[di
         (with_gate(rows, GATE_TIME[topic], "produced_at", delay_seconds).drop("gate_time", "watermark").withColumn("run", run)
          .write.parquet(f"{staged}/{topic}"))
         log[topic] = spark.read.parquet(f"{staged}/{topic}")
-        counts = log[topic].where(~F.col("accepted") & F.col("run").isNotNull()).groupBy("run").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("is_final" if topic == "delivery_update" else F.lit(True)).alias("telling")).collect()
-        late[topic] = {r.run: (r.rows, r.telling) for r in counts}
+        counts = log[topic].where(~F.col("accepted") & F.col("run").isNotNull()).groupBy("run").agg(F.count(F.lit(1)).alias("rows")).collect()
+        late[topic] = {r.run: r.rows for r in counts}
     return log, late, list(range(first, last + 1))
 
 
@@ -125,9 +129,8 @@ def nightly_late_backfill(spark: SparkSession, folder: str, root: str | None = N
     nights = Backfill(spark, root or new_work_dir(spark, "backfill"), log)
 
     def catch_up(name: str) -> list[tuple]:
-        found = {run: [late[t].get(run, (0, 0)) for t in SOURCES[name].topics] for run in runs}
-        done = nights.catch_up(name, runs, {run for run, counts in found.items() if any(telling for _, telling in counts)}) if runs else {}
-        return [(run, name, sum(rows for rows, _ in found[run]), *done.get(run, (0, 0, 0))) for run in runs]
+        done = nights.catch_up(name, runs) if runs else {}
+        return [(run, name, sum(late[t].get(run, 0) for t in SOURCES[name].topics), *done.get(run, (0, 0, 0))) for run in runs]
 
     with ThreadPoolExecutor(len(SOURCES)) as pool:  # the tables do not depend on each other
         rows = [row for part in pool.map(catch_up, SOURCES) for row in part]

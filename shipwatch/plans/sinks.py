@@ -28,9 +28,9 @@ def latest_sla(sink_log: DataFrame) -> DataFrame:
     return latest_rows(sink_log, SLA_KEY, ["window_end", "inserted_at"], values).select(*SLA_SINK_COLUMNS)
 
 
-def sink_rows(view: DataFrame) -> DataFrame:
-    """The SLA view in the sink's shape: no delivered_count, null measures as 0."""
-    return zero_filled(view, SLA_COUNTS, ["sla_compliance_pct"]).select(*SLA_SINK_COLUMNS)
+def sink_rows(view: DataFrame, *others: str) -> DataFrame:
+    """The SLA view in the sink's shape: no delivered_count, null measures as 0; the ``others`` are kept."""
+    return zero_filled(view, SLA_COUNTS, ["sla_compliance_pct"]).select(*SLA_SINK_COLUMNS, *others)
 
 
 def sla_table(spark: SparkSession, path: str) -> VersionedTable:

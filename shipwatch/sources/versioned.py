@@ -53,6 +53,14 @@ def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str],
                        *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order_cols)])
 
 
+def same_rows(left: str, right: str, fields: list[T.StructField]) -> Column:
+    """Whether two struct columns agree in the given fields."""
+    equal = F.lit(True)
+    for f in fields:
+        equal = equal & _same(F.col(f"{left}.{f.name}"), F.col(f"{right}.{f.name}"), f.dataType)
+    return equal
+
+
 def _same(left: Column, right: Column, data_type: T.DataType) -> Column:
     """Whether two values are equal; nulls are, and doubles that differ by rounding only."""
     if not isinstance(data_type, (T.DoubleType, T.FloatType)):
@@ -152,7 +160,6 @@ class VersionedTable:
         """
         values = [c for c in view.columns if c not in self.keys]
         compared = values if compared is None else compared
-        types = {f.name: f.dataType for f in view.schema.fields}
         row = F.struct(*values)
         stored = self.read_latest()
         sides = view.select(*self.keys, row.alias("new"), F.lit(None).cast(T.StructType([view.schema[c] for c in values])).alias("old"))
@@ -161,9 +168,7 @@ class VersionedTable:
                 stored = rows_with_keys(stored, scope, scope.columns)
             sides = sides.unionByName(stored.select(*self.keys, row.alias("old")), allowMissingColumns=True)
         merged = sides.groupBy(*self.keys).agg(F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
-        equal = F.lit(True)
-        for c in compared:
-            equal = equal & _same(F.col(f"new.{c}"), F.col(f"old.{c}"), types[c])
+        equal = same_rows("new", "old", [view.schema[c] for c in compared])
         change = (F.when(F.col("old").isNull(), F.lit("inserted")).when(F.col("new").isNull(), F.lit("withdrawn"))
                   .when(~equal, F.lit("updated")))
         counts = Observation(f"sync_{uuid.uuid4().hex[:12]}")
