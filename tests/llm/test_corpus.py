@@ -247,6 +247,42 @@ def test_repeated_lines_in_a_crowd_of_near_copies(spark):
     assert len(wanted) > 200 and len(set(wanted.values())) > 10
 
 
+def similar_line_classes(texts) -> dict[tuple[int, int], tuple[int, int]]:
+    """Brute force: the earliest line that each line with words reaches over pairs with four fifths of the words in common."""
+    sets = {(d, n): set(line.split()) for d, text in texts.items() for n, line in enumerate((text or "").encode().split(b"\n")) if line.split()}
+    found = {}
+    for place in sorted(sets):
+        if place not in found:
+            found[place], open_places = place, [place]
+            while open_places:
+                mine = sets[open_places.pop()]
+                near = [p for p, other in sets.items() if p not in found and len(mine & other) >= 0.8 * len(mine | other)]
+                found |= dict.fromkeys(near, place)
+                open_places += near
+    return found
+
+
+def test_line_classes_lose_no_link(spark, documents, texts, empty):
+    # Invented words: the third line is similar to both others, which are not similar to each other.
+    a = prose(95, 200)
+    a = list(dict.fromkeys(a))[:24]
+    bridge = {1: " ".join(a[:20]), 2: " ".join(a[4:24]), 3: " ".join(a[2:22]), 4: " ".join(prose(96, 9))}
+    draw, crowd = random.Random(19), {}
+    for i in range(500):  # many lines with the same rare words, in classes that single links join
+        line = list(a)
+        for at in draw.sample(range(24), draw.randrange(3, 7)):
+            line[at] = f"new{draw.randrange(40)}"
+        crowd[i] = " ".join(line) + "\n" + " ".join(prose(2000 + i % 490, 9))
+    for some in (bridge, crowd, texts):
+        frame = documents if some is texts else spark.createDataFrame(list(some.items()), "doc_id long, text string").repartition(3)
+        found = lines.line_classes(frame).collect()
+        wanted = similar_line_classes(some)
+        assert len(found) == len(wanted) and {(r[0], r[1]): (r[2], r[3]) for r in found} == wanted
+        assert {(r[0], r[1]): (r[4], r[5]) for r in found if r[5] is not None} == earliest_similar_lines(some)
+    assert similar_line_classes(bridge) == {(1, 0): (1, 0), (2, 0): (1, 0), (3, 0): (1, 0), (4, 0): (4, 0)}
+    assert lines.line_classes(empty).collect() == []
+
+
 def test_repeated_lines_compare_few_of_many_near_copies(spark, monkeypatch):
     draw, texts, written = random.Random(12), {}, {}
     for i in range(64):  # copies of one invented line with a new word each, and long lines around the threshold
